@@ -25,7 +25,7 @@ def versions_from_changes(changes: DataFrame, key: str, ts: str, tiebreak: str,
     a sort of its changes; the full history is rebuilt from the change log, so
     late changes split or shift versions and a rerun gives the same table.
     """
-    cols = [key, ts, tiebreak, *tracked] + ([op] if op else [])
+    cols = list(dict.fromkeys([key, ts, tiebreak, *tracked] + ([op] if op else [])))
     c = latest_per_key(changes.select(*cols), [key, ts], tiebreak)
     w = Window.partitionBy(key).orderBy(ts)
     vals = F.struct(*[F.col(t) for t in tracked])

@@ -94,7 +94,8 @@ def sales_fact(ex: Extracts, end: dt.date = SPAN_END, extra: tuple[str, ...] = (
     Known flags tell whether store, account and product ids exist in their
     masters; ``line_amount_eur`` divides by the day's carried rate and rounds
     half away from zero to cents (null when the currency has no rate yet).
-    ``extra`` keeps further line or header columns for jobs that need them.
+    ``extra`` keeps further line or header columns (or ``fx_rate``, the
+    units per EUR applied) for jobs that need them.
     """
     loaded, _ = sales_lines(ex)
     df = loaded.withColumn("invoice_date", utc_date("invoice_ts")).withColumn(
@@ -108,5 +109,5 @@ def sales_fact(ex: Extracts, end: dt.date = SPAN_END, extra: tuple[str, ...] = (
     )
     df = df.join(F.broadcast(rates), ["currency", "invoice_date"], "left")
     rate = F.when(F.col("currency") == BASE_CURRENCY, F.lit(1).cast("decimal(18,6)")).otherwise(F.col("_rate"))
-    df = df.withColumn("line_amount_eur", round_cents(F.col("line_amount") / rate))
+    df = df.withColumn("fx_rate", rate).withColumn("line_amount_eur", round_cents(F.col("line_amount") / rate))
     return df.select(*SALES_FACT_COLUMNS, *extra)

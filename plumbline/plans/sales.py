@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumbline.plans.core import SALES_FACT_COLUMNS, latest_lines, sales_fact, sales_lines
+from plumbline.functions import cents, month_start, round_cents, utc_date
+from plumbline.operators.history import as_of_join, versions_from_changes
+from plumbline.operators.rows import latest_per_key
+from plumbline.plans.core import (
+    SALES_FACT_COLUMNS, daily_rates, distinct_invoices, latest_lines, sales_fact, sales_lines,
+)
+from plumbline.plans.dimensions import category_walk, product_dimension, store_dimension
 from plumbline.session import new_run_dir
 from plumbline.sources import Extracts
 
@@ -49,3 +55,243 @@ def load_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice lines at their declared grain, keeping the latest loaded correction."""
     return latest_lines(Extracts(spark, folder))
+
+
+def allocate_measure(header: DataFrame, lines: DataFrame, key: str, order: str, amount: str,
+                     weight: Column, share: str) -> DataFrame:
+    """Spread a header amount over its lines so the cents add up exactly.
+
+    With C the amount in cents, W the total weight and R_k the running weight
+    through line k (in ``order``), line k gets floor(C R_k / W) - floor(C R_(k-1) / W)
+    cents: the shares telescope to C.  Weights must be non-negative integers; if
+    all weights of a header are 0, every line weighs 1.  Integer floor division
+    is exact in 64-bit arithmetic, so no rounding can lose a cent.
+    """
+    j = lines.join(header.select(key, amount), key)
+    per = Window.partitionBy(key)
+    run = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    j = j.withColumn("_w0", weight.cast("bigint"))
+    j = j.withColumn("_tot0", F.sum("_w0").over(per))
+    j = j.withColumn("_w", F.when(F.col("_tot0") == 0, F.lit(1).cast("bigint")).otherwise(F.col("_w0")))
+    j = j.withColumn("_W", F.sum("_w").over(per)).withColumn("_R", F.sum("_w").over(run))
+    c = cents(F.col(amount))
+
+    def floor_div(a: Column, b: Column) -> Column:
+        return ((a - F.pmod(a, b)) / b).cast("bigint")
+
+    cents_share = floor_div(c * F.col("_R"), F.col("_W")) - floor_div(c * (F.col("_R") - F.col("_w")), F.col("_W"))
+    return j.withColumn(share, (cents_share.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")).drop(
+        "_w0", "_tot0", "_w", "_W", "_R")
+
+
+def allocate_freight(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invoice's freight spread over its latest lines by positive quantity, exact to the cent."""
+    ex = Extracts(spark, folder)
+    heads = distinct_invoices(ex).select("invoice_id", "freight_amount")
+    lines = latest_lines(ex).select("invoice_id", "line_no", "quantity")
+    out = allocate_measure(heads, lines, "invoice_id", "line_no", "freight_amount",
+                           F.greatest(F.col("quantity"), F.lit(0)), "freight_share")
+    return out.select("invoice_id", "line_no", "freight_share")
+
+
+def posted_sales(ex: Extracts, extra: tuple[str, ...] = ()) -> DataFrame:
+    return sales_fact(ex, extra=extra).where(F.col("status") == "posted")
+
+
+def drill_across_budget(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual monthly sales next to the latest budget per store and top category.
+
+    Each fact is aggregated to the shared grain first and the two are then
+    full-joined, so neither multiplies the other; plan versions are resolved
+    to the latest before the join.
+    """
+    ex = Extracts(spark, folder)
+    top = product_dimension(ex).where(F.col("product_id").isNotNull()).select("product_id", "top_category_id")
+    actual = (
+        posted_sales(ex).where(F.col("product_known") & F.col("store_id").isNotNull())
+        .join(top, "product_id")
+        .where(F.col("top_category_id").isNotNull())
+        .groupBy("store_id", F.col("invoice_month").alias("month_start"), F.col("top_category_id").alias("category_id"))
+        .agg(F.sum("line_amount_eur").cast("decimal(28,2)").alias("actual_eur"), F.lit(True).alias("_a"))
+    )
+    budget = latest_per_key(ex.budget_targets, ["store_id", "month_start", "category_id"], "plan_version").select(
+        "store_id", "month_start", "category_id", F.col("target_amount").alias("budget_eur"))
+    return actual.join(budget, ["store_id", "month_start", "category_id"], "full").select(
+        "store_id", "month_start", "category_id", "actual_eur", "budget_eur")
+
+
+SUMMARY_COLUMNS = ["level", "invoice_month", "store_id", "district_id", "area_name", "lines", "units",
+                   "amount_eur", "lines_without_rate"]
+
+
+def monthly_summaries(ex: Extracts) -> DataFrame:
+    """Posted sales summarised by month at store, district, area and chain level, plus a grand total."""
+    stores = store_dimension(ex).where(F.col("store_id").isNotNull()).select("store_id", "district_id", "area_name")
+    fact = posted_sales(ex).join(stores, "store_id", "left")
+    sets = [["invoice_month", "store_id"], ["invoice_month", "district_id"], ["invoice_month", "area_name"],
+            ["invoice_month"], []]
+    g = fact.groupingSets(sets, "invoice_month", "store_id", "district_id", "area_name").agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.coalesce(F.sum("line_amount_eur"), F.lit(0)).cast("decimal(28,2)").alias("amount_eur"),
+        F.count_if(F.col("line_amount_eur").isNull()).alias("lines_without_rate"),
+    )
+    # grouping_id bits, most significant first: invoice_month, store_id, district_id, area_name.
+    level = (F.when(F.col("_gid") == 0b0011, "store").when(F.col("_gid") == 0b0101, "district")
+             .when(F.col("_gid") == 0b0110, "area").when(F.col("_gid") == 0b0111, "month").otherwise("all"))
+    return g.select(level.alias("level"), *SUMMARY_COLUMNS[1:])
+
+
+def refresh_summary_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one monthly summary table per level (additive measures only) and return them all."""
+    path = os.path.join(new_run_dir(spark, "refresh_summary_tables"), "sales_summary")
+    monthly_summaries(Extracts(spark, folder)).write.mode("overwrite").partitionBy("level").parquet(path)
+    return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
+
+
+def net_sales_with_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly gross sales, returns (negative) and net sales per store in EUR."""
+    fact = posted_sales(Extracts(spark, folder))
+    eur = F.col("line_amount_eur")
+    return fact.groupBy("store_id", "invoice_month").agg(
+        F.coalesce(F.sum(F.when(F.col("quantity") > 0, eur)), F.lit(0)).cast("decimal(28,2)").alias("gross_eur"),
+        F.coalesce(F.sum(F.when(F.col("quantity") < 0, eur)), F.lit(0)).cast("decimal(28,2)").alias("returns_eur"),
+        F.count_if(F.col("quantity") < 0).alias("return_lines"),
+    ).select("store_id", "invoice_month", "gross_eur", "returns_eur",
+             (F.col("gross_eur") + F.col("returns_eur")).cast("decimal(28,2)").alias("net_eur"), "return_lines")
+
+
+def unknown_member_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and dimension, the share of sales lines that fall to the unknown member."""
+    fact = sales_fact(Extracts(spark, folder))
+    dims = (("store", "store_id", "store_known"), ("account", "account_id", "account_known"),
+            ("product", "product_id", "product_known"))
+    aggs = [F.count(F.lit(1)).alias("lines")]
+    for name, col, known in dims:
+        aggs += [F.count_if(F.col(col).isNull()).alias(f"_n_{name}"),
+                 F.count_if(F.col(col).isNotNull() & ~F.col(known)).alias(f"_m_{name}")]
+    wide = fact.groupBy("invoice_month").agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(f"_n_{name}").alias("null_key_lines"),
+                                 F.col(f"_m_{name}").alias("missing_lines")) for name, _, _ in dims])
+    return wide.select("invoice_month", "lines", F.inline(entries)).select(
+        "invoice_month", "dimension", "lines", "null_key_lines", "missing_lines",
+        ((F.col("null_key_lines") + F.col("missing_lines")) / F.col("lines")).cast("double").alias("unknown_share"))
+
+
+def promo_code_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices and header totals per promotion code, UTC month and currency."""
+    inv = distinct_invoices(Extracts(spark, folder)).select(
+        "invoice_id", "currency", "total_amount", month_start(utc_date("invoice_ts")).alias("month_start"),
+        F.explode(F.array_distinct("promo_codes")).alias("promo_code"))
+    return inv.where(F.col("promo_code").isNotNull()).groupBy("promo_code", "month_start", "currency").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"))
+
+
+def category_subtree_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales rolled up the ragged category tree: each category reports its whole subtree.
+
+    Lines are aggregated per leaf category first; only those small totals are
+    fanned out to the ancestors met on each category's walk to its root.
+    """
+    ex = Extracts(spark, folder)
+    cats = product_dimension(ex).where(F.col("product_id").isNotNull()).select("product_id", "category_id")
+    per_cat = posted_sales(ex).where("product_known").join(cats, "product_id").where(
+        F.col("category_id").isNotNull()).groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("line_amount_eur").alias("_amount"))
+    up = category_walk(ex).select("category_id", F.explode("visited").alias("ancestor"))
+    return per_cat.join(up, "category_id").groupBy(F.col("ancestor").alias("category_id")).agg(
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(28,2)").alias("amount_eur"))
+
+
+PRICE_HISTORY_COLUMNS = ["product_id", "valid_from", "valid_to", "list_price", "unit_cost"]
+
+
+def price_history(ex: Extracts) -> DataFrame:
+    """Type 2 versions of list price and unit cost per product, in updated_at order."""
+    rows = ex.products.select("product_id", "updated_at", "list_price", "unit_cost").dropDuplicates(
+        ["product_id", "updated_at"])
+    return versions_from_changes(rows, "product_id", "updated_at", "updated_at", ["list_price", "unit_cost"]).select(
+        *PRICE_HISTORY_COLUMNS)
+
+
+def build_product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Version each product's list price and cost over time from its repeated rows."""
+    return price_history(Extracts(spark, folder))
+
+
+def price_at(facts: DataFrame, history: DataFrame, ts: str) -> DataFrame:
+    """Attach ``list_price`` and ``unit_cost`` valid at ``ts``; before the first version, the first's."""
+    at = as_of_join(facts, history, "product_id", ts, ["list_price", "unit_cost"], prefix="_v_")
+    first = latest_per_key(history.select("product_id", "valid_from", "list_price", "unit_cost")
+                           .withColumn("_neg", -F.unix_micros("valid_from")), ["product_id"], "_neg")
+    first = first.select("product_id", F.col("valid_from").alias("_f_from"), F.col("list_price").alias("_f_list"),
+                         F.col("unit_cost").alias("_f_cost"))
+    j = at.join(first, "product_id", "left")
+    early = F.col("_v_valid_from").isNull() & (F.col(ts) < F.col("_f_from"))
+    return j.withColumn("list_price_at", F.when(early, F.col("_f_list")).otherwise(F.col("_v_list_price"))).withColumn(
+        "unit_cost_at", F.when(early, F.col("_f_cost")).otherwise(F.col("_v_unit_cost"))).drop(
+        "_v_valid_from", "_v_list_price", "_v_unit_cost", "_f_from", "_f_list", "_f_cost")
+
+
+def price_deviation_as_of_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Sold lines whose unit price differs from the list price valid at the time of sale."""
+    ex = Extracts(spark, folder)
+    loaded, _ = sales_lines(ex)
+    lines = loaded.where(F.col("product_id").isNotNull()).select(
+        "invoice_id", "line_no", "product_id", "unit_price", "price_override", "invoice_ts")
+    priced = price_at(lines, price_history(ex), "invoice_ts")
+    return priced.where(F.col("list_price_at").isNull() | (F.col("unit_price") != F.col("list_price_at"))).select(
+        "invoice_id", "line_no", "product_id", F.col("list_price_at").alias("list_price_at_sale"), "unit_price",
+        "price_override", (F.col("unit_price") - F.col("list_price_at")).cast("decimal(18,2)").alias("deviation"))
+
+
+def brand_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly EUR revenue, cost at the time of sale, margin and units per brand."""
+    ex = Extracts(spark, folder)
+    fact = posted_sales(ex, extra=("invoice_ts", "fx_rate")).where(
+        F.col("product_known") & F.col("line_amount_eur").isNotNull())
+    priced = price_at(fact, price_history(ex), "invoice_ts")
+    brands = product_dimension(ex).where(F.col("product_id").isNotNull()).select("product_id", "brand")
+    priced = priced.join(brands, "product_id").withColumn(
+        "_cost", round_cents(F.col("quantity") * F.col("unit_cost_at") / F.col("fx_rate")))
+    return priced.groupBy("brand", F.col("invoice_month")).agg(
+        F.sum("line_amount_eur").cast("decimal(28,2)").alias("revenue_eur"),
+        F.sum("_cost").cast("decimal(28,2)").alias("cost_eur"),
+        F.sum("quantity").cast("bigint").alias("units"),
+    ).select("brand", "invoice_month", "revenue_eur", "cost_eur",
+             (F.col("revenue_eur") - F.col("cost_eur")).cast("decimal(28,2)").alias("margin_eur"), "units")
+
+
+def basket_pairs(spark: SparkSession, folder: str, min_invoices: int = 20) -> DataFrame:
+    """Product pairs bought together on at least ``min_invoices`` invoices, with support and lift.
+
+    A pair can only reach the threshold if both products do, so baskets are
+    first pruned to frequent products (the Apriori property).  Pairs are
+    emitted per invoice and counted with map-side combining, so the carrier
+    bag's pairs are summed before any shuffle.
+    """
+    ex = Extracts(spark, folder)
+    items = latest_lines(ex).where((F.col("quantity") > 0) & F.col("product_id").isNotNull()).select(
+        "invoice_id", "product_id").distinct()
+    support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
+    n_baskets = items.select("invoice_id").distinct().count()
+    frequent = support.where(F.col("support") >= min_invoices)
+    kept = items.join(frequent.select("product_id"), "product_id")
+    a = kept.select("invoice_id", F.col("product_id").alias("product_a"))
+    b = kept.select("invoice_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "invoice_id").where(F.col("product_a") < F.col("product_b")).groupBy(
+        "product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices")).where(F.col("invoices") >= min_invoices)
+    sa = frequent.select(F.col("product_id").alias("product_a"), F.col("support").alias("support_a"))
+    sb = frequent.select(F.col("product_id").alias("product_b"), F.col("support").alias("support_b"))
+    return pairs.join(sa, "product_a").join(sb, "product_b").select(
+        "product_a", "product_b", "invoices", "support_a", "support_b",
+        (F.col("invoices").cast("double") * F.lit(float(n_baskets))
+         / (F.col("support_a").cast("double") * F.col("support_b").cast("double"))).alias("lift"))
+
+
+def fx_latest_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """One authoritative rate per currency and day, corrections resolved, carried over gaps."""
+    return daily_rates(Extracts(spark, folder)).select("currency", "day_date", "units_per_eur", "source_date",
+                                                       "carried")
