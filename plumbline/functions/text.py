@@ -8,12 +8,19 @@ addresses, free-text codes).
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python workers; ship them by value so the
+# workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _WS = r"\s+"
 _EDGE_WS = r"^\s+|\s+$"

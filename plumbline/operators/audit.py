@@ -25,34 +25,35 @@ def profile_columns(df: DataFrame, table_name: str, columns: Sequence[str] | Non
                     approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: rows, nulls, distinct non-null values, min and max as text.
 
-    One aggregation computes every column's measures; the wide row is then
-    unpivoted with ``inline`` to one row per column.
+    Nulls, min and max come from one plain aggregation.  Distinct values are
+    counted over one unpivoted stream of ``(column, value as text)`` pairs --
+    text is a faithful key for every scalar type -- either exactly (distinct
+    pairs, then a count per column) or with one HyperLogLog++ sketch per column.
+    Both are partial aggregations, so the scan is read once per measure family
+    and no per-column plan is generated.
     """
     cols = list(columns) if columns is not None else scalar_columns(df)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         col = F.col(c)
-        distinct = F.approx_count_distinct(col, rsd) if approx else F.count_distinct(col)
-        aggs += [
-            F.count_if(col.isNull()).alias(f"_n{i}"),
-            distinct.alias(f"_d{i}"),
-            F.min(col).cast("string").alias(f"_lo{i}"),
-            F.max(col).cast("string").alias(f"_hi{i}"),
-        ]
-    wide = df.agg(*aggs)
+        aggs += [F.count_if(col.isNull()).alias(f"_n{i}"), F.min(col).cast("string").alias(f"_lo{i}"),
+                 F.max(col).cast("string").alias(f"_hi{i}")]
     entries = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").cast("bigint").alias("nulls"),
-            F.col(f"_d{i}").cast("bigint").alias("distinct_values"),
-            F.col(f"_lo{i}").alias("min_value"),
-            F.col(f"_hi{i}").alias("max_value"),
-        )
+        F.struct(F.lit(i).alias("_i"), F.lit(c).alias("column_name"), F.col(f"_n{i}").cast("bigint").alias("nulls"),
+                 F.col(f"_lo{i}").alias("min_value"), F.col(f"_hi{i}").alias("max_value"))
         for i, c in enumerate(cols)
     ])
-    return wide.select(F.lit(table_name).alias("table_name"), F.col("_rows").alias("rows"),
-                       F.inline(entries)).select(
-        "table_name", "column_name", "rows", "nulls", "distinct_values", "min_value", "max_value")
+    basic = df.agg(*aggs).select(F.col("_rows").alias("rows"), F.inline(entries))
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_i"), F.col(c).cast("string").alias("_v")) for i, c in enumerate(cols)
+    ]))).where(F.col("_v").isNotNull())
+    if approx:
+        distinct = pairs.groupBy("_i").agg(F.approx_count_distinct("_v", rsd).alias("distinct_values"))
+    else:
+        distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return basic.join(distinct, "_i", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"), "min_value", "max_value")
 
 
 def grain_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
