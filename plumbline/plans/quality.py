@@ -397,3 +397,179 @@ def budget_version_double_count(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("_multi") > 1)
         .drop("_multi")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+LINE_GRAIN_VIOLATIONS_SQL = """
+SELECT invoice_id, line_no, SUM(n) AS row_count, COUNT(*) AS distinct_rows
+FROM (SELECT invoice_id, line_no, product_id, quantity, unit_price, discount_pct, line_amount, is_promo,
+             price_override, return_reason, loaded_at, COUNT(*) AS n
+      FROM invoice_lines GROUP BY ALL)
+GROUP BY invoice_id, line_no
+HAVING SUM(n) > 1
+"""
+
+UNUSED_PARENTS_SQL = """
+SELECT 'invoice_without_lines' AS check_name, invoice_id AS parent_id
+FROM (SELECT DISTINCT invoice_id FROM invoices)
+WHERE invoice_id NOT IN (SELECT invoice_id FROM invoice_lines WHERE invoice_id IS NOT NULL)
+UNION ALL
+SELECT 'product_never_sold', product_id FROM (SELECT DISTINCT product_id FROM products)
+WHERE product_id NOT IN (SELECT product_id FROM invoice_lines WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT 'product_never_moved', product_id FROM (SELECT DISTINCT product_id FROM products)
+WHERE product_id NOT IN (SELECT product_id FROM stock_moves WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT 'store_without_invoices', store_id FROM (SELECT DISTINCT store_id FROM stores)
+WHERE store_id NOT IN (SELECT store_id FROM invoices WHERE store_id IS NOT NULL)
+"""
+
+FANOUT_BY_AREA_SQL = """
+WITH n AS (SELECT invoice_id, COUNT(*) AS n FROM invoice_lines GROUP BY invoice_id),
+area AS (SELECT s.store_id, lower(trim(d.area_name)) AS area_name
+         FROM stores s LEFT JOIN districts d ON s.district_id = d.district_id)
+SELECT a.area_name, i.currency, COUNT(*) AS parent_rows, SUM(n.n) AS joined_rows,
+       SUM(i.total_amount) AS true_total, SUM(i.total_amount * n.n) AS naive_total
+FROM invoices i JOIN n ON i.invoice_id = n.invoice_id
+LEFT JOIN area a ON i.store_id = a.store_id
+GROUP BY a.area_name, i.currency
+"""
+
+INVOICE_RECONCILIATION_SQL = """
+WITH h AS (SELECT DISTINCT ON (invoice_id) invoice_id, total_amount, freight_amount FROM invoices),
+l AS (SELECT invoice_id, SUM(line_amount) AS s
+      FROM (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines
+            ORDER BY invoice_id, line_no, loaded_at DESC)
+      GROUP BY invoice_id),
+j AS (SELECT COALESCE(h.invoice_id, l.invoice_id) AS invoice_id, h.invoice_id AS hid, l.invoice_id AS lid,
+             h.total_amount AS header_total,
+             CASE WHEN l.invoice_id IS NOT NULL THEN l.s + COALESCE(h.freight_amount, 0) END AS lines_total
+      FROM h FULL JOIN l ON h.invoice_id = l.invoice_id)
+SELECT invoice_id, header_total, lines_total, header_total - lines_total AS difference,
+       CASE WHEN lid IS NULL THEN 'header_only' WHEN hid IS NULL THEN 'lines_only'
+            WHEN abs(header_total - lines_total) <= 0.01 THEN 'match' ELSE 'mismatch' END AS status
+FROM j
+"""
+
+BUSINESS_RULE_COUNTS_SQL = """
+WITH r AS (
+  SELECT 'line_amount_consistent' AS rule_name, 'invoice_lines' AS table_name,
+         line_amount = round(quantity * unit_price * (100 - discount_pct) * 0.01, 2) AS ok FROM invoice_lines
+  UNION ALL SELECT 'return_has_reason', 'invoice_lines', quantity >= 0 OR return_reason IS NOT NULL
+  FROM invoice_lines
+  UNION ALL SELECT 'loaded_after_sale', 'invoices', loaded_at >= invoice_ts FROM invoices
+  UNION ALL SELECT 'freight_only_online', 'invoices',
+         lower(trim(channel)) IN ('web', 'app', 'phone') OR freight_amount = 0 FROM invoices
+  UNION ALL SELECT 'store_dates_ordered', 'stores', closed_on >= opened_on FROM stores
+  UNION ALL SELECT 'cost_below_price', 'products', unit_cost <= list_price FROM products
+  UNION ALL SELECT 'arrival_after_move', 'stock_moves', received_at >= moved_at FROM stock_moves)
+SELECT rule_name, table_name, COUNT(*) FILTER (WHERE ok) AS passed, COUNT(*) FILTER (WHERE NOT ok) AS failed,
+       COUNT(*) FILTER (WHERE ok IS NULL) AS unknown
+FROM r GROUP BY rule_name, table_name
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH t AS (
+  SELECT 'invoices' AS table_name, invoice_ts AS ev, loaded_at AS arr FROM invoices
+  UNION ALL SELECT 'account_changes', changed_at, ingested_at FROM account_changes
+  UNION ALL SELECT 'stock_moves', moved_at, received_at FROM stock_moves)
+SELECT table_name, CAST(ev AS DATE) AS event_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE epoch_us(arr) - epoch_us(ev) > 3600000000) AS late_rows,
+       floor(MAX(epoch_us(arr) - epoch_us(ev)) / 1000000) AS max_lag_seconds
+FROM t GROUP BY ALL
+"""
+
+SKEWED_KEYS_SQL = """
+WITH c AS (
+  SELECT 'invoice_lines' AS table_name, 'product_id' AS column_name, product_id AS v, COUNT(*) AS rows,
+         COUNT(*) / SUM(COUNT(*)) OVER () AS share FROM invoice_lines GROUP BY product_id
+  UNION ALL SELECT 'invoices', 'account_id', account_id, COUNT(*), COUNT(*) / SUM(COUNT(*)) OVER ()
+  FROM invoices GROUP BY account_id
+  UNION ALL SELECT 'invoices', 'store_id', store_id, COUNT(*), COUNT(*) / SUM(COUNT(*)) OVER ()
+  FROM invoices GROUP BY store_id
+  UNION ALL SELECT 'stock_moves', 'product_id', product_id, COUNT(*), COUNT(*) / SUM(COUNT(*)) OVER ()
+  FROM stock_moves GROUP BY product_id
+  UNION ALL SELECT 'account_changes', 'account_id', account_id, COUNT(*), COUNT(*) / SUM(COUNT(*)) OVER ()
+  FROM account_changes GROUP BY account_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY rows DESC, v ASC NULLS LAST)
+             AS rank FROM c)
+SELECT table_name, column_name, rank, CAST(v AS VARCHAR) AS key_value, rows, share FROM r WHERE rank <= 10
+"""
+
+ORPHAN_REFERENCES_SQL = """
+WITH rel AS (
+  SELECT 'invoice_lines.invoice_id -> invoices.invoice_id' AS relation, invoice_id AS k,
+         invoice_id IN (SELECT invoice_id FROM invoices) AS found FROM invoice_lines
+  UNION ALL SELECT 'invoice_lines.product_id -> products.product_id', product_id,
+         product_id IN (SELECT product_id FROM products) FROM invoice_lines
+  UNION ALL SELECT 'invoices.store_id -> stores.store_id', store_id,
+         store_id IN (SELECT store_id FROM stores) FROM invoices
+  UNION ALL SELECT 'invoices.account_id -> accounts.account_id', account_id,
+         account_id IN (SELECT account_id FROM accounts) FROM invoices
+  UNION ALL SELECT 'stores.district_id -> districts.district_id', district_id,
+         district_id IN (SELECT district_id FROM districts) FROM stores
+  UNION ALL SELECT 'products.category_id -> categories.category_id', category_id,
+         category_id IN (SELECT category_id FROM categories) FROM products
+  UNION ALL SELECT 'categories.parent_id -> categories.category_id', parent_id,
+         parent_id IN (SELECT category_id FROM categories) FROM categories WHERE parent_id IS NOT NULL
+  UNION ALL SELECT 'stock_moves.store_id -> stores.store_id', store_id,
+         store_id IN (SELECT store_id FROM stores) FROM stock_moves
+  UNION ALL SELECT 'stock_moves.product_id -> products.product_id', product_id,
+         product_id IN (SELECT product_id FROM products) FROM stock_moves
+  UNION ALL SELECT 'account_changes.account_id -> accounts.account_id', account_id,
+         account_id IN (SELECT account_id FROM accounts) FROM account_changes
+  UNION ALL SELECT 'budget_targets.store_id -> stores.store_id', store_id,
+         store_id IN (SELECT store_id FROM stores) FROM budget_targets
+  UNION ALL SELECT 'budget_targets.category_id -> categories.category_id', category_id,
+         category_id IN (SELECT category_id FROM categories) FROM budget_targets)
+SELECT relation, CAST(k AS VARCHAR) AS key_value, CASE WHEN k IS NULL THEN 'null_key' ELSE 'missing' END AS tag,
+       COUNT(*) AS child_rows
+FROM rel WHERE k IS NULL OR NOT found GROUP BY ALL
+"""
+
+DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS rows, "
+    f"(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows"
+    for t in EXTRACT_NAMES
+)
+
+STORE_LIFE_VIOLATIONS_SQL = """
+SELECT i.invoice_id, i.store_id, CAST(i.invoice_ts AS DATE) AS invoice_date, s.opened_on, s.closed_on,
+       CASE WHEN CAST(i.invoice_ts AS DATE) < s.opened_on THEN 'before_open' ELSE 'after_close' END AS reason
+FROM (SELECT DISTINCT ON (invoice_id) * FROM invoices) i JOIN stores s ON i.store_id = s.store_id
+WHERE i.status = 'posted' AND (CAST(i.invoice_ts AS DATE) < s.opened_on
+      OR (s.closed_on IS NOT NULL AND CAST(i.invoice_ts AS DATE) > s.closed_on))
+"""
+
+CONFLICTING_REVIEWS_SQL = """
+SELECT least(account_id_a, account_id_b) AS a, greatest(account_id_a, account_id_b) AS b, COUNT(*) AS reviews,
+       COUNT(*) FILTER (WHERE is_same) AS same_votes, arg_max(is_same, (reviewed_at, review_id)) AS latest_verdict
+FROM match_reviews GROUP BY 1, 2
+HAVING COUNT(*) > 1 AND bool_or(is_same) AND NOT bool_and(is_same)
+"""
+
+BUDGET_DOUBLE_COUNT_SQL = """
+WITH c AS (SELECT store_id, month_start, category_id, SUM(target_amount) AS s,
+                  arg_max_null(target_amount, plan_version) AS latest, COUNT(DISTINCT plan_version) AS nv,
+                  MAX(plan_version) AS mv
+           FROM budget_targets GROUP BY ALL)
+SELECT store_id, month_start, COALESCE(SUM(s), 0) AS all_versions_eur, COALESCE(SUM(latest), 0) AS latest_eur,
+       MAX(mv) AS versions
+FROM c GROUP BY store_id, month_start HAVING MAX(nv) > 1
+"""
+
+FX_RATE_GAPS_SQL = """
+WITH cur AS (SELECT DISTINCT currency FROM fx_rates),
+days AS (SELECT currency, CAST(d AS DATE) AS day
+         FROM cur, range(DATE '2025-01-01', DATE '2026-07-01', INTERVAL 1 DAY) t(d)),
+miss AS (SELECT * FROM days WHERE isodow(day) <= 5
+         AND NOT EXISTS (SELECT 1 FROM fx_rates r WHERE r.currency = days.currency AND r.rate_date = days.day))
+prior AS (SELECT m.currency, m.day AS missing_date,
+                 (SELECT MAX(rate_date) FROM fx_rates r WHERE r.currency = m.currency AND r.rate_date < m.day)
+                 AS last_rate_date
+          FROM miss m)
+SELECT currency, missing_date, last_rate_date, datediff('day', last_rate_date, missing_date) AS stale_days
+FROM prior
+"""
