@@ -565,11 +565,11 @@ WITH cur AS (SELECT DISTINCT currency FROM fx_rates),
 days AS (SELECT currency, CAST(d AS DATE) AS day
          FROM cur, range(DATE '2025-01-01', DATE '2026-07-01', INTERVAL 1 DAY) t(d)),
 miss AS (SELECT * FROM days WHERE isodow(day) <= 5
-         AND NOT EXISTS (SELECT 1 FROM fx_rates r WHERE r.currency = days.currency AND r.rate_date = days.day))
-prior AS (SELECT m.currency, m.day AS missing_date,
+         AND NOT EXISTS (SELECT 1 FROM fx_rates r WHERE r.currency = days.currency AND r.rate_date = days.day)),
+gaps AS (SELECT m.currency, m.day AS missing_date,
                  (SELECT MAX(rate_date) FROM fx_rates r WHERE r.currency = m.currency AND r.rate_date < m.day)
                  AS last_rate_date
           FROM miss m)
 SELECT currency, missing_date, last_rate_date, datediff('day', last_rate_date, missing_date) AS stale_days
-FROM prior
+FROM gaps
 """
