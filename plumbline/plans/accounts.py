@@ -259,3 +259,76 @@ def account_activity_drill_across(spark: SparkSession, folder: str) -> DataFrame
         F.count(F.lit(1)).alias("changes"), F.max("changed_at").alias("last_changed_at"))
     return sales.join(changes, "account_id", "full").select(
         "account_id", "invoices", "revenue_eur", "changes", "last_changed_at")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+#: Common table expressions deriving the type 2 account history; ``hist`` holds its rows.
+ACCOUNT_HISTORY_CTES = """
+chg AS (SELECT DISTINCT ON (change_id) * FROM account_changes ORDER BY change_id, ingested_at),
+top AS (SELECT DISTINCT ON (account_id, changed_at) * FROM chg ORDER BY account_id, changed_at, seq DESC),
+prv AS (SELECT *, lag(op) OVER w AS pop, lag(segment) OVER w AS ps, lag(city) OVER w AS pc,
+               lag(email) OVER w AS pe, lag(credit_limit) OVER w AS pl
+        FROM top WINDOW w AS (PARTITION BY account_id ORDER BY changed_at)),
+bnd AS (SELECT *, (op <> 'D' AND (pop IS NULL OR pop = 'D' OR segment IS DISTINCT FROM ps
+                   OR city IS DISTINCT FROM pc OR email IS DISTINCT FROM pe OR credit_limit IS DISTINCT FROM pl))
+                  AS starts,
+               (op = 'D' AND pop IS NOT NULL AND pop <> 'D') AS closes
+        FROM prv),
+ver AS (SELECT *, lead(changed_at) OVER (PARTITION BY account_id ORDER BY changed_at) AS vt
+        FROM bnd WHERE starts OR closes),
+hist AS (SELECT account_id, changed_at AS valid_from, vt AS valid_to, vt IS NULL AS is_current, segment, city,
+                email, credit_limit
+         FROM ver WHERE starts)
+"""
+
+ACCOUNT_HISTORY_SQL = f"WITH {ACCOUNT_HISTORY_CTES} SELECT * FROM hist"
+
+VERSION_AT_SALE_SQL = f"""
+WITH {ACCOUNT_HISTORY_CTES},
+inv AS (SELECT DISTINCT ON (invoice_id) invoice_id, account_id, invoice_ts FROM invoices)
+SELECT i.invoice_id, i.account_id, i.invoice_ts, h.valid_from AS version_from, h.segment AS segment_at_sale,
+       h.city AS city_at_sale, c.segment AS current_segment
+FROM inv i
+LEFT JOIN hist h ON h.account_id = i.account_id AND h.valid_from <= i.invoice_ts
+                 AND (h.valid_to IS NULL OR i.invoice_ts < h.valid_to)
+LEFT JOIN hist c ON c.account_id = i.account_id AND c.is_current
+"""
+
+ARRIVAL_ORDER_DEFECTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM account_changes ORDER BY change_id, ingested_at),
+n AS (SELECT account_id, change_id, changed_at AS vf,
+             lead(changed_at) OVER (PARTITION BY account_id ORDER BY ingested_at, change_id) AS vt,
+             ingested_at FROM c),
+e AS (SELECT *, max(vt) OVER w AS reach, count(*) FILTER (WHERE vt IS NULL) OVER w AS open_before,
+             count(*) OVER w AS earlier
+      FROM n WINDOW w AS (PARTITION BY account_id ORDER BY ingested_at, change_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+d AS (SELECT account_id, change_id, vf AS valid_from, vt AS valid_to,
+             CASE WHEN vt <= vf THEN 'empty'
+                  WHEN earlier > 0 AND (open_before > 0 OR vf < reach) THEN 'overlap'
+                  WHEN earlier > 0 AND open_before = 0 AND vf > reach THEN 'gap' END AS defect
+      FROM e)
+SELECT * FROM d WHERE defect IS NOT NULL
+"""
+
+CHANGE_DISORDER_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) * FROM account_changes ORDER BY change_id, ingested_at)
+SELECT a.account_id, a.change_id, a.changed_at, a.ingested_at, COUNT(*) AS overtaken_by
+FROM c a JOIN c b ON a.account_id = b.account_id
+ AND (b.ingested_at < a.ingested_at OR (b.ingested_at = a.ingested_at AND b.change_id < a.change_id))
+ AND (b.changed_at > a.changed_at OR (b.changed_at = a.changed_at AND b.seq > a.seq))
+GROUP BY a.account_id, a.change_id, a.changed_at, a.ingested_at
+"""
+
+COHORT_RETENTION_SQL = """
+WITH i AS (SELECT DISTINCT ON (invoice_id) * FROM invoices),
+a AS (SELECT DISTINCT account_id, CAST(date_trunc('month', CAST(invoice_ts AS DATE)) AS DATE) AS m
+      FROM i WHERE status = 'posted' AND account_id IS NOT NULL),
+c AS (SELECT account_id, MIN(m) AS cohort_month FROM a GROUP BY account_id),
+s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.m) AS INTEGER) AS months_since,
+       COUNT(*) AS active_accounts, s.cohort_size
+FROM a JOIN c USING (account_id) JOIN s USING (cohort_month)
+GROUP BY ALL
+"""

@@ -73,15 +73,16 @@ def allocate_measure(header: DataFrame, lines: DataFrame, key: str, order: str,
     j = j.withColumn("_w0", weight.cast("bigint"))
     j = j.withColumn("_tot0", F.sum("_w0").over(per))
     j = j.withColumn("_w", F.when(F.col("_tot0") == 0, F.lit(1).cast("bigint")).otherwise(F.col("_w0")))
-    j = j.withColumn("_W", F.sum("_w").over(per)).withColumn("_R", F.sum("_w").over(run))
+    j = j.withColumn("_total", F.sum("_w").over(per)).withColumn("_run", F.sum("_w").over(run))
     c = cents(F.col(amount))
 
     def floor_div(a: Column, b: Column) -> Column:
         return ((a - F.pmod(a, b)) / b).cast("bigint")
 
-    cents_share = floor_div(c * F.col("_R"), F.col("_W")) - floor_div(c * (F.col("_R") - F.col("_w")), F.col("_W"))
+    cents_share = floor_div(c * F.col("_run"), F.col("_total")) - floor_div(
+        c * (F.col("_run") - F.col("_w")), F.col("_total"))
     return j.withColumn(share, (cents_share.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")).drop(
-        "_w0", "_tot0", "_w", "_W", "_R")
+        "_w0", "_tot0", "_w", "_total", "_run")
 
 
 def allocate_freight(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,3 +296,110 @@ def fx_latest_rates(spark: SparkSession, folder: str) -> DataFrame:
     """One authoritative rate per currency and day, corrections resolved, carried over gaps."""
     return daily_rates(Extracts(spark, folder)).select("currency", "day_date", "units_per_eur", "source_date",
                                                        "carried")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+#: Common table expressions deriving the sales fact; ``fact`` holds its rows.
+SALES_FACT_CTES = """
+inv AS (SELECT DISTINCT ON (invoice_id) * FROM invoices),
+ln AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines ORDER BY invoice_id, line_no, loaded_at DESC),
+rt AS (SELECT DISTINCT ON (currency, rate_date) currency, rate_date, units_per_eur
+       FROM fx_rates ORDER BY currency, rate_date, published_at DESC),
+base AS (
+  SELECT l.invoice_id, l.line_no, CAST(i.invoice_ts AS DATE) AS invoice_date,
+         CAST(date_trunc('month', CAST(i.invoice_ts AS DATE)) AS DATE) AS invoice_month,
+         i.store_id, i.account_id, l.product_id,
+         COALESCE(i.store_id IN (SELECT store_id FROM stores), false) AS store_known,
+         COALESCE(i.account_id IN (SELECT account_id FROM accounts), false) AS account_known,
+         COALESCE(l.product_id IN (SELECT product_id FROM products), false) AS product_known,
+         i.status, l.quantity, l.line_amount, i.currency, i.invoice_ts
+  FROM ln l JOIN inv i ON l.invoice_id = i.invoice_id),
+fact AS (
+  SELECT b.*, CASE WHEN b.currency = 'EUR' THEN 1 ELSE r.units_per_eur END AS fx_rate,
+         round(b.line_amount / (CASE WHEN b.currency = 'EUR' THEN 1 ELSE r.units_per_eur END), 2)
+           AS line_amount_eur
+  FROM base b ASOF LEFT JOIN rt r ON b.currency = r.currency AND b.invoice_date >= r.rate_date)
+"""
+
+SALES_FACT_SQL = f"""
+WITH {SALES_FACT_CTES}
+SELECT invoice_id, line_no, invoice_date, invoice_month, store_id, account_id, product_id, store_known,
+       account_known, product_known, status, quantity, line_amount, currency, line_amount_eur
+FROM fact
+"""
+
+NET_SALES_SQL = f"""
+WITH {SALES_FACT_CTES}
+SELECT store_id, invoice_month,
+       COALESCE(SUM(line_amount_eur) FILTER (WHERE quantity > 0), 0) AS gross_eur,
+       COALESCE(SUM(line_amount_eur) FILTER (WHERE quantity < 0), 0) AS returns_eur,
+       COALESCE(SUM(line_amount_eur) FILTER (WHERE quantity > 0), 0)
+         + COALESCE(SUM(line_amount_eur) FILTER (WHERE quantity < 0), 0) AS net_eur,
+       COUNT(*) FILTER (WHERE quantity < 0) AS return_lines
+FROM fact WHERE status = 'posted' GROUP BY store_id, invoice_month
+"""
+
+UNKNOWN_MEMBER_RATES_SQL = f"""
+WITH {SALES_FACT_CTES},
+d AS (SELECT invoice_month, 'store' AS dimension, store_id IS NULL AS n, store_id IS NOT NULL AND NOT store_known AS m
+      FROM fact
+      UNION ALL SELECT invoice_month, 'account', account_id IS NULL, account_id IS NOT NULL AND NOT account_known
+      FROM fact
+      UNION ALL SELECT invoice_month, 'product', product_id IS NULL, product_id IS NOT NULL AND NOT product_known
+      FROM fact)
+SELECT invoice_month, dimension, COUNT(*) AS lines, COUNT(*) FILTER (WHERE n) AS null_key_lines,
+       COUNT(*) FILTER (WHERE m) AS missing_lines,
+       (COUNT(*) FILTER (WHERE n) + COUNT(*) FILTER (WHERE m)) / COUNT(*) AS unknown_share
+FROM d GROUP BY invoice_month, dimension
+"""
+
+SALES_SUMMARY_SQL = f"""
+WITH {SALES_FACT_CTES},
+s AS (SELECT s.store_id, s.district_id, lower(regexp_replace(trim(d.area_name), '\\s+', ' ', 'g')) AS area_name
+      FROM stores s LEFT JOIN districts d ON s.district_id = d.district_id),
+f AS (SELECT f.*, s.district_id, s.area_name FROM fact f LEFT JOIN s ON f.store_id = s.store_id
+      WHERE f.status = 'posted')
+SELECT CASE grouping(invoice_month, store_id, district_id, area_name)
+         WHEN 3 THEN 'store' WHEN 5 THEN 'district' WHEN 6 THEN 'area' WHEN 7 THEN 'month' ELSE 'all' END AS level,
+       invoice_month, store_id, district_id, area_name, COUNT(*) AS lines, SUM(quantity) AS units,
+       COALESCE(SUM(line_amount_eur), 0) AS amount_eur,
+       COUNT(*) FILTER (WHERE line_amount_eur IS NULL) AS lines_without_rate
+FROM f
+GROUP BY GROUPING SETS ((invoice_month, store_id), (invoice_month, district_id), (invoice_month, area_name),
+                        (invoice_month), ())
+"""
+
+FREIGHT_ALLOCATION_SQL = """
+WITH h AS (SELECT DISTINCT ON (invoice_id) invoice_id, freight_amount FROM invoices),
+ln AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines ORDER BY invoice_id, line_no, loaded_at DESC),
+j AS (SELECT l.invoice_id, l.line_no, h.freight_amount, greatest(l.quantity, 0) AS w0
+      FROM ln l JOIN h ON l.invoice_id = h.invoice_id),
+k AS (SELECT *, SUM(w0) OVER (PARTITION BY invoice_id) AS tot0 FROM j),
+m AS (SELECT *, CASE WHEN tot0 = 0 THEN 1 ELSE w0 END AS w FROM k),
+n AS (SELECT *, SUM(w) OVER (PARTITION BY invoice_id) AS total_w,
+             SUM(w) OVER (PARTITION BY invoice_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS run_w,
+             CAST(round(freight_amount * 100) AS BIGINT) AS c
+      FROM m)
+SELECT invoice_id, line_no,
+       (floor(c * run_w / total_w) - floor(c * (run_w - w) / total_w)) / 100 AS freight_share
+FROM n
+"""
+
+PROMO_CODE_USAGE_SQL = """
+WITH i AS (SELECT DISTINCT ON (invoice_id) * FROM invoices),
+c AS (SELECT DISTINCT invoice_id, unnest(promo_codes) AS promo_code, currency, total_amount,
+             CAST(date_trunc('month', CAST(invoice_ts AS DATE)) AS DATE) AS month_start FROM i)
+SELECT promo_code, month_start, currency, COUNT(*) AS invoices, SUM(total_amount) AS total_amount
+FROM c WHERE promo_code IS NOT NULL GROUP BY ALL
+"""
+
+DAILY_RATES_SQL = """
+WITH rt AS (SELECT DISTINCT ON (currency, rate_date) currency, rate_date, units_per_eur
+            FROM fx_rates ORDER BY currency, rate_date, published_at DESC),
+f AS (SELECT currency, MIN(rate_date) AS first_day FROM rt GROUP BY currency),
+d AS (SELECT currency, CAST(unnest(generate_series(first_day, DATE '2026-06-30', INTERVAL 1 DAY)) AS DATE) AS day_date
+      FROM f)
+SELECT d.currency, d.day_date, r.units_per_eur, r.rate_date AS source_date, r.rate_date <> d.day_date AS carried
+FROM d ASOF LEFT JOIN rt r ON d.currency = r.currency AND d.day_date >= r.rate_date
+"""
