@@ -18,14 +18,15 @@ from plumbline.session import new_run_dir
 from plumbline.sources import Extracts
 
 
-def write_sales_fact(fact: DataFrame, path: str) -> None:
+def write_sales_fact(fact: DataFrame, path: str, cluster: bool = True) -> None:
     """Write the fact partitioned by invoice_month, replacing only the months present.
 
     Dynamic partition overwrite makes a rerun over the same input a no-op and a
-    load of some months leave every other month untouched.
+    load of some months leave every other month untouched.  ``cluster``
+    shuffles rows by month first so each month is written by few tasks.
     """
     (
-        fact.repartition("invoice_month")
+        (fact.repartition("invoice_month") if cluster else fact)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("invoice_month")
