@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.operators.rows import latest_per_key
@@ -44,30 +44,50 @@ def versions_from_changes(changes: DataFrame, key: str, ts: str, tiebreak: str,
         key, F.col(ts).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"), *tracked)
 
 
+def _day(ts: Column) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("bigint")
+
+
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, ts: str, payload: Sequence[str],
-               valid_from: str = "valid_from", valid_to: str = "valid_to", prefix: str = "") -> DataFrame:
+               valid_from: str = "valid_from", valid_to: str = "valid_to", prefix: str = "",
+               bucket: Callable[[Column], Column] = _day) -> DataFrame:
     """Attach to each fact the version with ``valid_from <= ts < valid_to`` (null end is open).
 
-    Versions of a key must not overlap.  Instead of a range join (which Spark
-    would run as a filtered product per key), facts and versions are unioned,
-    sorted by time per key, and the last version seen is carried forward with
-    ``last(..., ignorenulls)``: linear in the rows of a key.  Facts with no
-    version, or whose version has ended, get nulls.  Adds ``valid_from`` as
-    ``<prefix>valid_from`` and each payload column as ``<prefix><column>``.
+    Versions of a key must not overlap.  Instead of a range join (a filtered
+    product per key), facts and versions are unioned and the last version seen
+    is carried forward with ``last(..., ignorenulls)`` -- linear work.  To keep
+    a hot key from landing in one task, the carry runs per key *and time
+    bucket* (a UTC day by default); a fact with no version yet in its bucket
+    takes the last version of the key's earlier buckets, found on a table with
+    one row per key and bucket (bounded by the span, not by the volume).
+    Facts with no version, or whose version has ended, get nulls.  Adds
+    ``<prefix>valid_from`` and ``<prefix><column>`` for each payload column.
     """
     ver_struct = F.struct(F.col(valid_from).alias("f"), F.col(valid_to).alias("t"),
                           *[F.col(p).alias(p) for p in payload])
+    ver_type = versions.select(ver_struct.alias("v")).schema["v"].dataType
     fact_cols = facts.columns
-    f = facts.select(F.col(key).alias("_k"), F.col(ts).alias("_t"), F.lit(1).alias("_kind"),
-                     F.struct(*[F.col(c) for c in fact_cols]).alias("_fact"),
-                     F.lit(None).cast(versions.select(ver_struct.alias("v")).schema["v"].dataType).alias("_ver"))
-    v = versions.select(F.col(key).alias("_k"), F.col(valid_from).alias("_t"), F.lit(0).alias("_kind"),
-                        F.lit(None).cast(f.schema["_fact"].dataType).alias("_fact"), ver_struct.alias("_ver"))
-    w = Window.partitionBy("_k").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    carried = f.unionByName(v).select("_kind", "_t", "_fact", F.last("_ver", ignorenulls=True).over(w).alias("_cur"))
-    carried = carried.where(F.col("_kind") == 1)
+    fact_struct = F.struct(*[F.col(c) for c in fact_cols])
+    f = facts.select(F.col(key).alias("_k"), F.col(ts).alias("_t"), bucket(F.col(ts)).alias("_b"),
+                     F.lit(1).alias("_kind"), fact_struct.alias("_fact"), F.lit(None).cast(ver_type).alias("_ver"))
+    v = versions.select(F.col(key).alias("_k"), F.col(valid_from).alias("_t"), bucket(F.col(valid_from)).alias("_b"),
+                        F.lit(0).alias("_kind"), F.lit(None).cast(f.schema["_fact"].dataType).alias("_fact"),
+                        ver_struct.alias("_ver"))
+    in_bucket = Window.partitionBy("_k", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    carried = f.unionByName(v).select(
+        "_k", "_b", "_kind", "_t", "_fact", F.last("_ver", ignorenulls=True).over(in_bucket).alias("_cur")
+    ).where(F.col("_kind") == 1)
+    # Last version of each earlier bucket, per key: one row per (key, bucket).
+    last_in_bucket = v.groupBy("_k", "_b").agg(F.max_by("_ver", "_t").alias("_last")).withColumn("_kind", F.lit(0))
+    needed = carried.where(F.col("_cur").isNull()).select("_k", "_b").distinct().select(
+        "_k", "_b", F.lit(None).cast(ver_type).alias("_last"), F.lit(1).alias("_kind"))
+    before = Window.partitionBy("_k").orderBy("_b", F.col("_kind").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = last_in_bucket.unionByName(needed).select(
+        "_k", "_b", "_kind", F.last("_last", ignorenulls=True).over(before).alias("_prev")
+    ).where(F.col("_kind") == 1).drop("_kind")
+    j = carried.join(earlier, ["_k", "_b"], "left").withColumn("_cur", F.coalesce("_cur", "_prev"))
     live = F.col("_cur").isNotNull() & (F.col("_cur.t").isNull() | (F.col("_t") < F.col("_cur.t")))
-    return carried.select(
+    return j.select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],
         F.when(live, F.col("_cur.f")).alias(f"{prefix}valid_from"),
         *[F.when(live, F.col(f"_cur.{p}")).alias(f"{prefix}{p}") for p in payload],

@@ -404,3 +404,32 @@ d AS (SELECT currency, CAST(unnest(generate_series(first_day, DATE '2026-06-30',
 SELECT d.currency, d.day_date, r.units_per_eur, r.rate_date AS source_date, r.rate_date <> d.day_date AS carried
 FROM d ASOF LEFT JOIN rt r ON d.currency = r.currency AND d.day_date >= r.rate_date
 """
+
+PRICE_HISTORY_CTES = """
+pr AS (SELECT DISTINCT ON (product_id, updated_at) product_id, updated_at, list_price, unit_cost FROM products),
+pv AS (SELECT *, lag(list_price) OVER w AS pl, lag(unit_cost) OVER w AS pc
+       FROM pr WINDOW w AS (PARTITION BY product_id ORDER BY updated_at)),
+ps AS (SELECT * FROM pv WHERE pl IS NULL AND pc IS NULL OR list_price IS DISTINCT FROM pl
+                         OR unit_cost IS DISTINCT FROM pc),
+ph AS (SELECT product_id, updated_at AS valid_from,
+              lead(updated_at) OVER (PARTITION BY product_id ORDER BY updated_at) AS valid_to, list_price, unit_cost
+       FROM ps)
+"""
+
+PRICE_HISTORY_SQL = f"WITH {PRICE_HISTORY_CTES} SELECT * FROM ph"
+
+PRICE_DEVIATION_SQL = f"""
+WITH {PRICE_HISTORY_CTES},
+inv AS (SELECT DISTINCT ON (invoice_id) * FROM invoices),
+ln AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines ORDER BY invoice_id, line_no, loaded_at DESC),
+l AS (SELECT l.invoice_id, l.line_no, l.product_id, l.unit_price, l.price_override, i.invoice_ts
+      FROM ln l JOIN inv i ON l.invoice_id = i.invoice_id WHERE l.product_id IS NOT NULL),
+fst AS (SELECT DISTINCT ON (product_id) product_id, valid_from, list_price FROM ph ORDER BY product_id, valid_from),
+p AS (SELECT l.*, COALESCE(h.list_price, CASE WHEN l.invoice_ts < f.valid_from THEN f.list_price END) AS lp
+      FROM l LEFT JOIN ph h ON h.product_id = l.product_id AND h.valid_from <= l.invoice_ts
+                           AND (h.valid_to IS NULL OR l.invoice_ts < h.valid_to)
+      LEFT JOIN fst f ON f.product_id = l.product_id)
+SELECT invoice_id, line_no, product_id, lp AS list_price_at_sale, unit_price, price_override,
+       unit_price - lp AS deviation
+FROM p WHERE lp IS NULL OR unit_price <> lp
+"""
