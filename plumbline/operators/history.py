@@ -10,6 +10,29 @@ from pyspark.sql import functions as F
 from plumbline.operators.rows import latest_per_key
 
 
+def neighbour(df: DataFrame, key: str, order: str, cols: Sequence[str], alias: str, forward: bool = False,
+              bucket: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Add ``alias``: a struct of ``cols`` from the previous (or next) row of the same key in ``order``.
+
+    ``order`` must be unique within a key.  Rows are windowed per key and time
+    bucket (a UTC day of ``order`` by default), so a hot key is spread over
+    many tasks; the first (last) row of a bucket takes its neighbour from the
+    key's previous (next) non-empty bucket, found on a table with one row per
+    key and bucket.
+    """
+    bucket = bucket or _day
+    vals = F.struct(*[F.col(c) for c in cols])
+    d = df.withColumn("_nb", bucket(F.col(order)))
+    w = Window.partitionBy(key, "_nb").orderBy(order)
+    d = d.withColumn("_in", (F.lead(vals) if forward else F.lag(vals)).over(w))
+    edge = (F.min_by(vals, F.col(order)) if forward else F.max_by(vals, F.col(order)))
+    ends = d.groupBy(key, "_nb").agg(edge.alias("_edge"))
+    wb = Window.partitionBy(key).orderBy("_nb")
+    ends = ends.select(key, "_nb", (F.lead("_edge") if forward else F.lag("_edge")).over(wb).alias("_across"))
+    out = d.join(ends, [key, "_nb"], "left")
+    return out.withColumn(alias, F.coalesce("_in", "_across")).drop("_nb", "_in", "_across")
+
+
 def versions_from_changes(changes: DataFrame, key: str, ts: str, tiebreak: str, tracked: Sequence[str],
                           op: str | None = None, delete_op: str = "D") -> DataFrame:
     """Type 2 versions from a change feed, in event-time order whatever the arrival order.
@@ -21,27 +44,24 @@ def versions_from_changes(changes: DataFrame, key: str, ts: str, tiebreak: str,
     ``key``, ``valid_from``, ``valid_to`` (next start or closing delete, null
     while open), ``is_current`` and the tracked columns.
 
-    Rows of one key are ordered in one window partition, so the work per key is
-    a sort of its changes; the full history is rebuilt from the change log, so
-    late changes split or shift versions and a rerun gives the same table.
+    Neighbouring changes are found per key and UTC day (``neighbour``), so a
+    key with a large share of the feed is spread over many tasks.  The full
+    history is rebuilt from the change log, so late changes split or shift
+    versions and a rerun gives the same table.
     """
     cols = list(dict.fromkeys([key, ts, tiebreak, *tracked] + ([op] if op else [])))
     c = latest_per_key(changes.select(*cols), [key, ts], tiebreak)
-    w = Window.partitionBy(key).orderBy(ts)
-    vals = F.struct(*[F.col(t) for t in tracked])
-    is_delete = (F.col(op) == delete_op) if op else F.lit(False)
-    prev_op = F.lag(F.col(op) if op else F.lit("U")).over(w)
-    prev_vals = F.lag(vals).over(w)
-    c = c.select(
-        key, ts, *tracked, is_delete.alias("_del"),
-        prev_op.alias("_prev_op"), prev_vals.alias("_prev_vals"), vals.alias("_vals"))
-    prev_open = F.col("_prev_op").isNotNull() & (F.col("_prev_op") != F.lit(delete_op))
-    starts = ~F.col("_del") & (~prev_open | ~F.col("_vals").eqNullSafe(F.col("_prev_vals")))
-    closes = F.col("_del") & prev_open
+    c = c.withColumn("_op", F.col(op) if op else F.lit("U")).withColumn("_vals", F.struct(*[F.col(t) for t in tracked]))
+    c = neighbour(c, key, ts, ["_op", "_vals"], "_prev")
+    prev_open = F.col("_prev").isNotNull() & (F.col("_prev._op") != F.lit(delete_op))
+    is_delete = F.col("_op") == F.lit(delete_op)
+    starts = ~is_delete & (~prev_open | ~F.col("_vals").eqNullSafe(F.col("_prev._vals")))
+    closes = is_delete & prev_open
     b = c.where(starts | closes).withColumn("_start", starts)
-    b = b.withColumn("valid_to", F.lead(ts).over(w))
+    b = neighbour(b, key, ts, [ts], "_next", forward=True)
     return b.where("_start").select(
-        key, F.col(ts).alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"), *tracked)
+        key, F.col(ts).alias("valid_from"), F.col(f"_next.{ts}").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"), *tracked)
 
 
 def _day(ts: Column) -> Column:
