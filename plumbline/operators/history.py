@@ -11,18 +11,18 @@ from plumbline.operators.rows import latest_per_key
 
 
 def neighbour(df: DataFrame, key: str, order: str, cols: Sequence[str], alias: str, forward: bool = False,
-              bucket: Callable[[Column], Column] | None = None) -> DataFrame:
+              bucket_of: str | None = None) -> DataFrame:
     """Add ``alias``: a struct of ``cols`` from the previous (or next) row of the same key in ``order``.
 
     ``order`` must be unique within a key.  Rows are windowed per key and time
     bucket (a UTC day of ``order`` by default), so a hot key is spread over
     many tasks; the first (last) row of a bucket takes its neighbour from the
     key's previous (next) non-empty bucket, found on a table with one row per
-    key and bucket.
+    key and bucket.  ``bucket_of`` names the timestamp leading ``order`` when
+    ``order`` is not itself a timestamp.
     """
-    bucket = bucket or _day
     vals = F.struct(*[F.col(c) for c in cols])
-    d = df.withColumn("_nb", bucket(F.col(order)))
+    d = df.withColumn("_nb", _day(F.col(bucket_of or order)))
     w = Window.partitionBy(key, "_nb").orderBy(order)
     d = d.withColumn("_in", (F.lead(vals) if forward else F.lag(vals)).over(w))
     edge = (F.min_by(vals, F.col(order)) if forward else F.max_by(vals, F.col(order)))
@@ -33,6 +33,30 @@ def neighbour(df: DataFrame, key: str, order: str, cols: Sequence[str], alias: s
     return out.withColumn(alias, F.coalesce("_in", "_across")).drop("_nb", "_in", "_across")
 
 
+def prefix_before(df: DataFrame, key: str, order: Sequence[str], value: str, how: str, alias: str,
+                  bucket_of: str) -> DataFrame:
+    """Add ``alias``: the max or sum of ``value`` over the earlier rows of the same key in ``order``.
+
+    ``bucket_of`` names the timestamp leading ``order``; rows are windowed per
+    key and UTC day of it, and each row adds the total of the key's earlier
+    days from a table with one row per key and day, so a hot key never sits
+    in one task.  Max is null and sum is 0 when there are no earlier rows.
+    """
+    agg = {"max": F.max, "sum": F.sum}[how]
+    d = df.withColumn("_pb", _day(F.col(bucket_of)))
+    w = Window.partitionBy(key, "_pb").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_pin", agg(value).over(w))
+    totals = d.groupBy(key, "_pb").agg(agg(value).alias("_pt"))
+    wb = Window.partitionBy(key).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(key, "_pb", agg("_pt").over(wb).alias("_pacc"))
+    d = d.join(totals, [key, "_pb"], "left")
+    if how == "max":
+        combined = F.greatest("_pin", "_pacc")
+    else:
+        combined = F.coalesce("_pin", F.lit(0)) + F.coalesce("_pacc", F.lit(0))
+    return d.withColumn(alias, combined).drop("_pb", "_pin", "_pacc")
+
+
 def versions_from_changes(changes: DataFrame, key: str, ts: str, tiebreak: str, tracked: Sequence[str],
                           op: str | None = None, delete_op: str = "D") -> DataFrame:
     """Type 2 versions from a change feed, in event-time order whatever the arrival order.

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from plumbline.functions import canonical, digits_only, month_start, nfc, utc_date
 from plumbline.functions.text import trim_ws
 from plumbline.operators.graph import connected_components
-from plumbline.operators.history import as_of_join, diff_snapshots, first_per_key, versions_from_changes
+from plumbline.operators.history import (
+    as_of_join, diff_snapshots, first_per_key, neighbour, prefix_before, versions_from_changes,
+)
 from plumbline.operators.rows import latest_per_key
 from plumbline.plans.core import distinct_invoices, sales_fact
 from plumbline.session import new_run_dir
@@ -47,14 +49,15 @@ def build_account_history(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_order_history_defects(spark: SparkSession, folder: str) -> DataFrame:
     """The overlaps, gaps and empty ranges a loader makes by versioning changes in arrival order."""
     c = distinct_changes(Extracts(spark, folder)).select("account_id", "change_id", "changed_at", "ingested_at")
-    w = Window.partitionBy("account_id").orderBy("ingested_at", "change_id")
-    naive = c.select("account_id", "change_id", F.col("changed_at").alias("valid_from"),
-                     F.lead("changed_at").over(w).alias("valid_to"), "ingested_at")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    scored = naive.select(
-        "*", F.max("valid_to").over(before).alias("_reach"),
-        F.count_if(F.col("valid_to").isNull()).over(before).alias("_open"),
-        F.count(F.lit(1)).over(before).alias("_earlier"))
+    c = c.withColumn("_arrival", F.struct("ingested_at", "change_id"))
+    c = neighbour(c, "account_id", "_arrival", ["changed_at"], "_next", forward=True, bucket_of="ingested_at")
+    naive = c.select("account_id", "change_id", "ingested_at", F.col("changed_at").alias("valid_from"),
+                     F.col("_next.changed_at").alias("valid_to"))
+    naive = naive.withColumn("_is_open", F.col("valid_to").isNull().cast("int")).withColumn("_one", F.lit(1))
+    order = ["ingested_at", "change_id"]
+    scored = prefix_before(naive, "account_id", order, "valid_to", "max", "_reach", "ingested_at")
+    scored = prefix_before(scored, "account_id", order, "_is_open", "sum", "_open", "ingested_at")
+    scored = prefix_before(scored, "account_id", order, "_one", "sum", "_earlier", "ingested_at")
     defect = (
         F.when(F.col("valid_to") <= F.col("valid_from"), "empty")
         .when((F.col("_earlier") > 0) & ((F.col("_open") > 0) | (F.col("valid_from") < F.col("_reach"))), "overlap")
@@ -69,19 +72,18 @@ def change_feed_disorder(spark: SparkSession, folder: str) -> DataFrame:
 
     ``overtaken_by`` is an inversion count.  Changes that nobody overtook form
     a sequence sorted both ways, so their contribution is a difference of two
-    running counts; only the overtaken changes are compared pairwise, per account.
+    running counts; only the overtaken changes are compared pairwise, per
+    account.  Running counts and maxima are computed per account and day.
     """
     c = distinct_changes(Extracts(spark, folder)).select("account_id", "change_id", "changed_at", "seq",
                                                          "ingested_at")
-    pos = F.struct("changed_at", "seq")
-    by_arrival = Window.partitionBy("account_id").orderBy("ingested_at", "change_id")
-    before = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("_pos", pos).withColumn("_reach", F.max("_pos").over(before))
+    arrival = ["ingested_at", "change_id"]
+    c = c.withColumn("_pos", F.struct("changed_at", "seq"))
+    c = prefix_before(c, "account_id", arrival, "_pos", "max", "_reach", "ingested_at")
     c = c.withColumn("_late", F.coalesce(F.col("_reach") > F.col("_pos"), F.lit(False)))
-    in_order = (~F.col("_late")).cast("int")
-    by_pos = Window.partitionBy("account_id").orderBy("changed_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("_n_arr", F.coalesce(F.sum(in_order).over(before), F.lit(0))).withColumn(
-        "_n_pos", F.coalesce(F.sum(in_order).over(by_pos), F.lit(0)))
+    c = c.withColumn("_in_order", (~F.col("_late")).cast("int"))
+    c = prefix_before(c, "account_id", arrival, "_in_order", "sum", "_n_arr", "ingested_at")
+    c = prefix_before(c, "account_id", ["changed_at", "seq"], "_in_order", "sum", "_n_pos", "changed_at")
     late = c.where("_late")
     a = late.select("account_id", "change_id", "ingested_at", "_pos")
     b = late.select("account_id", F.col("change_id").alias("_cid"), F.col("ingested_at").alias("_ing"),
