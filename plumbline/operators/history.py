@@ -141,31 +141,35 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, ts: str, payload
 def diff_snapshots(old: DataFrame, new: DataFrame, key: str, compare: Sequence[str]) -> DataFrame:
     """Tag keys 'insert', 'delete', 'update' or 'ambiguous' between two snapshots.
 
-    Each side is reduced to its set of rows per key (``compare`` columns, null
-    equal to null).  A key with one row on each side that differ is an update
-    and lists the differing columns in ``compare`` order; a key with several
-    rows on either side whose row sets differ is ambiguous.  Unchanged keys are
-    left out.
+    Rows are compared on ``compare`` (null equal to null).  A key with one row
+    on each side that differ is an update and lists the differing columns in
+    ``compare`` order; a key with several rows on either side whose sets of
+    rows differ is ambiguous.  Unchanged keys are left out.  Everything is
+    aggregation -- distinct rows per key are matched across the sides, never
+    collected -- so a key with many rows does not gather into one list.
     """
     def side(df: DataFrame, tag: str) -> DataFrame:
-        row = F.struct(*[F.col(c) for c in compare])
-        return df.groupBy(key).agg(F.count(F.lit(1)).alias(f"_n{tag}"),
-                                   F.array_sort(F.array_distinct(F.collect_list(row))).alias(f"_rows{tag}"),
-                                   F.first(row).alias(f"_one{tag}"))
-
-    j = side(old, "o").join(side(new, "n"), key, "full")
-    same_set = F.col("_rowso").eqNullSafe(F.col("_rowsn"))
+        return df.select(F.col(key).alias(f"_k{tag}"), F.struct(*[F.col(c) for c in compare]).alias(f"_row{tag}")
+                         ).groupBy(f"_k{tag}", f"_row{tag}").agg(F.count(F.lit(1)).alias(f"_n{tag}"))
+
+    o, n = side(old, "o"), side(new, "n")
+    j = o.join(n, (F.col("_ko") == F.col("_kn")) & F.col("_rowo").eqNullSafe(F.col("_rown")), "full").select(
+        F.coalesce("_ko", "_kn").alias(key), "_rowo", "_rown", "_no", "_nn")
+    per = j.groupBy(key).agg(
+        F.coalesce(F.sum("_no"), F.lit(0)).alias("_rows_o"), F.coalesce(F.sum("_nn"), F.lit(0)).alias("_rows_n"),
+        F.count_if(F.col("_nn").isNull()).alias("_only_o"), F.count_if(F.col("_no").isNull()).alias("_only_n"),
+        F.first("_rowo", ignorenulls=True).alias("_oneo"), F.first("_rown", ignorenulls=True).alias("_onen"))
     change = (
-        F.when(F.col("_no").isNull(), "insert")
-        .when(F.col("_nn").isNull(), "delete")
-        .when(same_set, None)
-        .when((F.col("_no") == 1) & (F.col("_nn") == 1), "update")
+        F.when(F.col("_rows_o") == 0, "insert")
+        .when(F.col("_rows_n") == 0, "delete")
+        .when((F.col("_only_o") == 0) & (F.col("_only_n") == 0), None)
+        .when((F.col("_rows_o") == 1) & (F.col("_rows_n") == 1), "update")
         .otherwise("ambiguous")
     )
     diffs = F.filter(
         F.array(*[F.when(~F.col(f"_oneo.{c}").eqNullSafe(F.col(f"_onen.{c}")), F.lit(c)) for c in compare]),
         lambda x: x.isNotNull())
-    out = j.select(key, change.alias("change"), diffs.alias("_cols"))
+    out = per.select(key, change.alias("change"), diffs.alias("_cols"))
     return out.where(F.col("change").isNotNull()).select(
         key, "change", F.when(F.col("change") == "update", F.col("_cols")).alias("changed_columns"))
 
