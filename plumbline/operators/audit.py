@@ -8,6 +8,7 @@ aggregation map-side); approximate ones use HyperLogLog++.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,10 @@ def profile_columns(df: DataFrame, table_name: str, columns: Sequence[str] | Non
                     approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: rows, nulls, distinct non-null values, min and max as text.
 
-    Nulls, min and max come from one plain aggregation.  Distinct values are
-    counted over one unpivoted stream of ``(column, value as text)`` pairs --
-    text is a faithful key for every scalar type -- either exactly (distinct
-    pairs, then a count per column) or with one HyperLogLog++ sketch per column.
-    Both are partial aggregations, so the scan is read once per measure family
-    and no per-column plan is generated.
+    Nulls, min and max come from one aggregation over the table.  Exact
+    distinct counts are one branch per column -- a scan pruned to that column,
+    a distinct on its own type with map-side combining, and a count -- all in
+    one job; approximate ones use one HyperLogLog++ sketch per column.
     """
     cols = list(columns) if columns is not None else scalar_columns(df)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
@@ -44,13 +43,18 @@ def profile_columns(df: DataFrame, table_name: str, columns: Sequence[str] | Non
         for i, c in enumerate(cols)
     ])
     basic = df.agg(*aggs).select(F.col("_rows").alias("rows"), F.inline(entries))
-    pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.col(c).cast("string").alias("_v")) for i, c in enumerate(cols)
-    ]))).where(F.col("_v").isNotNull())
     if approx:
+        # One stream of (column, value as text) pairs -- text is a faithful key for
+        # every scalar type -- with one sketch per column.
+        pairs = df.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("_i"), F.col(c).cast("string").alias("_v")) for i, c in enumerate(cols)
+        ]))).where(F.col("_v").isNotNull())
         distinct = pairs.groupBy("_i").agg(F.approx_count_distinct("_v", rsd).alias("distinct_values"))
     else:
-        distinct = pairs.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values"))
+        counts = [df.select(F.col(c).alias("_v")).where(F.col("_v").isNotNull()).distinct().agg(
+            F.count(F.lit(1)).alias("distinct_values")).select(F.lit(i).alias("_i"), "distinct_values")
+            for i, c in enumerate(cols)]
+        distinct = reduce(DataFrame.unionByName, counts)
     return basic.join(distinct, "_i", "left").select(
         F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls",
         F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"), "min_value", "max_value")
