@@ -121,3 +121,38 @@ def inferred_account_members(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("change_rows", F.lit(0)).cast("bigint").alias("change_rows"),
         surrogate_key(F.lit(None).cast("string"), F.col("account_id")).alias("account_sk"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _key_part_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN 'N' ELSE length(CAST({expr} AS VARCHAR)) || ':' || CAST({expr} AS VARCHAR) END"
+
+
+ACCOUNT_KEYS_SQL = f"""
+SELECT DISTINCT account_id, account_no,
+       sha256({_key_part_sql('account_no')} || {_key_part_sql('account_id')}) AS account_sk
+FROM accounts
+"""
+
+INFERRED_MEMBERS_SQL = f"""
+WITH i AS (SELECT account_id, MIN(invoice_ts) AS t, COUNT(*) AS n FROM invoices WHERE account_id IS NOT NULL
+           GROUP BY account_id),
+c AS (SELECT account_id, MIN(changed_at) AS t, COUNT(*) AS n FROM account_changes WHERE account_id IS NOT NULL
+      GROUP BY account_id),
+u AS (SELECT COALESCE(i.account_id, c.account_id) AS account_id, least(i.t, c.t) AS first_seen,
+             COALESCE(i.n, 0) AS invoice_rows, COALESCE(c.n, 0) AS change_rows
+      FROM i FULL JOIN c ON i.account_id = c.account_id)
+SELECT account_id, first_seen, invoice_rows, change_rows, sha256('N' || {_key_part_sql('account_id')}) AS account_sk
+FROM u WHERE account_id NOT IN (SELECT account_id FROM accounts)
+"""
+
+SALE_FLAGS_SQL = f"""
+WITH c AS (SELECT DISTINCT lower(trim(i.channel)) AS channel, lower(trim(i.payment_type)) AS payment_type, i.status,
+                  l.is_promo, l.price_override
+           FROM invoice_lines l JOIN invoices i ON l.invoice_id = i.invoice_id)
+SELECT sha256({_key_part_sql('channel')} || {_key_part_sql('payment_type')} || {_key_part_sql('status')}
+              || {_key_part_sql('is_promo')} || {_key_part_sql('price_override')}) AS flags_sk,
+       channel, payment_type, status, is_promo, price_override
+FROM c
+"""

@@ -573,3 +573,48 @@ gaps AS (SELECT m.currency, m.day AS missing_date,
 SELECT currency, missing_date, last_rate_date, datediff('day', last_rate_date, missing_date) AS stale_days
 FROM gaps
 """
+
+HIERARCHY_DEPENDENCIES_SQL = """
+WITH p AS (
+  SELECT 'brand -> category_id' AS dependency, lower(regexp_replace(trim(brand), '\\s+', ' ', 'g')) AS member,
+         CAST(category_id AS VARCHAR) AS parent FROM products
+  UNION ALL SELECT 'district_name -> area_name', lower(regexp_replace(trim(district_name), '\\s+', ' ', 'g')),
+         lower(regexp_replace(trim(area_name), '\\s+', ' ', 'g')) FROM districts
+  UNION ALL SELECT 'area_name -> country_code', lower(regexp_replace(trim(area_name), '\\s+', ' ', 'g')),
+         country_code FROM districts),
+d AS (SELECT DISTINCT * FROM p)
+SELECT dependency, member, COUNT(*) AS parent_count, list(parent ORDER BY parent ASC NULLS LAST) AS parents
+FROM d GROUP BY dependency, member HAVING COUNT(*) > 1
+"""
+
+TEXT_TYPE_LOSSES_SQL = """
+WITH a AS (SELECT trim(signup_date) AS s, signup_date, trim(address.postcode) AS p, address.postcode AS postcode,
+                  trim(phone) AS ph, phone, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM accounts),
+k AS (SELECT *,
+        s <> '' AND strftime(try_strptime(s, '%Y-%m-%d'), '%Y-%m-%d') = s AS date_ok,
+        p <> '' AND lpad(CAST(TRY_CAST(p AS INTEGER) AS VARCHAR), CAST(length(p) AS INTEGER), '0') = p AS post_ok,
+        ph <> '' AND digits <> '' AND CAST(TRY_CAST(digits AS BIGINT) AS VARCHAR) = ph AS phone_ok
+      FROM a)
+SELECT 'signup_date' AS column_name, 'date' AS candidate_type, COUNT(signup_date) AS non_null,
+       COUNT(signup_date) FILTER (WHERE NOT COALESCE(date_ok, false)) AS lost FROM k
+UNION ALL SELECT 'address.postcode', 'int', COUNT(postcode),
+       COUNT(postcode) FILTER (WHERE NOT COALESCE(post_ok, false)) FROM k
+UNION ALL SELECT 'phone', 'bigint', COUNT(phone), COUNT(phone) FILTER (WHERE NOT COALESCE(phone_ok, false)) FROM k
+"""
+
+VOLUME_ANOMALIES_SQL = """
+WITH c AS (
+  SELECT 'invoices' AS table_name, CAST(loaded_at AS DATE) AS d FROM invoices
+  UNION ALL SELECT 'invoice_lines', CAST(loaded_at AS DATE) FROM invoice_lines
+  UNION ALL SELECT 'account_changes', CAST(ingested_at AS DATE) FROM account_changes
+  UNION ALL SELECT 'stock_moves', CAST(received_at AS DATE) FROM stock_moves),
+n AS (SELECT table_name, d, COUNT(*) AS rows FROM c GROUP BY ALL),
+b AS (SELECT table_name, MIN(d) AS lo, MAX(d) AS hi FROM n GROUP BY table_name),
+cal AS (SELECT table_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b),
+f AS (SELECT cal.table_name, cal.d, COALESCE(n.rows, 0) AS rows
+      FROM cal LEFT JOIN n ON cal.table_name = n.table_name AND cal.d = n.d),
+m AS (SELECT *, median(rows) OVER w AS baseline, COUNT(*) OVER w AS prev
+      FROM f WINDOW w AS (PARTITION BY table_name ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT table_name, d AS arrival_date, rows, baseline FROM m
+WHERE prev = 28 AND (rows < 0.5 * baseline OR rows > 2 * baseline)
+"""

@@ -433,3 +433,53 @@ SELECT invoice_id, line_no, product_id, lp AS list_price_at_sale, unit_price, pr
        unit_price - lp AS deviation
 FROM p WHERE lp IS NULL OR unit_price <> lp
 """
+
+#: Root of every category whose walk reaches one (recursive; stops at cycles and broken parents).
+CATEGORY_ROOTS_CTE = """
+RECURSIVE walk(category_id, cur, parent_id, visited) AS (
+  SELECT category_id, category_id, parent_id, [category_id] FROM categories
+  UNION ALL
+  SELECT w.category_id, c.category_id, c.parent_id, list_append(w.visited, c.category_id)
+  FROM walk w JOIN categories c ON c.category_id = w.parent_id
+  WHERE NOT list_contains(w.visited, c.category_id)),
+top_of AS (SELECT category_id, cur AS top_category_id FROM walk WHERE parent_id IS NULL)
+"""
+
+BUDGET_DRILL_ACROSS_SQL = "WITH " + CATEGORY_ROOTS_CTE + "," + SALES_FACT_CTES + """,
+pl AS (SELECT DISTINCT ON (product_id) * FROM products ORDER BY product_id, updated_at DESC),
+a AS (SELECT f.store_id, f.invoice_month AS month_start, t.top_category_id AS category_id,
+             SUM(f.line_amount_eur) AS actual_eur
+      FROM fact f JOIN pl ON f.product_id = pl.product_id
+      JOIN top_of t ON pl.category_id = t.category_id
+      WHERE f.status = 'posted' AND f.product_known AND f.store_id IS NOT NULL
+      GROUP BY ALL),
+bud AS (SELECT DISTINCT ON (store_id, month_start, category_id) store_id, month_start, category_id,
+               target_amount AS budget_eur
+        FROM budget_targets ORDER BY store_id, month_start, category_id, plan_version DESC)
+SELECT COALESCE(a.store_id, bud.store_id) AS store_id, COALESCE(a.month_start, bud.month_start) AS month_start,
+       COALESCE(a.category_id, bud.category_id) AS category_id, a.actual_eur, bud.budget_eur
+FROM a FULL JOIN bud ON a.store_id = bud.store_id AND a.month_start = bud.month_start
+                     AND a.category_id = bud.category_id
+"""
+
+CATEGORY_SUBTREE_SQL = "WITH " + CATEGORY_ROOTS_CTE + "," + SALES_FACT_CTES + """,
+pl AS (SELECT DISTINCT ON (product_id) * FROM products ORDER BY product_id, updated_at DESC),
+up AS (SELECT DISTINCT category_id, cur AS ancestor FROM walk),
+l AS (SELECT pl.category_id, f.line_amount_eur FROM fact f JOIN pl ON f.product_id = pl.product_id
+      WHERE f.status = 'posted' AND f.product_known AND pl.category_id IS NOT NULL)
+SELECT up.ancestor AS category_id, COUNT(*) AS lines, COALESCE(SUM(l.line_amount_eur), 0) AS amount_eur
+FROM l JOIN up ON l.category_id = up.category_id GROUP BY up.ancestor
+"""
+
+BASKET_PAIRS_SQL = """
+WITH ln AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines ORDER BY invoice_id, line_no, loaded_at DESC),
+items AS (SELECT DISTINCT invoice_id, product_id FROM ln WHERE quantity > 0 AND product_id IS NOT NULL),
+n AS (SELECT COUNT(DISTINCT invoice_id) AS n FROM items),
+s AS (SELECT product_id, COUNT(*) AS support FROM items GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS invoices
+      FROM items a JOIN items b ON a.invoice_id = b.invoice_id AND a.product_id < b.product_id
+      GROUP BY ALL HAVING COUNT(*) >= 20)
+SELECT p.product_a, p.product_b, p.invoices, sa.support AS support_a, sb.support AS support_b,
+       p.invoices * n.n / (sa.support * sb.support) AS lift
+FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b, n
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plumbline.plans import quality
+from plumbline.plans import dimensions, quality
 from tests.oracle import assert_same
 
 CASES = [
@@ -21,6 +21,12 @@ CASES = [
     (quality.conflicting_reviews, quality.CONFLICTING_REVIEWS_SQL),
     (quality.budget_version_double_count, quality.BUDGET_DOUBLE_COUNT_SQL),
     (quality.fx_rate_gaps, quality.FX_RATE_GAPS_SQL),
+    (quality.check_hierarchy_dependencies, quality.HIERARCHY_DEPENDENCIES_SQL),
+    (quality.audit_text_types, quality.TEXT_TYPE_LOSSES_SQL),
+    (quality.daily_volume_anomalies, quality.VOLUME_ANOMALIES_SQL),
+    (dimensions.surrogate_keys_accounts, dimensions.ACCOUNT_KEYS_SQL),
+    (dimensions.inferred_account_members, dimensions.INFERRED_MEMBERS_SQL),
+    (dimensions.junk_dimension_sale_flags, dimensions.SALE_FLAGS_SQL),
 ]
 
 
