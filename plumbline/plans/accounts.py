@@ -325,7 +325,7 @@ GROUP BY a.account_id, a.change_id, a.changed_at, a.ingested_at
 
 COHORT_RETENTION_SQL = """
 WITH i AS (SELECT DISTINCT ON (invoice_id) * FROM invoices),
-a AS (SELECT DISTINCT account_id, CAST(date_trunc('month', CAST(invoice_ts AS DATE)) AS DATE) AS m
+a AS (SELECT DISTINCT account_id, CAST(date_trunc('month', CAST(invoice_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS m
       FROM i WHERE status = 'posted' AND account_id IS NOT NULL),
 c AS (SELECT account_id, MIN(m) AS cohort_month FROM a GROUP BY account_id),
 s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM c GROUP BY cohort_month)

@@ -474,7 +474,7 @@ WITH t AS (
   SELECT 'invoices' AS table_name, invoice_ts AS ev, loaded_at AS arr FROM invoices
   UNION ALL SELECT 'account_changes', changed_at, ingested_at FROM account_changes
   UNION ALL SELECT 'stock_moves', moved_at, received_at FROM stock_moves)
-SELECT table_name, CAST(ev AS DATE) AS event_date, COUNT(*) AS rows,
+SELECT table_name, CAST(ev AT TIME ZONE 'UTC' AS DATE) AS event_date, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE epoch_us(arr) - epoch_us(ev) > 3600000000) AS late_rows,
        floor(MAX(epoch_us(arr) - epoch_us(ev)) / 1000000) AS max_lag_seconds
 FROM t GROUP BY ALL
@@ -536,11 +536,11 @@ DUPLICATE_ROWS_SQL = " UNION ALL ".join(
 )
 
 STORE_LIFE_VIOLATIONS_SQL = """
-SELECT i.invoice_id, i.store_id, CAST(i.invoice_ts AS DATE) AS invoice_date, s.opened_on, s.closed_on,
-       CASE WHEN CAST(i.invoice_ts AS DATE) < s.opened_on THEN 'before_open' ELSE 'after_close' END AS reason
+SELECT i.invoice_id, i.store_id, CAST(i.invoice_ts AT TIME ZONE 'UTC' AS DATE) AS invoice_date, s.opened_on, s.closed_on,
+       CASE WHEN CAST(i.invoice_ts AT TIME ZONE 'UTC' AS DATE) < s.opened_on THEN 'before_open' ELSE 'after_close' END AS reason
 FROM (SELECT DISTINCT ON (invoice_id) * FROM invoices) i JOIN stores s ON i.store_id = s.store_id
-WHERE i.status = 'posted' AND (CAST(i.invoice_ts AS DATE) < s.opened_on
-      OR (s.closed_on IS NOT NULL AND CAST(i.invoice_ts AS DATE) > s.closed_on))
+WHERE i.status = 'posted' AND (CAST(i.invoice_ts AT TIME ZONE 'UTC' AS DATE) < s.opened_on
+      OR (s.closed_on IS NOT NULL AND CAST(i.invoice_ts AT TIME ZONE 'UTC' AS DATE) > s.closed_on))
 """
 
 CONFLICTING_REVIEWS_SQL = """
@@ -604,10 +604,10 @@ UNION ALL SELECT 'phone', 'bigint', COUNT(phone), COUNT(phone) FILTER (WHERE NOT
 
 VOLUME_ANOMALIES_SQL = """
 WITH c AS (
-  SELECT 'invoices' AS table_name, CAST(loaded_at AS DATE) AS d FROM invoices
-  UNION ALL SELECT 'invoice_lines', CAST(loaded_at AS DATE) FROM invoice_lines
-  UNION ALL SELECT 'account_changes', CAST(ingested_at AS DATE) FROM account_changes
-  UNION ALL SELECT 'stock_moves', CAST(received_at AS DATE) FROM stock_moves),
+  SELECT 'invoices' AS table_name, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS d FROM invoices
+  UNION ALL SELECT 'invoice_lines', CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) FROM invoice_lines
+  UNION ALL SELECT 'account_changes', CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) FROM account_changes
+  UNION ALL SELECT 'stock_moves', CAST(received_at AT TIME ZONE 'UTC' AS DATE) FROM stock_moves),
 n AS (SELECT table_name, d, COUNT(*) AS rows FROM c GROUP BY ALL),
 b AS (SELECT table_name, MIN(d) AS lo, MAX(d) AS hi FROM n GROUP BY table_name),
 cal AS (SELECT table_name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM b),

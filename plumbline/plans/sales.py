@@ -308,8 +308,8 @@ ln AS (SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines ORDER BY in
 rt AS (SELECT DISTINCT ON (currency, rate_date) currency, rate_date, units_per_eur
        FROM fx_rates ORDER BY currency, rate_date, published_at DESC),
 base AS (
-  SELECT l.invoice_id, l.line_no, CAST(i.invoice_ts AS DATE) AS invoice_date,
-         CAST(date_trunc('month', CAST(i.invoice_ts AS DATE)) AS DATE) AS invoice_month,
+  SELECT l.invoice_id, l.line_no, CAST(i.invoice_ts AT TIME ZONE 'UTC' AS DATE) AS invoice_date,
+         CAST(date_trunc('month', CAST(i.invoice_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS invoice_month,
          i.store_id, i.account_id, l.product_id,
          COALESCE(i.store_id IN (SELECT store_id FROM stores), false) AS store_known,
          COALESCE(i.account_id IN (SELECT account_id FROM accounts), false) AS account_known,
@@ -390,7 +390,7 @@ FROM n
 PROMO_CODE_USAGE_SQL = """
 WITH i AS (SELECT DISTINCT ON (invoice_id) * FROM invoices),
 c AS (SELECT DISTINCT invoice_id, unnest(promo_codes) AS promo_code, currency, total_amount,
-             CAST(date_trunc('month', CAST(invoice_ts AS DATE)) AS DATE) AS month_start FROM i)
+             CAST(date_trunc('month', CAST(invoice_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month_start FROM i)
 SELECT promo_code, month_start, currency, COUNT(*) AS invoices, SUM(total_amount) AS total_amount
 FROM c WHERE promo_code IS NOT NULL GROUP BY ALL
 """
