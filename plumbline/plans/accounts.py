@@ -16,6 +16,7 @@ from plumbline.operators.history import (
 )
 from plumbline.operators.rows import latest_per_key
 from plumbline.plans.core import distinct_invoices, sales_fact
+from plumbline.plans.sales import SALES_FACT_CTES
 from plumbline.session import new_run_dir
 from plumbline.sources import Extracts
 
@@ -334,3 +335,27 @@ SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.m) AS INTEGER) A
 FROM a JOIN c USING (account_id) JOIN s USING (cohort_month)
 GROUP BY ALL
 """
+
+ACTIVITY_DRILL_ACROSS_SQL = "WITH " + SALES_FACT_CTES + """,
+s AS (SELECT account_id, COUNT(DISTINCT invoice_id) AS invoices, SUM(line_amount_eur) AS revenue_eur
+           FROM fact WHERE status = 'posted' AND account_id IS NOT NULL GROUP BY account_id),
+c AS (SELECT account_id, COUNT(DISTINCT change_id) AS changes, MAX(changed_at) AS last_changed_at
+      FROM account_changes WHERE account_id IS NOT NULL GROUP BY account_id)
+SELECT COALESCE(s.account_id, c.account_id) AS account_id, s.invoices, s.revenue_eur, c.changes, c.last_changed_at
+FROM s FULL JOIN c ON s.account_id = c.account_id
+"""
+
+SEGMENT_REVENUE_SQL = "WITH " + ACCOUNT_HISTORY_CTES + "," + SALES_FACT_CTES + """,
+inv1 AS (SELECT DISTINCT ON (invoice_id) invoice_id, account_id, invoice_ts FROM invoices),
+vas AS (SELECT i.invoice_id, h.segment AS segment_at_sale, c.segment AS current_segment
+        FROM inv1 i
+        LEFT JOIN hist h ON h.account_id = i.account_id AND h.valid_from <= i.invoice_ts
+                         AND (h.valid_to IS NULL OR i.invoice_ts < h.valid_to)
+        LEFT JOIN hist c ON c.account_id = i.account_id AND c.is_current),
+l AS (SELECT f.line_amount_eur, v.segment_at_sale, v.current_segment
+      FROM fact f LEFT JOIN vas v ON f.invoice_id = v.invoice_id WHERE f.status = 'posted'),
+u AS (SELECT segment_at_sale AS segment, line_amount_eur AS a, NULL AS c FROM l
+      UNION ALL SELECT current_segment, NULL, line_amount_eur FROM l)
+SELECT segment, COALESCE(SUM(a), 0) AS revenue_at_sale_eur, COALESCE(SUM(c), 0) AS revenue_current_eur
+FROM u GROUP BY segment
+"""

@@ -618,3 +618,29 @@ m AS (SELECT *, median(rows) OVER w AS baseline, COUNT(*) OVER w AS prev
 SELECT table_name, d AS arrival_date, rows, baseline FROM m
 WHERE prev = 28 AND (rows < 0.5 * baseline OR rows > 2 * baseline)
 """
+
+_CANON_SQL = r"lower(regexp_replace(regexp_replace(nfc_normalize({x}), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))"
+
+CODE_VARIANTS_SQL = """
+WITH v AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw FROM {t}" for t, c in VARIANT_COLUMNS) + """),
+d AS (SELECT DISTINCT table_name, column_name, raw FROM v WHERE raw IS NOT NULL),
+k AS (SELECT *, """ + _CANON_SQL.format(x="raw") + """ AS canonical FROM d)
+SELECT table_name, column_name, canonical, COUNT(*) AS variant_count, list(raw ORDER BY raw) AS variants
+FROM k GROUP BY table_name, column_name, canonical HAVING COUNT(*) > 1
+"""
+
+NATURAL_KEY_CONFLICTS_SQL = """
+WITH p AS (
+  SELECT 'products' AS t, CAST(product_id AS VARCHAR) AS id, sku AS raw FROM products
+  UNION ALL SELECT 'stores', CAST(store_id AS VARCHAR), store_code FROM stores
+  UNION ALL SELECT 'accounts', CAST(account_id AS VARCHAR), account_no FROM accounts
+  UNION ALL SELECT 'invoices', CAST(invoice_id AS VARCHAR), invoice_no FROM invoices),
+d AS (SELECT DISTINCT t, id, raw, upper(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')) AS k FROM p),
+a AS (SELECT t, 'id_to_keys' AS direction, id AS value, list(DISTINCT raw ORDER BY raw) AS partners
+      FROM d GROUP BY t, id HAVING COUNT(DISTINCT k) > 1),
+b AS (SELECT t, 'key_to_ids' AS direction, k AS value, list(DISTINCT id ORDER BY id) AS partners
+      FROM d GROUP BY t, k HAVING COUNT(DISTINCT id) > 1)
+SELECT t AS table_name, direction, value, len(partners) AS partner_count, partners FROM a
+UNION ALL SELECT t, direction, value, len(partners), partners FROM b
+"""

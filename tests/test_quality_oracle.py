@@ -24,6 +24,8 @@ CASES = [
     (quality.check_hierarchy_dependencies, quality.HIERARCHY_DEPENDENCIES_SQL),
     (quality.audit_text_types, quality.TEXT_TYPE_LOSSES_SQL),
     (quality.daily_volume_anomalies, quality.VOLUME_ANOMALIES_SQL),
+    (quality.code_variants, quality.CODE_VARIANTS_SQL),
+    (quality.natural_key_conflicts, quality.NATURAL_KEY_CONFLICTS_SQL),
     (dimensions.surrogate_keys_accounts, dimensions.ACCOUNT_KEYS_SQL),
     (dimensions.inferred_account_members, dimensions.INFERRED_MEMBERS_SQL),
     (dimensions.junk_dimension_sale_flags, dimensions.SALE_FLAGS_SQL),
