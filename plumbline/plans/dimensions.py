@@ -156,3 +156,21 @@ SELECT sha256({_key_part_sql('channel')} || {_key_part_sql('payment_type')} || {
        channel, payment_type, status, is_promo, price_override
 FROM c
 """
+
+CATEGORY_PATHS_SQL = """
+WITH RECURSIVE walk(category_id, cur, parent_id, names, visited) AS (
+  SELECT category_id, category_id, parent_id, [trim(category_name)], [category_id] FROM categories
+  UNION ALL
+  SELECT w.category_id, c.category_id, c.parent_id, list_append(w.names, trim(c.category_name)),
+         list_append(w.visited, c.category_id)
+  FROM walk w JOIN categories c ON c.category_id = w.parent_id
+  WHERE NOT list_contains(w.visited, c.category_id)),
+deepest AS (SELECT DISTINCT ON (category_id) * FROM walk ORDER BY category_id, len(visited) DESC)
+SELECT category_id,
+       CASE WHEN parent_id IS NULL THEN 'ok'
+            WHEN parent_id NOT IN (SELECT category_id FROM categories) THEN 'broken' ELSE 'cycle' END AS status,
+       CASE WHEN parent_id IS NULL THEN cur END AS root_id,
+       CASE WHEN parent_id IS NULL THEN len(visited) END AS depth,
+       CASE WHEN parent_id IS NULL THEN array_to_string(list_reverse(names), ' > ') END AS path
+FROM deepest
+"""

@@ -483,3 +483,19 @@ SELECT p.product_a, p.product_b, p.invoices, sa.support AS support_a, sb.support
        p.invoices * n.n / (sa.support * sb.support) AS lift
 FROM p JOIN s sa ON sa.product_id = p.product_a JOIN s sb ON sb.product_id = p.product_b, n
 """
+
+BRAND_MARGIN_SQL = "WITH " + PRICE_HISTORY_CTES + "," + SALES_FACT_CTES + """,
+fst AS (SELECT DISTINCT ON (product_id) product_id, valid_from, unit_cost FROM ph ORDER BY product_id, valid_from),
+pl AS (SELECT DISTINCT ON (product_id) product_id, brand FROM products ORDER BY product_id, updated_at DESC),
+p AS (SELECT f.*, COALESCE(h.unit_cost, CASE WHEN f.invoice_ts < s.valid_from THEN s.unit_cost END) AS uc
+      FROM fact f
+      LEFT JOIN ph h ON h.product_id = f.product_id AND h.valid_from <= f.invoice_ts
+                     AND (h.valid_to IS NULL OR f.invoice_ts < h.valid_to)
+      LEFT JOIN fst s ON s.product_id = f.product_id
+      WHERE f.status = 'posted' AND f.product_known AND f.line_amount_eur IS NOT NULL)
+SELECT pl.brand, p.invoice_month, SUM(p.line_amount_eur) AS revenue_eur,
+       SUM(round(p.quantity * p.uc / p.fx_rate, 2)) AS cost_eur,
+       SUM(p.line_amount_eur) - SUM(round(p.quantity * p.uc / p.fx_rate, 2)) AS margin_eur, SUM(p.quantity) AS units
+FROM p JOIN pl ON p.product_id = pl.product_id
+GROUP BY pl.brand, p.invoice_month
+"""

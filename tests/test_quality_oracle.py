@@ -27,6 +27,7 @@ CASES = [
     (quality.code_variants, quality.CODE_VARIANTS_SQL),
     (quality.natural_key_conflicts, quality.NATURAL_KEY_CONFLICTS_SQL),
     (dimensions.surrogate_keys_accounts, dimensions.ACCOUNT_KEYS_SQL),
+    (dimensions.category_paths, dimensions.CATEGORY_PATHS_SQL),
     (dimensions.inferred_account_members, dimensions.INFERRED_MEMBERS_SQL),
     (dimensions.junk_dimension_sale_flags, dimensions.SALE_FLAGS_SQL),
 ]
