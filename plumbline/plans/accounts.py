@@ -359,3 +359,20 @@ u AS (SELECT segment_at_sale AS segment, line_amount_eur AS a, NULL AS c FROM l
 SELECT segment, COALESCE(SUM(a), 0) AS revenue_at_sale_eur, COALESCE(SUM(c), 0) AS revenue_current_eur
 FROM u GROUP BY segment
 """
+
+MATCH_CANDIDATES_SQL = r"""
+WITH k AS (
+  SELECT DISTINCT account_id, 'email' AS kind, lower(regexp_replace(nfc_normalize(email), '^\s+|\s+$', '', 'g')) AS v
+  FROM accounts
+  UNION SELECT DISTINCT account_id, 'phone', ltrim(regexp_replace(phone, '[^0-9]', '', 'g'), '0') FROM accounts),
+kk AS (SELECT * FROM k WHERE v IS NOT NULL AND v <> ''),
+p AS (SELECT a.account_id AS account_id_a, b.account_id AS account_id_b, bool_or(a.kind = 'email') AS same_email,
+             bool_or(a.kind = 'phone') AS same_phone
+      FROM kk a JOIN kk b ON a.kind = b.kind AND a.v = b.v AND a.account_id < b.account_id GROUP BY ALL),
+n AS (SELECT DISTINCT account_id,
+             lower(regexp_replace(regexp_replace(nfc_normalize(full_name), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+             AS nm FROM accounts)
+SELECT p.*, EXISTS (SELECT 1 FROM n x JOIN n y ON x.nm = y.nm
+                    WHERE x.account_id = p.account_id_a AND y.account_id = p.account_id_b) AS name_equal
+FROM p
+"""

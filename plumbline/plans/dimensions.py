@@ -174,3 +174,32 @@ SELECT category_id,
        CASE WHEN parent_id IS NULL THEN array_to_string(list_reverse(names), ' > ') END AS path
 FROM deepest
 """
+
+_SQUASH = r"lower(regexp_replace(regexp_replace({x}, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))"
+
+STORE_DIMENSION_SQL = f"""
+SELECT sha256({_key_part_sql('s.store_id')}) AS store_sk, s.store_id, s.store_code, s.store_name,
+       {_SQUASH.format(x='s.store_format')} AS store_format, s.district_id, d.district_code, d.district_name,
+       {_SQUASH.format(x='d.area_name')} AS area_name, d.country_code, s.opened_on, s.closed_on
+FROM stores s LEFT JOIN districts d ON s.district_id = d.district_id
+UNION ALL
+SELECT 'UNKNOWN', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+"""
+
+PRODUCT_DIMENSION_SQL = f"""
+WITH RECURSIVE walk(category_id, cur, parent_id, visited) AS (
+  SELECT category_id, category_id, parent_id, [category_id] FROM categories
+  UNION ALL
+  SELECT w.category_id, c.category_id, c.parent_id, list_append(w.visited, c.category_id)
+  FROM walk w JOIN categories c ON c.category_id = w.parent_id
+  WHERE NOT list_contains(w.visited, c.category_id)),
+top_of AS (SELECT w.category_id, w.cur AS top_category_id, trim(c.category_name) AS top_category_name
+           FROM walk w JOIN categories c ON c.category_id = w.cur WHERE w.parent_id IS NULL),
+p AS (SELECT DISTINCT ON (product_id) * FROM products ORDER BY product_id, updated_at DESC)
+SELECT sha256({_key_part_sql('p.product_id')}) AS product_sk, p.product_id,
+       upper(regexp_replace(p.sku, '^\\s+|\\s+$', '', 'g')) AS sku, p.product_name, p.brand, p.category_id,
+       t.top_category_id, t.top_category_name, p.list_price, p.updated_at
+FROM p LEFT JOIN top_of t ON p.category_id = t.category_id
+UNION ALL
+SELECT 'UNKNOWN', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+"""

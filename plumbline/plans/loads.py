@@ -191,3 +191,31 @@ def incremental_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sales fact day by day as headers arrive, rewriting only the months each day touches."""
     path = os.path.join(new_run_dir(spark, "incremental_sales_load"), "sales_fact")
     return incremental_sales_load_to(Extracts(spark, folder), path)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+AUDIT_CHECKS_SQL = """
+SELECT 'line_grain' AS check_name, 'invoice_lines' AS table_name, (SELECT COUNT(*) FROM invoice_lines) AS rows_checked,
+       (SELECT COUNT(*) FROM (SELECT invoice_id, line_no FROM invoice_lines GROUP BY ALL HAVING COUNT(*) > 1))
+       AS violations
+UNION ALL SELECT 'invoice_grain', 'invoices', (SELECT COUNT(*) FROM invoices),
+       (SELECT COUNT(*) FROM (SELECT invoice_id FROM invoices GROUP BY ALL HAVING COUNT(*) > 1))
+UNION ALL SELECT 'line_orphan', 'invoice_lines', (SELECT COUNT(*) FROM invoice_lines),
+       (SELECT COUNT(*) FROM invoice_lines WHERE invoice_id NOT IN (SELECT invoice_id FROM invoices)
+        OR invoice_id IS NULL)
+UNION ALL SELECT 'invoice_no_lines', 'invoices', (SELECT COUNT(*) FROM invoices),
+       (SELECT COUNT(*) FROM invoices WHERE invoice_id NOT IN (SELECT invoice_id FROM invoice_lines
+        WHERE invoice_id IS NOT NULL) OR invoice_id IS NULL)
+UNION ALL SELECT 'invoice_orphan_account', 'invoices', (SELECT COUNT(*) FROM invoices),
+       (SELECT COUNT(*) FROM invoices WHERE account_id IS NOT NULL
+        AND account_id NOT IN (SELECT account_id FROM accounts))
+UNION ALL SELECT 'invoice_null_store', 'invoices', (SELECT COUNT(*) FROM invoices),
+       (SELECT COUNT(*) FROM invoices WHERE store_id IS NULL)
+UNION ALL SELECT 'store_orphan_district', 'stores', (SELECT COUNT(*) FROM stores),
+       (SELECT COUNT(*) FROM stores WHERE district_id IS NOT NULL
+        AND district_id NOT IN (SELECT district_id FROM districts))
+UNION ALL SELECT 'line_amount_rule', 'invoice_lines', (SELECT COUNT(*) FROM invoice_lines),
+       (SELECT COUNT(*) FROM invoice_lines WHERE discount_pct IS NOT NULL
+        AND line_amount <> round(quantity * unit_price * (100 - discount_pct) * 0.01, 2))
+"""

@@ -499,3 +499,7 @@ SELECT pl.brand, p.invoice_month, SUM(p.line_amount_eur) AS revenue_eur,
 FROM p JOIN pl ON p.product_id = pl.product_id
 GROUP BY pl.brand, p.invoice_month
 """
+
+LATEST_LINES_SQL = """
+SELECT DISTINCT ON (invoice_id, line_no) * FROM invoice_lines ORDER BY invoice_id, line_no, loaded_at DESC
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plumbline.plans import dimensions, quality
+from plumbline.plans import dimensions, loads, quality
 from tests.oracle import assert_same
 
 CASES = [
@@ -28,6 +28,9 @@ CASES = [
     (quality.natural_key_conflicts, quality.NATURAL_KEY_CONFLICTS_SQL),
     (dimensions.surrogate_keys_accounts, dimensions.ACCOUNT_KEYS_SQL),
     (dimensions.category_paths, dimensions.CATEGORY_PATHS_SQL),
+    (dimensions.build_store_dimension, dimensions.STORE_DIMENSION_SQL),
+    (dimensions.build_product_dimension, dimensions.PRODUCT_DIMENSION_SQL),
+    (loads.nightly_audit_report, loads.AUDIT_CHECKS_SQL),
     (dimensions.inferred_account_members, dimensions.INFERRED_MEMBERS_SQL),
     (dimensions.junk_dimension_sale_flags, dimensions.SALE_FLAGS_SQL),
 ]
