@@ -116,7 +116,7 @@ def account_version_at_sale(spark: SparkSession, folder: str) -> DataFrame:
 def segment_revenue_as_of_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by segment at the time of sale against the same revenue restated by today's segment."""
     ex = Extracts(spark, folder)
-    lines = sales_fact(ex).where(F.col("status") == "posted").select("invoice_id", "line_amount_eur")
+    lines = sales_fact(ex, status="posted").select("invoice_id", "line_amount_eur")
     seg = versions_at_sale(ex).select("invoice_id", "segment_at_sale", "current_segment")
     j = lines.join(seg, "invoice_id", "left")
     sides = j.select(F.col("segment_at_sale").alias("segment"), F.col("line_amount_eur").alias("_at"),
@@ -241,8 +241,7 @@ def account_match_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cohorts by first posted purchase, with the accounts active in each later month."""
-    inv = distinct_invoices(Extracts(spark, folder)).where(
-        (F.col("status") == "posted") & F.col("account_id").isNotNull())
+    inv = distinct_invoices(Extracts(spark, folder), "posted").where(F.col("account_id").isNotNull())
     active = inv.select("account_id", month_start(utc_date("invoice_ts")).alias("_m")).distinct()
     cohort = active.groupBy("account_id").agg(F.min("_m").alias("cohort_month"))
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -255,7 +254,7 @@ def account_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def account_activity_drill_across(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and master-data activity per account, each fact aggregated before the join."""
     ex = Extracts(spark, folder)
-    sales = sales_fact(ex).where((F.col("status") == "posted") & F.col("account_id").isNotNull()).groupBy(
+    sales = sales_fact(ex, status="posted").where(F.col("account_id").isNotNull()).groupBy(
         "account_id").agg(F.count_distinct("invoice_id").alias("invoices"),
                           F.sum("line_amount_eur").cast("decimal(28,2)").alias("revenue_eur"))
     changes = distinct_changes(ex).where(F.col("account_id").isNotNull()).groupBy("account_id").agg(

@@ -54,7 +54,7 @@ def approx_monthly_distinct_accounts(spark: SparkSession, folder: str) -> DataFr
 
 def approx_invoice_total_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of posted invoice totals per currency and month."""
-    inv = distinct_invoices(Extracts(spark, folder)).where(F.col("status") == "posted")
+    inv = distinct_invoices(Extracts(spark, folder), "posted")
     q = inv.groupBy("currency", month_start(utc_date("invoice_ts")).alias("month_start")).agg(
         F.percentile_approx("total_amount", [0.5, 0.9, 0.99], accuracy).alias("_q"))
     return q.select("currency", "month_start", *[F.col("_q")[i].cast("decimal(18,2)").alias(name)

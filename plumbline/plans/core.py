@@ -26,9 +26,14 @@ SPAN_END = dt.date(2026, 6, 30)
 BASE_CURRENCY = "EUR"
 
 
-def distinct_invoices(ex: Extracts) -> DataFrame:
-    """One row per invoice_id; rows sharing an invoice_id are identical copies."""
-    return ex.invoices.dropDuplicates(["invoice_id"])
+def distinct_invoices(ex: Extracts, status: str | None = None) -> DataFrame:
+    """One row per invoice_id; rows sharing an invoice_id are identical copies.
+
+    Because copies are identical, a ``status`` filter may run before the
+    deduplication, where it reaches the Parquet scan.
+    """
+    inv = ex.invoices if status is None else ex.invoices.where(F.col("status") == status)
+    return inv.dropDuplicates(["invoice_id"])
 
 
 def latest_lines(ex: Extracts) -> DataFrame:
@@ -76,9 +81,13 @@ SALES_FACT_COLUMNS = [
 ]
 
 
-def sales_lines(ex: Extracts) -> tuple[DataFrame, DataFrame]:
-    """Latest lines joined to their invoice header; and the lines with no header."""
-    inv = distinct_invoices(ex).select(
+def sales_lines(ex: Extracts, status: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Latest lines joined to their invoice header; and the lines with no header.
+
+    With ``status`` only headers of that status are joined (the quarantine
+    then holds lines of other statuses too, so callers use it without one).
+    """
+    inv = distinct_invoices(ex, status).select(
         "invoice_id", "store_id", "account_id", "invoice_ts", "status", "currency", "freight_amount",
         "total_amount",
     )
@@ -88,16 +97,18 @@ def sales_lines(ex: Extracts) -> tuple[DataFrame, DataFrame]:
     return loaded, quarantined
 
 
-def sales_fact(ex: Extracts, end: dt.date = SPAN_END, extra: tuple[str, ...] = ()) -> DataFrame:
+def sales_fact(ex: Extracts, end: dt.date = SPAN_END, extra: tuple[str, ...] = (),
+               status: str | None = None) -> DataFrame:
     """The sales line fact: one row per loaded line, every status included.
 
     Known flags tell whether store, account and product ids exist in their
     masters; ``line_amount_eur`` divides by the day's carried rate and rounds
     half away from zero to cents (null when the currency has no rate yet).
     ``extra`` keeps further line or header columns (or ``fx_rate``, the
-    units per EUR applied) for jobs that need them.
+    units per EUR applied) for jobs that need them; ``status`` keeps only lines
+    of invoices with that status, filtered at the scan.
     """
-    loaded, _ = sales_lines(ex)
+    loaded, _ = sales_lines(ex, status)
     df = loaded.withColumn("invoice_date", utc_date("invoice_ts")).withColumn(
         "invoice_month", month_start("invoice_date")
     )

@@ -359,7 +359,7 @@ def reconcile_invoice_totals(spark: SparkSession, folder: str, tolerance: float
 def sales_outside_store_life(spark: SparkSession, folder: str) -> DataFrame:
     """Posted invoices dated before their store opened or after it closed."""
     ex = Extracts(spark, folder)
-    inv = distinct_invoices(ex).where(F.col("status") == "posted").select(
+    inv = distinct_invoices(ex, "posted").select(
         "invoice_id", "store_id", utc_date("invoice_ts").alias("invoice_date"))
     j = inv.join(ex.stores.select("store_id", "opened_on", "closed_on"), "store_id")
     reason = (F.when(F.col("invoice_date") < F.col("opened_on"), "before_open")

@@ -97,7 +97,8 @@ def allocate_freight(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posted_sales(ex: Extracts, extra: tuple[str, ...] = ()) -> DataFrame:
-    return sales_fact(ex, extra=extra).where(F.col("status") == "posted")
+    """Rows of the sales fact whose invoice is posted (the filter reaches the invoice scan)."""
+    return sales_fact(ex, extra=extra, status="posted")
 
 
 def drill_across_budget(spark: SparkSession, folder: str) -> DataFrame:
