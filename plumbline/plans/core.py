@@ -36,9 +36,20 @@ def distinct_invoices(ex: Extracts, status: str | None = None) -> DataFrame:
     return inv.dropDuplicates(["invoice_id"])
 
 
-def latest_lines(ex: Extracts) -> DataFrame:
-    """One row per (invoice_id, line_no): the row with the greatest loaded_at."""
-    return latest_per_key(ex.invoice_lines, ["invoice_id", "line_no"], "loaded_at")
+def latest_lines(ex: Extracts, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per (invoice_id, line_no): the row with the greatest loaded_at.
+
+    ``columns`` narrows the rows carried through the aggregation (the key and
+    loaded_at are always kept), so the scan reads only what the caller uses.
+    """
+    lines = ex.invoice_lines
+    if columns is not None:
+        lines = lines.select(*dict.fromkeys(("invoice_id", "line_no", "loaded_at", *columns)))
+    return latest_per_key(lines, ["invoice_id", "line_no"], "loaded_at")
+
+
+#: Line columns the sales fact and its reports use.
+FACT_LINE_COLUMNS = ("product_id", "quantity", "unit_price", "line_amount", "price_override")
 
 
 def latest_rates(ex: Extracts) -> DataFrame:
@@ -91,7 +102,7 @@ def sales_lines(ex: Extracts, status: str | None = None) -> tuple[DataFrame, Dat
         "invoice_id", "store_id", "account_id", "invoice_ts", "status", "currency", "freight_amount",
         "total_amount",
     )
-    lines = latest_lines(ex)
+    lines = latest_lines(ex, FACT_LINE_COLUMNS)
     loaded = lines.join(inv, "invoice_id", "inner")
     quarantined = lines.join(inv.select("invoice_id"), "invoice_id", "left_anti")
     return loaded, quarantined

@@ -40,7 +40,7 @@ def read_sales_fact(spark: SparkSession, path: str) -> DataFrame:
 
 def load_sales_fact_to(ex: Extracts, fact_path: str, quarantine_path: str) -> DataFrame:
     """Load the sales fact into ``fact_path``; lines without a header go to ``quarantine_path``."""
-    _, quarantined = sales_lines(ex)
+    quarantined = latest_lines(ex).join(distinct_invoices(ex).select("invoice_id"), "invoice_id", "left_anti")
     quarantined.write.mode("overwrite").parquet(quarantine_path)
     write_sales_fact(sales_fact(ex), fact_path)
     return read_sales_fact(ex.spark, fact_path)
