@@ -147,3 +147,16 @@ def test_orphans_and_dependencies(spark):
     dep = spark.createDataFrame([("b", 1), ("b", None), ("b", 2), ("c", 3)], "m string, p int")
     rows = dependency_violations(dep, F.col("m"), F.col("p"), "m -> p").collect()
     assert [(r.member, r.parent_count, r.parents) for r in rows] == [("b", 3, ["1", "2", None])]
+
+
+def test_date_dimension_covers_every_day_with_iso_and_fiscal_fields(spark):
+    from plumbline.operators.calendar import date_dimension
+
+    dim = date_dimension(spark, dt.date(1995, 1, 1), dt.date(2001, 12, 31), fiscal_start_month=7)
+    assert dim.count() == 2557
+    first = dim.where(F.col("day_date") == dt.date(1995, 1, 1)).first()
+    # 1 January 1995 was a Sunday in ISO week 52 of 1994.
+    assert (first.date_key, first.weekday, first.iso_week, first.iso_year) == (19950101, 7, 52, 1994)
+    assert (first.fiscal_year, first.quarter) == (1995, 1)
+    july = dim.where(F.col("day_date") == dt.date(1995, 7, 1)).first()
+    assert july.fiscal_year == 1996
