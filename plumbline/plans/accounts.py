@@ -375,3 +375,23 @@ SELECT p.*, EXISTS (SELECT 1 FROM n x JOIN n y ON x.nm = y.nm
                     WHERE x.account_id = p.account_id_a AND y.account_id = p.account_id_b) AS name_equal
 FROM p
 """
+
+CURRENT_ACCOUNTS_MERGE_SQL = """
+WITH ld AS (SELECT MAX(extract_date) AS d FROM accounts),
+base AS (SELECT DISTINCT ON (account_id) account_id, account_no, full_name, segment, address.city AS city, email,
+                credit_limit
+         FROM accounts WHERE extract_date = (SELECT d FROM ld)
+         ORDER BY account_id, account_no NULLS FIRST, full_name NULLS FIRST, segment NULLS FIRST,
+                  city NULLS FIRST, email NULLS FIRST, credit_limit NULLS FIRST),
+ch AS (SELECT DISTINCT ON (account_id) account_id, op, segment, city, email, credit_limit
+       FROM account_changes ORDER BY account_id, changed_at DESC, seq DESC),
+j AS (SELECT COALESCE(b.account_id, c.account_id) AS account_id, b.account_no, b.full_name,
+             CASE WHEN c.account_id IS NOT NULL THEN c.segment ELSE b.segment END AS segment,
+             CASE WHEN c.account_id IS NOT NULL THEN c.city ELSE b.city END AS city,
+             CASE WHEN c.account_id IS NOT NULL THEN c.email ELSE b.email END AS email,
+             CASE WHEN c.account_id IS NOT NULL THEN c.credit_limit ELSE b.credit_limit END AS credit_limit,
+             CASE WHEN c.account_id IS NOT NULL THEN 'change' ELSE 'extract' END AS source, c.op
+      FROM base b FULL JOIN ch c ON b.account_id = c.account_id)
+SELECT account_id, account_no, full_name, segment, city, email, credit_limit, source
+FROM j WHERE op IS NULL OR op <> 'D'
+"""
