@@ -395,3 +395,29 @@ j AS (SELECT COALESCE(b.account_id, c.account_id) AS account_id, b.account_no, b
 SELECT account_id, account_no, full_name, segment, city, email, credit_limit, source
 FROM j WHERE op IS NULL OR op <> 'D'
 """
+
+_EXTRACT_COMPARED = ("account_id", "account_no", "full_name", "email", "phone", "segment", "address", "signup_date",
+                     "credit_limit", "is_active")
+
+EXTRACT_DIFF_SQL = """
+WITH dd AS (SELECT DISTINCT extract_date AS d FROM accounts),
+nw AS (SELECT MAX(d) AS d FROM dd),
+od AS (SELECT MAX(d) AS d FROM dd WHERE d < (SELECT d FROM nw)),
+r AS (SELECT account_id, extract_date, {""" + ", ".join(f"'{c}': {c}" for c in _EXTRACT_COMPARED) + """} AS row
+      FROM accounts),
+o AS (SELECT account_id, COUNT(*) AS n, list(DISTINCT row ORDER BY row) AS rs, any_value(row) AS one FROM r
+      WHERE extract_date = (SELECT d FROM od) GROUP BY account_id),
+n AS (SELECT account_id, COUNT(*) AS n, list(DISTINCT row ORDER BY row) AS rs, any_value(row) AS one FROM r
+      WHERE extract_date = (SELECT d FROM nw) GROUP BY account_id),
+j AS (SELECT COALESCE(o.account_id, n.account_id) AS account_id, o.n AS no, n.n AS nn, o.rs AS ro, n.rs AS rn,
+             o.one AS oo, n.one AS onw
+      FROM o FULL JOIN n ON o.account_id = n.account_id),
+c AS (SELECT *, CASE WHEN no IS NULL THEN 'insert' WHEN nn IS NULL THEN 'delete'
+                     WHEN ro IS NOT DISTINCT FROM rn THEN NULL
+                     WHEN no = 1 AND nn = 1 THEN 'update' ELSE 'ambiguous' END AS change FROM j)
+SELECT account_id, change,
+       CASE WHEN change = 'update' THEN list_filter([""" + ", ".join(
+    f"CASE WHEN oo.{c} IS DISTINCT FROM onw.{c} THEN '{c}' END" for c in _EXTRACT_COMPARED) + """],
+                                                     lambda x: x IS NOT NULL) END AS changed_columns
+FROM c WHERE change IS NOT NULL
+"""
