@@ -12,7 +12,7 @@ from plumbline.functions import utc_date
 from plumbline.plans.accounts import HISTORY_COLUMNS, account_history, distinct_changes
 from plumbline.plans.core import SALES_FACT_COLUMNS, sales_fact
 from plumbline.plans.quality import expected_line_amount
-from plumbline.plans.sales import read_sales_fact, write_sales_fact
+from plumbline.plans.sales import SALES_FACT_CTES, read_sales_fact, write_sales_fact
 from plumbline.session import checkpoint_dir, new_run_dir
 from plumbline.sources import EXTRACT_NAMES, FILLED_COLUMNS, Extracts, read_extract
 
@@ -173,7 +173,9 @@ def incremental_sales_load_to(ex: Extracts, fact_path: str) -> DataFrame:
     arrival = ex.invoices.select("invoice_id", load_day.alias("_arrived")).groupBy("invoice_id").agg(
         F.min("_arrived").alias("_arrived"))
     fact = sales_fact(ex).join(arrival, "invoice_id").repartition("invoice_month").checkpoint()
-    touched = fact.select("_arrived", "invoice_month").distinct().checkpoint()
+    # Every invoice arriving on a day touches its month, with or without lines.
+    touched = arrival.join(ex.invoices.select("invoice_id", F.trunc(utc_date("invoice_ts"), "month").alias(
+        "invoice_month")), "invoice_id").select("_arrived", "invoice_month").distinct().checkpoint()
     days = [r[0] for r in touched.select("_arrived").distinct().orderBy("_arrived").collect()]
     for day in days:
         months = touched.where(F.col("_arrived") == F.lit(day)).select("invoice_month")
@@ -219,3 +221,21 @@ UNION ALL SELECT 'line_amount_rule', 'invoice_lines', (SELECT COUNT(*) FROM invo
        (SELECT COUNT(*) FROM invoice_lines WHERE discount_pct IS NOT NULL
         AND line_amount <> round(quantity * unit_price * (100 - discount_pct) * 0.01, 2))
 """
+
+RAW_LOAD_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, "
+    f"COUNT(*) FILTER (WHERE NOT ({' OR '.join(f'{c} IS NULL' for c in cols)})) AS rows_loaded, "
+    f"COUNT(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in cols)}) AS rows_quarantined FROM {name}"
+    for name, cols in FILLED_COLUMNS.items()
+)
+
+MONTHLY_LOAD_REPORT_SQL = f"""
+WITH {SALES_FACT_CTES},
+arr AS (SELECT invoice_id, MIN(CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)) AS arrived FROM invoices GROUP BY invoice_id),
+b AS (SELECT CAST(date_trunc('month', CAST(i.invoice_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS invoice_month,
+             COUNT(DISTINCT a.arrived) AS batches
+      FROM invoices i JOIN arr a ON i.invoice_id = a.invoice_id GROUP BY 1),
+t AS (SELECT invoice_month, COUNT(*) AS lines, COALESCE(SUM(line_amount_eur), 0) AS amount_eur FROM fact
+      GROUP BY invoice_month)
+SELECT t.invoice_month, t.lines, t.amount_eur, b.batches FROM t JOIN b ON t.invoice_month = b.invoice_month
+"""

@@ -31,6 +31,7 @@ CASES = [
     (dimensions.build_store_dimension, dimensions.STORE_DIMENSION_SQL),
     (dimensions.build_product_dimension, dimensions.PRODUCT_DIMENSION_SQL),
     (loads.nightly_audit_report, loads.AUDIT_CHECKS_SQL),
+    (loads.load_raw_extracts, loads.RAW_LOAD_COUNTS_SQL),
     (dimensions.inferred_account_members, dimensions.INFERRED_MEMBERS_SQL),
     (dimensions.junk_dimension_sale_flags, dimensions.SALE_FLAGS_SQL),
 ]
