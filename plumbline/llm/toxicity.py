@@ -26,8 +26,7 @@ from plumbline.llm.corpus import fold, read_table
 TAIL = bytes(range(128, 148))
 #: Words in each dictionary.
 TOXIC_WORDS, ORDINARY_WORDS = 1_000, 2_000
-SETTINGS = {"strategy": zstandard.STRATEGY_BTULTRA, "min_match": 3, "window_log": 17, "hash_log": 13,
-            "chain_log": 13, "search_log": 6, "target_length": 32}
+SETTINGS = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 5, "window_log": 17, "hash_log": 12, "chain_log": 12}
 #: Shorter words are too common in either kind of text to tell them apart.
 MIN_LETTERS = 4
 EDGES = ".,;:!?\"'()[]"
