@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """
     rows = stored(docs.select("doc_id", fingerprints("text").alias("print")))
     distinct = rows.groupBy("print").agg(F.min("doc_id").alias("least"))
-    groups = connected_components(linked_fingerprints(distinct.select("print"), max_bits))
+    links = stored(linked_fingerprints(distinct.select("print"), max_bits))
+    groups = stored(connected_components(links, checkpoint_every=1))
     named = distinct.join(groups, distinct.print == groups.vertex, "left").select(
         "print", "least", F.coalesce("component", "print").alias("group"))
     smallest = named.groupBy("group").agg(F.min("least").alias("component_id"))
