@@ -143,9 +143,9 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     if max_bits > MAX_BITS:
         raise ValueError(f"the anchors cover distances up to {MAX_BITS} bits")
     visits = stored(prints.mapInPandas(_visits, "anchor long, print long, home boolean"))
-    met = visits.groupBy("anchor").agg(F.count("*").alias("n"), F.count_if("home").alias("homes")).where("n > 1 and homes > 0")
-    full = met.where(F.col("n") > BLOCK).select("anchor", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    few = visits.join(met.where(F.col("n") <= BLOCK).select("anchor"), "anchor").select("anchor", F.lit(0).alias("part"), "print", "home")
+    full = (visits.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+            .select("anchor", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    few = visits.join(full, "anchor", "left_anti").select("anchor", F.lit(0).alias("part"), "print", "home")
     block = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     many = visits.join(full, "anchor").withColumn("block", block)
