@@ -116,8 +116,8 @@ def _dictionary(words: DataFrame, order: str, most: int) -> list[str]:
     return [row.word for row in reversed(rows)]
 
 
-def fit(labelled: DataFrame, sample: int = 5_000, min_contexts: int = 5, ratio: float = 15.0) -> Model:
-    """Learn a model from ``labelled`` documents (doc_id, text, toxic).
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 5_000, min_contexts: int = 5, ratio: float = 15.0) -> Model:
+    """Learn a model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     The dictionaries come from at most ``sample`` documents of each label, chosen by a
     hash of the id; the curve is fitted on all labelled documents.  A word counts once
@@ -125,9 +125,11 @@ def fit(labelled: DataFrame, sample: int = 5_000, min_contexts: int = 5, ratio:
     words have ``min_contexts`` or more, and ``ratio`` times their share in ordinary text.
     Without toxic documents nothing scores above one half.
     """
-    labelled = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic")
-    chosen = labelled.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(sample).unionByName(
-        labelled.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(sample))
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    docs = docs.select("doc_id", "text")
+    by_hash = F.xxhash64("doc_id")
+    picked = labels.where("toxic = 1").orderBy(by_hash).limit(sample).unionByName(labels.where("toxic = 0").orderBy(by_hash).limit(sample))
+    chosen = docs.join(F.broadcast(picked), "doc_id").where(F.col("text").isNotNull())
     tokens = F.split(F.lower("text"), r"[\s.,;:!?\"'()\[\]]+")
     pairs = F.zip_with(F.concat(F.array(F.lit("")), tokens), tokens,
                        lambda before, word: F.struct(before.alias("before"), word.alias("word")))
@@ -142,15 +144,14 @@ def fit(labelled: DataFrame, sample: int = 5_000, min_contexts: int = 5, ratio:
     counts.unpersist()
     if not model.toxic:
         return Model([], [], 0.0, -math.log(99))
-    seen = with_evidence(labelled, model).groupBy("evidence", "toxic").count().toPandas()
+    seen = with_evidence(docs, model).select("doc_id", "evidence").join(labels, "doc_id").groupBy("evidence", "toxic").count().toPandas()
     return Model(model.toxic, model.ordinary, *_logistic(seen.evidence.to_numpy(float), seen.toxic.to_numpy(float), seen["count"].to_numpy(float)))
 
 
 def fit_on_folder(spark: SparkSession, folder: str) -> Model:
     """Learn from the labelled documents of two folds in three."""
-    docs = read_table(spark, folder, "documents").where(fold("doc_id", 3) != 1).select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    return fit(docs.join(labels, "doc_id"))
+    learned = fold("doc_id", 3) != 1
+    return fit(read_table(spark, folder, "documents").where(learned), read_table(spark, folder, "labels").where(learned))
 
 
 def score_toxicity(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
