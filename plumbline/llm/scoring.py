@@ -25,7 +25,7 @@ from plumbline.llm.corpus import fold, read_table, stored
 DEPTH = 6
 #: A node of the tree must hold this share of all bytes, so no depth and decision has
 #: more nodes than this; rarer contexts use the estimates of shorter ones.
-NODES = 1 << 20
+NODES = 1 << 18
 #: Words looked up in memory, at most this many of at most MAX_WORD bytes; the others are joined.
 HEAD_WORDS, MAX_WORD = 100_000, 64
 WORDS_IN_TASK = 400_000
