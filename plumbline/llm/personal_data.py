@@ -14,6 +14,7 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plumbline.llm.corpus import read_table
 
@@ -32,7 +33,8 @@ KEY_ID = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 SCHEMES = ("http://", "https://", "ftp://")
 CUES = ("token", "password", "secret", "api_key", "apikey", "iban", "account", "login", "user_id")
 KEY_PREFIXES = ("AKIA", "ASIA")
-SPANS = "array<struct<kind string, start int, end int, value string>>"
+SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
+                                  T.StructField("end", T.IntegerType()), T.StructField("value", T.StringType())]))
 
 
 def _automaton() -> ahocorasick.Automaton:

@@ -18,6 +18,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plumbline.llm.corpus import read_table, stored
 from plumbline.operators.graph import connected_components
@@ -45,7 +46,7 @@ def fingerprint(text: str | None, words: int = 4) -> int:
     return int(np.packbits(bits * 2 > n, bitorder="little").view("<u8")[0])
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def fingerprints(texts: pd.Series) -> pd.Series:
     """The SimHash of every whole text as a signed 64-bit number."""
     return pd.Series(np.array([fingerprint(t) for t in texts], np.uint64).view(np.int64))
