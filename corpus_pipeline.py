@@ -18,8 +18,7 @@ from plumbline.session import checkpoint_dir
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, learned from the labelled ones among them, does not find toxic."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, read_table(spark, folder, "labels"))
     scored = toxicity.with_evidence(docs, model, "_evidence")
     return scored.where(toxicity.score(F.col("_evidence"), model) < 0.7).drop("_evidence")
 
