@@ -48,7 +48,9 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, k: int = 200) -> Da
     are at most N / (k + 1) below it, so every value with a true share of
     ``min_share + 1/(k+1)`` is reported and none below ``min_share`` is.
     """
-    total = df.where(F.col(col).isNotNull()).count()
+    # Without nulls pandas keeps the ids as integers; as doubles, large ones would change.
+    df = df.where(F.col(col).isNotNull())
+    total = df.count()
     summaries = df.select(F.col(col).cast("bigint").alias("value")).mapInPandas(
         lambda it: _misra_gries(it, k), "value bigint, count bigint")
     merged = summaries.groupBy("value").agg(F.sum("count").alias("est_rows"))

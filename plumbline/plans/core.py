@@ -108,13 +108,14 @@ def sales_lines(ex: Extracts, status: str | None = None) -> tuple[DataFrame, Dat
     return loaded, quarantined
 
 
-def sales_fact(ex: Extracts, end: dt.date = SPAN_END, extra: tuple[str, ...] = (),
+def sales_fact(ex: Extracts, extra: tuple[str, ...] = (),
                status: str | None = None) -> DataFrame:
     """The sales line fact: one row per loaded line, every status included.
 
     Known flags tell whether store, account and product ids exist in their
     masters; ``line_amount_eur`` divides by the day's carried rate and rounds
-    half away from zero to cents (null when the currency has no rate yet).
+    half away from zero to cents (null when the currency has no rate yet);
+    rates are carried to the latest invoice date.
     ``extra`` keeps further line or header columns (or ``fx_rate``, the
     units per EUR applied) for jobs that need them; ``status`` keeps only lines
     of invoices with that status, filtered at the scan.
@@ -126,7 +127,8 @@ def sales_fact(ex: Extracts, end: dt.date = SPAN_END, extra: tuple[str, ...] = (
     df = known_flag(df, "store_id", ex.stores, "store_id", "store_known")
     df = known_flag(df, "account_id", ex.accounts, "account_id", "account_known")
     df = known_flag(df, "product_id", ex.products, "product_id", "product_known")
-    rates = daily_rates(ex, end).select(
+    latest = ex.invoices.agg(F.max(utc_date("invoice_ts"))).first()[0]
+    rates = daily_rates(ex, max(latest or SPAN_END, SPAN_END)).select(
         "currency", F.col("day_date").alias("invoice_date"), F.col("units_per_eur").alias("_rate")
     )
     df = df.join(F.broadcast(rates), ["currency", "invoice_date"], "left")

@@ -172,7 +172,7 @@ def incremental_sales_load_to(ex: Extracts, fact_path: str) -> DataFrame:
     load_day = utc_date("loaded_at")
     arrival = ex.invoices.select("invoice_id", load_day.alias("_arrived")).groupBy("invoice_id").agg(
         F.min("_arrived").alias("_arrived"))
-    fact = sales_fact(ex).join(arrival, "invoice_id").repartition("invoice_month").checkpoint()
+    fact = sales_fact(ex).join(arrival, "invoice_id").hint("rebalance", "invoice_month").checkpoint()
     # Every invoice arriving on a day touches its month, with or without lines.
     touched = arrival.join(ex.invoices.select("invoice_id", F.trunc(utc_date("invoice_ts"), "month").alias(
         "invoice_month")), "invoice_id").select("_arrived", "invoice_month").distinct().checkpoint()

@@ -23,10 +23,10 @@ def write_sales_fact(fact: DataFrame, path: str, cluster: bool = True) -> None:
 
     Dynamic partition overwrite makes a rerun over the same input a no-op and a
     load of some months leave every other month untouched.  ``cluster``
-    shuffles rows by month first so each month is written by few tasks.
+    gathers rows by month first; adaptive execution splits large months over several tasks.
     """
     (
-        (fact.repartition("invoice_month") if cluster else fact)
+        (fact.hint("rebalance", "invoice_month") if cluster else fact)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("invoice_month")
