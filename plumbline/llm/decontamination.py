@@ -27,6 +27,8 @@ ROUND = 4_096
 DIMENSIONS = 128
 #: Half a document window, in words that the benchmark also uses.
 HALF = 12
+#: Terms whose sums travel together.
+BLOCK = 1_024
 #: Bytes that separate words.
 MARKS = bytes(b if b >= 128 or chr(b).isalnum() or b == 95 else 32 for b in range(256))
 
@@ -69,6 +71,11 @@ def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return n
 
 
+def _added(parts: pd.DataFrame) -> pd.DataFrame:
+    """The sum of the partial sums that tasks made of one block of rows."""
+    return pd.DataFrame({"first": parts["first"][:1], "sums": [sum(map(np.frombuffer, parts.sums)).tobytes()]})
+
+
 def _main_directions(passages: DataFrame, weight: np.ndarray, dimensions: int, seed: int = 7) -> np.ndarray:
     """An orthonormal basis (terms x dimensions) near the leading right singular vectors of the TF-IDF rows."""
     k = min(dimensions, len(weight))
@@ -82,13 +89,16 @@ def _main_directions(passages: DataFrame, weight: np.ndarray, dimensions: int, s
                     row = n * weight[t]
                     row = row / max(np.linalg.norm(row), 1e-12)
                     total[t] += row[:, None] * (row @ basis[t])
-            at = np.flatnonzero(total.any(1))
-            yield pd.DataFrame({"cell": (at[:, None] * k + np.arange(k)).ravel(), "value": total[at].ravel()})
-
-        rows = passages.select("terms").mapInPandas(multiply, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
-        total = np.zeros(basis.size)
-        total[rows.cell] = rows.value
-        basis = np.linalg.qr(total.reshape(basis.shape))[0]
+            for first in range(0, len(total), BLOCK):
+                if (block := total[first:first + BLOCK]).any():
+                    yield pd.DataFrame({"first": [first], "sums": [block.tobytes()]})
+
+        rows = (passages.select("terms").mapInPandas(multiply, "first long, sums binary")
+                .groupBy("first").applyInPandas(_added, "first long, sums binary").collect())
+        total = np.zeros_like(basis)
+        for row in rows:
+            total[row["first"]:row["first"] + BLOCK] = np.frombuffer(row.sums).reshape(-1, k)
+        basis = np.linalg.qr(total)[0]
     return basis
 
 
