@@ -1,29 +1,25 @@
 """Streaming jobs over a landing folder where extract files arrive in arrival order.
 
-Every job reads the folder with the extract's declared schema, keeps its
-progress and state in a checkpoint folder, and writes through a sink that is
-exactly-once across restarts: the Parquet file sink (its commit log ignores
-files of unfinished batches) or ``foreachBatch`` writes keyed by the batch id
-with dynamic partition overwrite (a replayed batch rewrites its own partition).
-
-Lateness rules are stated on arrival time and applied as plain filters, so
-they hold whatever the micro-batch size; the watermark only has to close
-windows and free state, and it is set one window beyond the allowed lateness
-so that it never drops a row the filter would keep.
+Every job reads the folder with the extract's declared schema, keeps its progress and
+state in a checkpoint folder, and writes through a sink that is exactly-once across
+restarts: the Parquet file sink (its commit log ignores files of unfinished batches) or
+``foreachBatch`` writes keyed by the batch id (a replayed batch rewrites its own folder).
+Lateness rules are filters on arrival time, so they hold whatever the micro-batch size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumbline.functions import hour_start, whole_seconds_between
-from plumbline.operators.rows import latest_per_key
+from plumbline.functions import whole_seconds_between
 from plumbline.plans.accounts import HISTORY_COLUMNS, TRACKED, account_history
 from plumbline.sources import extract_schema
+from plumbline.streaming.epochs import append_unseen, read_latest, write_epoch
+from plumbline.streaming.hourly import STORE_MOVES, STORE_SALES, apply_hourly_batch
 
 
 def read_landing(spark: SparkSession, folder: str, extract: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,41 +37,13 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _hour_end(ts: str) -> Column:
-    return hour_start(ts) + F.expr("INTERVAL 1 HOUR")
+def apply_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand every micro-batch that is available now to ``apply`` with its id."""
+    run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+                  .trigger(availableNow=True).start())
 
 
-def _on_time(window_end: Column, arrival: str, lateness: str) -> Column:
-    return F.col(arrival) <= window_end + F.expr(f"INTERVAL {lateness}")
-
-
-# ---------------------------------------------------------------- windowed appends
-
-def hourly_store_moves(moves: DataFrame, lateness: str = "1 hour", slack: str = "2 hours") -> DataFrame:
-    """Hourly per-store move counts and net quantity for closed windows of ``moved_at``.
-
-    A move counts once per move_id, and only if it arrived no later than
-    ``lateness`` after its window ended.
-    """
-    s = moves.withColumn("window_end", _hour_end("moved_at")).where(_on_time(F.col("window_end"), "received_at",
-                                                                                lateness))
-    s = s.withWatermark("window_end", slack).dropDuplicates(["move_id", "window_end"])
-    agg = s.groupBy("window_end", "store_id").agg(F.count(F.lit(1)).alias("moves"),
-                                                  F.sum("quantity").cast("bigint").alias("net_quantity"))
-    return agg.select((F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"), "window_end",
-                      "store_id", "moves", "net_quantity")
-
-
-def hourly_store_sales(invoices: DataFrame, lateness: str = "1 hour", slack: str = "2 hours") -> DataFrame:
-    """Hourly invoices and totals per store (null a group of its own) and currency, by sale time."""
-    s = invoices.withColumn("window_end", _hour_end("invoice_ts")).where(
-        _on_time(F.col("window_end"), "loaded_at", lateness))
-    s = s.withWatermark("window_end", slack).dropDuplicates(["invoice_id", "window_end"])
-    agg = s.groupBy("window_end", "store_id", "currency").agg(
-        F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"))
-    return agg.select((F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"), "store_id",
-                      "currency", "invoices", "total_amount")
-
+# ---------------------------------------------------------------- appends
 
 def append_to_folder(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Append a stream to a Parquet folder, draining what is available now."""
@@ -83,30 +51,25 @@ def append_to_folder(df: DataFrame, out: str, checkpoint: str) -> StreamingQuery
             .outputMode("append").trigger(availableNow=True).start())
 
 
-def stream_hourly_store_moves(spark: SparkSession, landing: str, out: str, checkpoint: str,
+def stream_hourly_store_moves(spark: SparkSession, landing: str, root: str, checkpoint: str,
                               files_per_batch: int | None = None) -> None:
-    """Load closed hourly store movement windows from the stock-move landing folder."""
-    run_available(append_to_folder(hourly_store_moves(read_landing(spark, landing, "stock_moves", files_per_batch)),
-                                   out, checkpoint))
+    """Load closed hourly store movements; ``hourly_totals`` reads them with STORE_MOVES."""
+    apply_batches(read_landing(spark, landing, "stock_moves", files_per_batch),
+                  lambda batch, epoch_id: apply_hourly_batch(batch, epoch_id, root, STORE_MOVES), checkpoint)
 
 
-def stream_hourly_sales(spark: SparkSession, landing: str, out: str, checkpoint: str,
+def stream_hourly_sales(spark: SparkSession, landing: str, root: str, checkpoint: str,
                         files_per_batch: int | None = None) -> None:
-    """Load closed hourly sales windows from the invoice landing folder."""
-    run_available(append_to_folder(hourly_store_sales(read_landing(spark, landing, "invoices", files_per_batch)),
-                                   out, checkpoint))
+    """Load closed hourly sales by sale time; ``hourly_totals`` reads them with STORE_SALES."""
+    apply_batches(read_landing(spark, landing, "invoices", files_per_batch),
+                  lambda batch, epoch_id: apply_hourly_batch(batch, epoch_id, root, STORE_SALES), checkpoint)
 
 
-def stream_distinct_invoices(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                             files_per_batch: int | None = None, horizon: str = "1 day") -> None:
-    """Append each invoice header once; redelivered copies (same id and load time) are dropped.
-
-    Deduplication state lives for ``horizon`` past a copy's load time and is
-    then freed, so state stays bounded by the headers of one horizon.
-    """
-    inv = read_landing(spark, landing, "invoices", files_per_batch)
-    once = inv.withWatermark("loaded_at", horizon).dropDuplicates(["invoice_id", "loaded_at"])
-    run_available(append_to_folder(once, out, checkpoint))
+def stream_distinct_invoices(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                             files_per_batch: int | None = None) -> None:
+    """Append each invoice header once, however late it comes; redelivered copies are dropped."""
+    apply_batches(read_landing(spark, landing, "invoices", files_per_batch),
+                  lambda batch, epoch_id: append_unseen(batch, epoch_id, table, "invoice_id", "loaded_at"), checkpoint)
 
 
 def late_moves(moves: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
@@ -126,18 +89,6 @@ def stream_quarantine_late_moves(spark: SparkSession, landing: str, out: str, ch
 
 # ---------------------------------------------------------------- upserts (merge on read)
 
-def write_epoch(batch: DataFrame, epoch_id: int, table: str) -> None:
-    """Write one micro-batch as partition ``epoch=<id>``; a replayed batch replaces its own partition."""
-    (batch.withColumn("epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(table))
-
-
-def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Current rows of an epoch table: per key, the row of the latest epoch that wrote it."""
-    rows = spark.read.parquet(table)
-    return latest_per_key(rows, keys, "epoch").drop("epoch")
-
-
 def upsert_stream(updates: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     """Upsert the rows a stateful aggregation updates in each micro-batch into an epoch table."""
     return (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -145,18 +96,13 @@ def upsert_stream(updates: DataFrame, table: str, checkpoint: str) -> StreamingQ
             .trigger(availableNow=True).start())
 
 
-def running_stock(moves: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+def running_stock(moves: DataFrame) -> DataFrame:
     """Running on-hand, move count and last move time per store and product over distinct moves.
 
-    With ``redelivery_window`` unset every move_id is remembered (exact, state
-    grows with distinct moves); set it to bound the state to redeliveries
-    arriving within that window of the first copy.
+    Every move_id is remembered, so the state store should be the one on disk that
+    ``build_session`` sets.
     """
-    if redelivery_window:
-        once = moves.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(["move_id"])
-    else:
-        once = moves.dropDuplicates(["move_id"])
-    return once.groupBy("store_id", "product_id").agg(
+    return moves.dropDuplicates(["move_id"]).groupBy("store_id", "product_id").agg(
         F.sum("quantity").cast("bigint").alias("on_hand"), F.count(F.lit(1)).alias("moves"),
         F.max("moved_at").alias("last_moved_at"))
 
@@ -192,33 +138,24 @@ def current_accounts(spark: SparkSession, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history repaired per micro-batch
 
-def _apply_history_batch(batch: DataFrame, epoch_id: int, root: str) -> None:
-    spark = batch.sparkSession
+def apply_history_batch(batch: DataFrame, epoch_id: int, root: str) -> None:
+    """Log one batch of changes and rebuild the accounts it touches from their whole log."""
     write_epoch(batch.dropDuplicates(["change_id"]), epoch_id, f"{root}/log")
-    touched = batch.select("account_id").distinct()
-    log = spark.read.parquet(f"{root}/log").drop("epoch").dropDuplicates(["change_id"])
-    rebuilt = account_history(log.join(touched, "account_id", "left_semi"))
-    write_epoch(touched, epoch_id, f"{root}/touched")
+    log = batch.sparkSession.read.parquet(f"{root}/log").where(F.col("epoch") <= epoch_id)
+    touched = log.where(F.col("epoch") == epoch_id).select("account_id").distinct()
+    rebuilt = account_history(log.drop("epoch").join(touched, "account_id", "left_semi").dropDuplicates(["change_id"]))
     write_epoch(rebuilt, epoch_id, f"{root}/versions")
 
 
 def stream_account_history(spark: SparkSession, landing: str, root: str, checkpoint: str,
                            files_per_batch: int | None = None) -> None:
-    """Maintain the type 2 account history from the change stream.
-
-    Each micro-batch appends its changes to the change log and rebuilds the
-    accounts it touches from their whole log, so late changes repair the
-    versions they fall into.  All writes are keyed by the batch id.
-    """
-    changes = read_landing(spark, landing, "account_changes", files_per_batch)
-    q = (changes.writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, epoch_id: _apply_history_batch(df, epoch_id, root))
-         .trigger(availableNow=True).start())
-    run_available(q)
+    """Maintain the type 2 account history from the change stream; late changes repair their versions."""
+    apply_batches(read_landing(spark, landing, "account_changes", files_per_batch),
+                  lambda batch, epoch_id: apply_history_batch(batch, epoch_id, root), checkpoint)
 
 
 def account_history_table(spark: SparkSession, root: str) -> DataFrame:
     """Current history: each account's versions from the latest batch that rebuilt it."""
-    last = spark.read.parquet(f"{root}/touched").groupBy("account_id").agg(F.max("epoch").alias("epoch"))
+    last = spark.read.parquet(f"{root}/log").groupBy("account_id").agg(F.max("epoch").alias("epoch"))
     versions = spark.read.parquet(f"{root}/versions")
     return versions.join(last, ["account_id", "epoch"]).select(*HISTORY_COLUMNS)

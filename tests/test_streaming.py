@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from plumbline.sources import extract_schema
 from plumbline.streaming import jobs
+from plumbline.streaming.epochs import read_latest
+from plumbline.streaming.hourly import STORE_MOVES, STORE_SALES, hourly_totals
 
 UTC = dt.timezone.utc
 
@@ -44,7 +47,7 @@ MOVES = [
 
 def _hourly(spark, landing, out, ckpt, files):
     jobs.stream_hourly_store_moves(spark, landing, out, ckpt, files)
-    return {(r.window_start, r.store_id): (r.moves, r.net_quantity) for r in spark.read.parquet(out).collect()}
+    return {(r.window_start, r.store_id): (r.moves, r.net_quantity) for r in hourly_totals(spark, out, STORE_MOVES).collect()}
 
 
 def test_hourly_moves_count_late_rows_by_arrival_and_each_move_once(spark):
@@ -69,7 +72,7 @@ def test_restart_from_checkpoint_gives_the_same_rows_once(spark):
     jobs.stream_hourly_store_moves(spark, two, out, ckpt, 1)
     land(spark, two, MOVES[2:], "stock_moves", start=2)
     jobs.stream_hourly_store_moves(spark, two, out, ckpt, 1)
-    rows = spark.read.parquet(out).collect()
+    rows = hourly_totals(spark, out, STORE_MOVES).collect()
     assert len(rows) == len({(r.window_start, r.store_id) for r in rows})
     assert {(r.window_start, r.store_id): (r.moves, r.net_quantity) for r in rows} == whole
 
@@ -83,7 +86,7 @@ def test_running_stock_and_quarantine_survive_redelivery_and_restart(spark):
     land(spark, landing, MOVES[2:], "stock_moves", start=2)
     jobs.stream_running_stock(spark, landing, table, ckpt, 1)
     got = {(r.store_id, r.product_id): (r.on_hand, r.moves) for r in
-           jobs.read_latest(spark, table, ["store_id", "product_id"]).collect()}
+           read_latest(spark, table, ["store_id", "product_id"]).collect()}
     assert got == {(1, 7): (17, 4), (2, 7): (3, 3)}
     late_out = os.path.join(root, "late")
     jobs.stream_quarantine_late_moves(spark, landing, late_out, os.path.join(root, "ck-late"), 1)
@@ -124,3 +127,52 @@ def test_streamed_history_repairs_late_changes(spark):
     h = dt.datetime
     assert got == [(h(2025, 3, 1, 1), h(2025, 3, 1, 5), "retail"), (h(2025, 3, 1, 5), h(2025, 3, 1, 9), "trade"),
                    (h(2025, 3, 1, 9), None, "vip")]
+
+
+def test_a_future_dated_move_removes_no_other_row(spark):
+    root = tempfile.mkdtemp(prefix="plumbline-stream-test-")
+    landing = os.path.join(root, "landing")
+    future = [move(90, 1, t(20, 10), t(1, 10, 7), 50)]
+    land(spark, landing, [MOVES[0], future, *MOVES[1:]], "stock_moves")
+    got = _hourly(spark, landing, os.path.join(root, "out"), os.path.join(root, "ckpt"), 1)
+    assert got[(dt.datetime(2025, 3, 1, 10), 1)] == (3, 10)
+    assert got[(dt.datetime(2025, 3, 1, 11), 2)] == (1, 1)
+    assert got[(dt.datetime(2025, 3, 1, 13), 2)] == (1, 1)
+
+
+def test_a_file_out_of_order_reopens_its_hour(spark):
+    root = tempfile.mkdtemp(prefix="plumbline-stream-test-")
+    landing = os.path.join(root, "landing")
+    land(spark, landing, [MOVES[0], MOVES[3], MOVES[1]], "stock_moves")
+    got = _hourly(spark, landing, os.path.join(root, "out"), os.path.join(root, "ckpt"), 1)
+    assert got[(dt.datetime(2025, 3, 1, 10), 1)] == (3, 10)
+
+
+def invoice(invoice_id, sold, loaded, amount="10.00", store=1):
+    return (invoice_id, f"N{invoice_id}", store, None, sold, "store", "card", "EUR", "posted", None, Decimal(amount), None, loaded)
+
+
+def test_late_invoice_files_are_kept_and_copies_dropped(spark):
+    root = tempfile.mkdtemp(prefix="plumbline-stream-test-")
+    landing, table, ckpt = (os.path.join(root, x) for x in ("landing", "table", "ckpt"))
+    first, late = invoice(1, t(5, 9), t(5, 10)), invoice(2, t(2, 9), t(2, 10))
+    land(spark, landing, [[first], [invoice(3, t(6, 9), t(6, 10)), first], [late, late]], "invoices")
+    jobs.stream_distinct_invoices(spark, landing, table, ckpt, 1)
+    land(spark, landing, [[late, first, invoice(4, t(7, 9), t(7, 10))]], "invoices", start=3)
+    jobs.stream_distinct_invoices(spark, landing, table, ckpt, 1)
+    assert sorted(r.invoice_id for r in spark.read.parquet(table).collect()) == [1, 2, 3, 4]
+
+
+def test_hourly_sales_count_by_load_time(spark):
+    root = tempfile.mkdtemp(prefix="plumbline-stream-test-")
+    landing, out, ckpt = (os.path.join(root, x) for x in ("landing", "out", "ckpt"))
+    land(spark, landing, [
+        [invoice(1, t(1, 9, 10), t(1, 9, 20)), invoice(2, t(1, 9, 50), t(1, 10, 59), "5.50")],
+        [invoice(2, t(1, 9, 50), t(1, 10, 59), "5.50"), invoice(3, t(1, 9, 55), t(1, 12, 30)),
+         invoice(4, t(1, 9, 30), t(1, 10, 30), "1.00", None)],
+        [invoice(5, t(2, 9), t(2, 9, 1))]], "invoices")
+    jobs.stream_hourly_sales(spark, landing, out, ckpt, 1)
+    got = {(r.window_start, r.store_id, r.currency): (r.invoices, r.total_amount)
+           for r in hourly_totals(spark, out, STORE_SALES).collect()}
+    nine = dt.datetime(2025, 3, 1, 9)
+    assert got == {(nine, 1, "EUR"): (2, Decimal("15.50")), (nine, None, "EUR"): (1, Decimal("1.00"))}
