@@ -24,9 +24,12 @@ TRACKED = ("segment", "city", "email", "credit_limit")
 HISTORY_COLUMNS = ["account_id", "valid_from", "valid_to", "is_current", *TRACKED]
 
 
-def distinct_changes(ex: Extracts) -> DataFrame:
-    """The change feed with each change_id once (its first delivery)."""
-    return first_per_key(ex.account_changes, ["change_id"], "ingested_at")
+def distinct_changes(ex: Extracts, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """The change feed with each change_id once (its first delivery); ``columns`` narrows what is read."""
+    changes = ex.account_changes
+    if columns is not None:
+        changes = changes.select("account_id", "change_id", "changed_at", "ingested_at", *columns)
+    return first_per_key(changes, ["change_id"], "ingested_at")
 
 
 def account_history(changes: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def build_account_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_order_history_defects(spark: SparkSession, folder: str) -> DataFrame:
     """The overlaps, gaps and empty ranges a loader makes by versioning changes in arrival order."""
-    c = distinct_changes(Extracts(spark, folder)).select("account_id", "change_id", "changed_at", "ingested_at")
+    c = distinct_changes(Extracts(spark, folder), ())
     c = c.withColumn("_arrival", F.struct("ingested_at", "change_id"))
     c = neighbour(c, "account_id", "_arrival", ["changed_at"], "_next", forward=True, bucket_of="ingested_at")
     naive = c.select("account_id", "change_id", "ingested_at", F.col("changed_at").alias("valid_from"),
@@ -76,8 +79,7 @@ def change_feed_disorder(spark: SparkSession, folder: str) -> DataFrame:
     running counts; only the overtaken changes are compared pairwise, per
     account.  Running counts and maxima are computed per account and day.
     """
-    c = distinct_changes(Extracts(spark, folder)).select("account_id", "change_id", "changed_at", "seq",
-                                                         "ingested_at")
+    c = distinct_changes(Extracts(spark, folder), ("seq",))
     arrival = ["ingested_at", "change_id"]
     c = c.withColumn("_pos", F.struct("changed_at", "seq"))
     c = prefix_before(c, "account_id", arrival, "_pos", "max", "_reach", "ingested_at")
@@ -101,7 +103,9 @@ def versions_at_sale(ex: Extracts) -> DataFrame:
     """Each distinct invoice with the account version valid at invoice_ts and today's segment."""
     history = account_history(distinct_changes(ex))
     inv = distinct_invoices(ex).select("invoice_id", "account_id", "invoice_ts")
-    at = as_of_join(inv, history, "account_id", "invoice_ts", ["segment", "city"], prefix="v_")
+    # Walk-in sales have no account to look up.
+    at = as_of_join(inv.where(F.col("account_id").isNotNull()), history, "account_id", "invoice_ts", ["segment", "city"], prefix="v_")
+    at = at.unionByName(inv.where(F.col("account_id").isNull()), allowMissingColumns=True)
     current = history.where("is_current").select("account_id", F.col("segment").alias("current_segment"))
     return at.join(current, "account_id", "left").select(
         "invoice_id", "account_id", "invoice_ts", F.col("v_valid_from").alias("version_from"),
@@ -118,11 +122,11 @@ def segment_revenue_as_of_sale(spark: SparkSession, folder: str) -> DataFrame:
     ex = Extracts(spark, folder)
     lines = sales_fact(ex, status="posted").select("invoice_id", "line_amount_eur")
     seg = versions_at_sale(ex).select("invoice_id", "segment_at_sale", "current_segment")
-    j = lines.join(seg, "invoice_id", "left")
-    sides = j.select(F.col("segment_at_sale").alias("segment"), F.col("line_amount_eur").alias("_at"),
-                     F.lit(None).cast("decimal(18,2)").alias("_cur")).unionByName(
-        j.select(F.col("current_segment").alias("segment"), F.lit(None).cast("decimal(18,2)").alias("_at"),
-                 F.col("line_amount_eur").alias("_cur")))
+    # One sum for each pair of segments; only these few rows are then split into the two sides.
+    j = lines.join(seg, "invoice_id", "left").groupBy("segment_at_sale", "current_segment").agg(F.sum("line_amount_eur").alias("_eur"))
+    sides = j.select(F.inline(F.array(
+        F.struct(F.col("segment_at_sale").alias("segment"), F.col("_eur").alias("_at"), F.lit(None).cast("decimal(28,2)").alias("_cur")),
+        F.struct(F.col("current_segment").alias("segment"), F.lit(None).cast("decimal(28,2)").alias("_at"), F.col("_eur").alias("_cur")))))
     return sides.groupBy("segment").agg(
         F.coalesce(F.sum("_at"), F.lit(0)).cast("decimal(28,2)").alias("revenue_at_sale_eur"),
         F.coalesce(F.sum("_cur"), F.lit(0)).cast("decimal(28,2)").alias("revenue_current_eur"))
@@ -257,7 +261,7 @@ def account_activity_drill_across(spark: SparkSession, folder: str) -> DataFrame
     sales = sales_fact(ex, status="posted").where(F.col("account_id").isNotNull()).groupBy(
         "account_id").agg(F.count_distinct("invoice_id").alias("invoices"),
                           F.sum("line_amount_eur").cast("decimal(28,2)").alias("revenue_eur"))
-    changes = distinct_changes(ex).where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+    changes = distinct_changes(ex, ()).where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("changes"), F.max("changed_at").alias("last_changed_at"))
     return sales.join(changes, "account_id", "full").select(
         "account_id", "invoices", "revenue_eur", "changes", "last_changed_at")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions import month_start, round_cents, utc_date
@@ -108,6 +108,15 @@ def sales_lines(ex: Extracts, status: str | None = None) -> tuple[DataFrame, Dat
     return loaded, quarantined
 
 
+def in_euros(amount: Column, rate: Column) -> Column:
+    """An amount of money at ``rate`` units per EUR, rounded once, half away from zero, to cents.
+
+    The amount is narrowed first: with wider decimals Spark keeps only six digits of the
+    quotient, which would round it twice.
+    """
+    return round_cents(amount.cast("decimal(18,2)") / rate)
+
+
 def sales_fact(ex: Extracts, extra: tuple[str, ...] = (),
                status: str | None = None) -> DataFrame:
     """The sales line fact: one row per loaded line, every status included.
@@ -133,5 +142,5 @@ def sales_fact(ex: Extracts, extra: tuple[str, ...] = (),
     )
     df = df.join(F.broadcast(rates), ["currency", "invoice_date"], "left")
     rate = F.when(F.col("currency") == BASE_CURRENCY, F.lit(1).cast("decimal(18,6)")).otherwise(F.col("_rate"))
-    df = df.withColumn("fx_rate", rate).withColumn("line_amount_eur", round_cents(F.col("line_amount") / rate))
+    df = df.withColumn("fx_rate", rate).withColumn("line_amount_eur", in_euros(F.col("line_amount"), rate))
     return df.select(*SALES_FACT_COLUMNS, *extra)

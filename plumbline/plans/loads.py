@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ from plumbline.plans.quality import expected_line_amount
 from plumbline.plans.sales import SALES_FACT_CTES, read_sales_fact, write_sales_fact
 from plumbline.session import checkpoint_dir, new_run_dir
 from plumbline.sources import EXTRACT_NAMES, FILLED_COLUMNS, Extracts, read_extract
+from plumbline.streaming.epochs import write_epoch
+
+EPOCH = dt.date(1970, 1, 1)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -29,8 +34,8 @@ def load_extracts_to(spark: SparkSession, folder: str, out: str) -> DataFrame:
     ``out``/quarantine) when a column its source promises to fill is null;
     every other row is written unchanged, repeats included.  Writes overwrite
     the same paths, so a rerun over the same files gives the same tables.
-    Returns rows read, loaded and quarantined per extract, counted from the
-    written tables.
+    Returns the rows of every source file, and those loaded and quarantined as
+    counted from the written tables, so a lost row shows.
     """
     frames = {name: read_extract(spark, folder, name, check=True) for name in EXTRACT_NAMES}
     counts = []
@@ -40,11 +45,10 @@ def load_extracts_to(spark: SparkSession, folder: str, out: str) -> DataFrame:
         quarantine_path = os.path.join(out, "quarantine", name)
         df.where(~broken).write.mode("overwrite").parquet(loaded_path)
         df.where(broken).write.mode("overwrite").parquet(quarantine_path)
-        loaded = spark.read.parquet(loaded_path).select(F.lit(1).alias("_l"), F.lit(0).alias("_q"))
-        quarantined = spark.read.parquet(quarantine_path).select(F.lit(0).alias("_l"), F.lit(1).alias("_q"))
-        counts.append(loaded.unionByName(quarantined).agg(
-            F.count(F.lit(1)).alias("rows_read"), F.coalesce(F.sum("_l"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-            F.coalesce(F.sum("_q"), F.lit(0)).cast("bigint").alias("rows_quarantined")).select(
+        sides = [df.select(F.lit(k).alias("_side")) for k, df in enumerate(
+            (df, spark.read.parquet(loaded_path), spark.read.parquet(quarantine_path)))]
+        counts.append(_union(sides).agg(*[F.count_if(F.col("_side") == k).alias(c) for k, c in enumerate(
+            ("rows_read", "rows_loaded", "rows_quarantined"))]).select(
             F.lit(name).alias("table_name"), "rows_read", "rows_loaded", "rows_quarantined"))
     return _union(counts)
 
@@ -100,57 +104,42 @@ def nightly_audit_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental history
 
-def rebuild_touched(history: DataFrame, log: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply one batch of changes: rebuild the accounts it touches from their whole change log.
+def arrival_log(ex: Extracts, path: str) -> DataFrame:
+    """Write the change log with each change once, in order of its UTC arrival day (``arrived``), and return it."""
+    log = distinct_changes(ex).withColumn("arrived", utc_date("ingested_at"))
+    log.repartitionByRange("arrived").sortWithinPartitions("arrived").write.parquet(path)
+    return ex.spark.read.parquet(path)
+
+
+def apply_arrival_day(log: DataFrame, day: dt.date, table: str) -> None:
+    """Rebuild the accounts that changes of one arrival day touch, from all that had arrived by then.
 
-    ``log`` already contains the batch.  Accounts without new changes keep
-    their rows untouched; touched accounts get a full rebuild, so a late change
-    splits or shifts the versions it falls into.
+    Only those accounts are written, in a folder of the day's own, so a rerun changes
+    nothing and a late change repairs the versions it falls into.
     """
-    touched = batch.select("account_id").distinct()
-    rebuilt = account_history(log.join(touched, "account_id", "left_semi"))
-    return history.join(touched, "account_id", "left_anti").unionByName(rebuilt)
+    touched = log.where(F.col("arrived") == F.lit(day)).select("account_id").distinct()
+    so_far = log.where(F.col("arrived") <= F.lit(day)).drop("arrived").join(touched, "account_id", "left_semi")
+    write_epoch(account_history(so_far), (day - EPOCH).days, table)
 
 
-def incremental_history(changes: DataFrame, batch_of: F.Column, daily_batches: int | None = None) -> DataFrame:
-    """Apply ``changes`` batch by batch (ascending ``batch_of``) and return the final history.
+def history_after(log: DataFrame, day: dt.date, table: str) -> DataFrame:
+    """The account history as it stood after the batch of ``day``."""
+    last = log.where(F.col("arrived") <= F.lit(day)).groupBy("account_id").agg(F.unix_date(F.max("arrived")).alias("epoch"))
+    return log.sparkSession.read.parquet(table).join(last, ["account_id", "epoch"]).select(*HISTORY_COLUMNS)
 
-    After every batch the history equals a full rebuild over the changes
-    applied so far.  Each batch is one job over the change log of the
-    accounts it touches; the running history is checkpointed after each
-    batch, so a batch's plan never includes the batches before it.
 
-    With ``daily_batches`` set, every batch before the last ``daily_batches``
-    is applied as one initial load (itself a full rebuild), which is how a
-    warehouse starts an incremental history from an existing backlog.
-    """
-    spark = changes.sparkSession
-    checkpoint_dir(spark)
-    tagged = changes.withColumn("_batch", batch_of).checkpoint()
-    batches = [r[0] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
-    history = account_history(tagged.limit(0).drop("_batch"))
-    if daily_batches is not None and len(batches) > daily_batches:
-        start = batches[-daily_batches]
-        history = account_history(tagged.where(F.col("_batch") < F.lit(start)).drop("_batch")).checkpoint()
-        batches = batches[-daily_batches:]
-    for b in batches:
-        batch = tagged.where(F.col("_batch") == F.lit(b)).drop("_batch")
-        log = tagged.where(F.col("_batch") <= F.lit(b)).drop("_batch")
-        history = rebuild_touched(history, log, batch).checkpoint()
-    return history.select(*HISTORY_COLUMNS)
-
-
-def incremental_history_rebuild(spark: SparkSession, folder: str, daily_batches: int = 30) -> DataFrame:
-    """Keep the account history current by daily batches of arrived changes; write the final table.
-
-    The backlog before the last ``daily_batches`` arrival days is the initial
-    load; each later day is applied as its own batch.
+def incremental_history_rebuild(spark: SparkSession, folder: str, at_once: int = 6) -> DataFrame:
+    """Keep the account history current by one batch for every UTC day of arrivals; return the final table.
+
+    A batch reads the log and not what other batches wrote, so ``at_once`` days of a
+    backlog are submitted together; the number of days is bounded by the calendar.
     """
-    ex = Extracts(spark, folder)
-    history = incremental_history(distinct_changes(ex), utc_date("ingested_at"), daily_batches)
-    path = os.path.join(new_run_dir(spark, "incremental_history_rebuild"), "account_history")
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    root = new_run_dir(spark, "incremental_history_rebuild")
+    log, table = arrival_log(Extracts(spark, folder), f"{root}/log"), f"{root}/versions"
+    days = [r.arrived for r in log.select("arrived").distinct().orderBy("arrived").collect()]
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(lambda day: apply_arrival_day(log, day, table), days))
+    return history_after(log, days[-1], table)
 
 
 # ---------------------------------------------------------------- incremental sales load

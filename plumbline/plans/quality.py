@@ -342,7 +342,7 @@ def reconcile_invoice_totals(spark: SparkSession, folder: str, tolerance: float
     ex = Extracts(spark, folder)
     heads = distinct_invoices(ex).select("invoice_id", F.col("total_amount").alias("header_total"),
                                          "freight_amount", F.lit(True).alias("_h"))
-    sums = latest_lines(ex).groupBy("invoice_id").agg(F.sum("line_amount").alias("_lines"))
+    sums = latest_lines(ex, ("line_amount",)).groupBy("invoice_id").agg(F.sum("line_amount").alias("_lines"))
     j = heads.join(sums.withColumn("_l", F.lit(True)), "invoice_id", "full")
     lines_total = (F.col("_lines") + F.coalesce("freight_amount", F.lit(0))).cast("decimal(28,2)")
     diff = (F.col("header_total") - lines_total).cast("decimal(28,2)")

@@ -7,11 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumbline.functions import cents, month_start, round_cents, utc_date
-from plumbline.operators.history import as_of_join, versions_from_changes
+from plumbline.functions import cents, month_start, utc_date
+from plumbline.operators.history import versions_from_changes
 from plumbline.operators.rows import latest_per_key
 from plumbline.plans.core import (
-    SALES_FACT_COLUMNS, daily_rates, distinct_invoices, latest_lines, sales_fact, sales_lines,
+    SALES_FACT_COLUMNS, daily_rates, distinct_invoices, in_euros, latest_lines, sales_fact, sales_lines,
 )
 from plumbline.plans.dimensions import category_walk, product_dimension, store_dimension
 from plumbline.session import new_run_dir
@@ -90,7 +90,7 @@ def allocate_freight(spark: SparkSession, folder: str) -> DataFrame:
     """Each invoice's freight spread over its latest lines by positive quantity, exact to the cent."""
     ex = Extracts(spark, folder)
     heads = distinct_invoices(ex).select("invoice_id", "freight_amount")
-    lines = latest_lines(ex).select("invoice_id", "line_no", "quantity")
+    lines = latest_lines(ex, ("quantity",)).select("invoice_id", "line_no", "quantity")
     out = allocate_measure(heads, lines, "invoice_id", "line_no", "freight_amount",
                            F.greatest(F.col("quantity"), F.lit(0)), "freight_share")
     return out.select("invoice_id", "line_no", "freight_share")
@@ -225,17 +225,17 @@ def build_product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_at(facts: DataFrame, history: DataFrame, ts: str) -> DataFrame:
-    """Attach ``list_price`` and ``unit_cost`` valid at ``ts``; before the first version, the first's."""
-    at = as_of_join(facts, history, "product_id", ts, ["list_price", "unit_cost"], prefix="_v_")
-    first = latest_per_key(history.select("product_id", "valid_from", "list_price", "unit_cost")
-                           .withColumn("_neg", -F.unix_micros("valid_from")), ["product_id"], "_neg")
-    first = first.select("product_id", F.col("valid_from").alias("_f_from"), F.col("list_price").alias("_f_list"),
-                         F.col("unit_cost").alias("_f_cost"))
-    j = at.join(first, "product_id", "left")
-    early = F.col("_v_valid_from").isNull() & (F.col(ts) < F.col("_f_from"))
-    return j.withColumn("list_price_at", F.when(early, F.col("_f_list")).otherwise(F.col("_v_list_price"))).withColumn(
-        "unit_cost_at", F.when(early, F.col("_f_cost")).otherwise(F.col("_v_unit_cost"))).drop(
-        "_v_valid_from", "_v_list_price", "_v_unit_cost", "_f_from", "_f_list", "_f_cost")
+    """Attach ``list_price_at`` and ``unit_cost_at`` valid at ``ts``; before the first version, the first's.
+
+    Prices change rarely, so this is an equality join on the product with the version's
+    span as a filter; adaptive execution splits a product that is on many lines.
+    """
+    first = history.groupBy("product_id").agg(F.min("valid_from").alias("_first"))
+    spans = history.join(first, "product_id").select(
+        F.col("product_id").alias("_product"), F.when(F.col("valid_from") > F.col("_first"), F.col("valid_from")).alias("_from"),
+        F.col("valid_to").alias("_to"), F.col("list_price").alias("list_price_at"), F.col("unit_cost").alias("unit_cost_at"))
+    valid = (F.col("_from").isNull() | (F.col(ts) >= F.col("_from"))) & (F.col("_to").isNull() | (F.col(ts) < F.col("_to")))
+    return facts.join(spans, (F.col("product_id") == F.col("_product")) & valid, "left").drop("_product", "_from", "_to")
 
 
 def price_deviation_as_of_sale(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +258,7 @@ def brand_margin_monthly(spark: SparkSession, folder: str) -> DataFrame:
     priced = price_at(fact, price_history(ex), "invoice_ts")
     brands = product_dimension(ex).where(F.col("product_id").isNotNull()).select("product_id", "brand")
     priced = priced.join(brands, "product_id").withColumn(
-        "_cost", round_cents(F.col("quantity") * F.col("unit_cost_at") / F.col("fx_rate")))
+        "_cost", in_euros(F.col("quantity") * F.col("unit_cost_at"), F.col("fx_rate")))
     return priced.groupBy("brand", F.col("invoice_month")).agg(
         F.sum("line_amount_eur").cast("decimal(28,2)").alias("revenue_eur"),
         F.sum("_cost").cast("decimal(28,2)").alias("cost_eur"),
@@ -276,7 +276,7 @@ def basket_pairs(spark: SparkSession, folder: str, min_invoices: int = 20) -> Da
     bag's pairs are summed before any shuffle.
     """
     ex = Extracts(spark, folder)
-    items = latest_lines(ex).where((F.col("quantity") > 0) & F.col("product_id").isNotNull()).select(
+    items = latest_lines(ex, ("product_id", "quantity")).where((F.col("quantity") > 0) & F.col("product_id").isNotNull()).select(
         "invoice_id", "product_id").distinct()
     support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
     n_baskets = items.select("invoice_id").distinct().count()

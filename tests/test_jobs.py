@@ -5,14 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 from collections import Counter
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from plumbline.functions import utc_date
 from plumbline.plans import accounts, dimensions, loads, quality, sales
-from plumbline.plans.core import sales_fact
+from plumbline.plans.core import in_euros, sales_fact
 from plumbline.sources import EXTRACT_NAMES, Extracts, SchemaMismatch, read_extract
 
 
@@ -70,9 +70,32 @@ def test_type1_merge_is_idempotent(spark, sf001):
 
 def test_incremental_history_equals_full_rebuild(spark, sf001):
     ex = Extracts(spark, sf001)
-    full = accounts.account_history(accounts.distinct_changes(ex))
-    inc = loads.incremental_history(accounts.distinct_changes(ex), utc_date("ingested_at"), daily_batches=10)
-    assert full.exceptAll(inc).count() == 0 and inc.exceptAll(full).count() == 0
+    root = tempfile.mkdtemp(prefix="plumbline-history-")
+    log, table = loads.arrival_log(ex, f"{root}/log"), f"{root}/versions"
+    days = [r.arrived for r in log.select("arrived").distinct().orderBy("arrived").limit(6).collect()]
+    for day in [*days, days[2]]:  # one batch is run again
+        loads.apply_arrival_day(log, day, table)
+    for day in days:
+        full = Counter(map(tuple, accounts.account_history(log.where(F.col("arrived") <= F.lit(day))).collect()))
+        assert Counter(map(tuple, loads.history_after(log, day, table).collect())) == full
+
+
+def test_amounts_are_rounded_once(spark):
+    # The quotient is 0.01499999...; cut to six digits first, it would become 0.02.
+    row = spark.sql("SELECT CAST(3 AS int) AS quantity, CAST(0.01 AS decimal(18,2)) AS cost, CAST(2.000001 AS decimal(18,6)) AS rate")
+    got = row.select(in_euros(F.col("quantity") * F.col("cost"), F.col("rate"))).first()[0]
+    assert got == Decimal("0.01")
+
+
+def test_late_sales_have_a_rate(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="plumbline-july-")
+    for name in EXTRACT_NAMES:
+        rows = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        if name == "invoices":  # sales made up for the test: all in July 2026
+            rows = rows.withColumn("invoice_ts", F.timestamp_micros(F.lit(1_782_950_400_000_000)))
+        rows.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    fact = sales_fact(Extracts(spark, folder))
+    assert fact.count() > 0 and fact.where("line_amount IS NOT NULL AND line_amount_eur IS NULL").count() == 0
 
 
 def test_incremental_sales_load_ends_equal_to_the_full_load(spark, sf0001):
