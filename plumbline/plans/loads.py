@@ -128,7 +128,7 @@ def history_after(log: DataFrame, day: dt.date, table: str) -> DataFrame:
     return log.sparkSession.read.parquet(table).join(last, ["account_id", "epoch"]).select(*HISTORY_COLUMNS)
 
 
-def incremental_history_rebuild(spark: SparkSession, folder: str, at_once: int = 6) -> DataFrame:
+def incremental_history_rebuild(spark: SparkSession, folder: str, at_once: int = 12) -> DataFrame:
     """Keep the account history current by one batch for every UTC day of arrivals; return the final table.
 
     A batch reads the log and not what other batches wrote, so ``at_once`` days of a
