@@ -3,8 +3,10 @@
 The main model is context-tree weighting over the bytes of words.  Each byte is coded as
 eight binary decisions.  A decision has a Krichevsky-Trofimov estimate in the context of
 the last 0 to 6 bytes since the space before the word, and the estimates of all depths
-are mixed by how well each explains the corpus.  The plain model gives every word its
-add-one share of all words.
+are mixed by how well each explains the corpus.  Over the bytes stands one more depth, the
+whole word: its count in the corpus is mixed with what the tree expects, which weighs as
+much as there are distinct words.  These counts cover every word and grow with the corpus.
+The plain model gives every word its add-one share of all words.
 """
 
 from __future__ import annotations
@@ -80,17 +82,17 @@ class Tree:
     def log_p(self, gram: np.ndarray) -> np.ndarray:
         """log10 of the probability of each gram's byte after the bytes before it."""
         total = np.zeros(len(gram))
+        # A node never counts more than the one a decision earlier, so known depths only shrink.
+        deepest = np.full(len(gram), DEPTH if len(self.nodes) else -1)
         for decision in range(8):
             p = np.full(len(gram), 0.5)
-            left = np.arange(len(gram))
             for depth in range(DEPTH, -1, -1):
-                node = _node(gram[left], depth, decision)
+                rows = np.flatnonzero(deepest == depth)
+                node = _node(gram[rows], depth, decision)
                 at = np.minimum(np.searchsorted(self.nodes, node), len(self.nodes) - 1)
-                known = self.nodes[at] == node if len(self.nodes) else np.zeros(len(left), bool)
-                p[left[known]] = self.p[at[known]]
-                left = left[~known]
-                if not len(left):
-                    break
+                known = self.nodes[at] == node
+                p[rows[known]] = self.p[at[known]]
+                deepest[rows[~known]] = depth - 1
             total += np.log10(np.where(gram >> 7 - decision & 1, p, 1 - p))
         return total
 
@@ -129,6 +131,13 @@ def weigh(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> Tree:
     return Tree(nodes, np.clip(so_far + rest * estimate, 1e-9, 1 - 1e-9))
 
 
+def mix_words(n: np.ndarray, expected: np.ndarray, total: int, distinct: int) -> np.ndarray:
+    """log10 of each word's probability, from its count ``n`` and the log10 that the tree expects."""
+    weight = max(distinct, 1)
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(n), math.log(weight) + expected * math.log(10)) / math.log(10) - math.log10(total + weight)
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def table(seen: Counter) -> pd.DataFrame:
         return pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
@@ -198,7 +207,8 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
         for batch in batches:
             gram, word = _grams(batch.word.to_list())
             names, at = np.unique(gram, return_inverse=True)
-            yield batch.assign(score=np.bincount(word, tree.value.log_p(names)[at], len(batch)))
+            expected = np.bincount(word, tree.value.log_p(names)[at], len(batch))
+            yield batch.assign(score=mix_words(batch.n.to_numpy(), expected, total, distinct))
 
     words = stored(counted.mapInPandas(code, "word binary, n long, score double"))
     head = words.where(F.octet_length("word") <= MAX_WORD).orderBy(F.desc("n"), "word").limit(HEAD_WORDS)

@@ -173,3 +173,8 @@ def test_word_shares_and_byte_probabilities(spark, odd):
     tree = scoring.learn_tree(spark.createDataFrame([(bytearray(b"abra"), 9), (bytearray(b"abba"), 4)], "word binary, n long"))
     every = (ord(" ") << 8 | ord("a")) << 8 | np.arange(256)
     assert np.sum(10 ** tree.log_p(every)) == pytest.approx(1)
+    words, n = [b"abra", b"abba", b"new", b""], np.array([9, 4, 0, 13])
+    gram, word = scoring._grams(words)
+    mixed = 10 ** scoring.mix_words(n, np.bincount(word, tree.log_p(gram)), 26, 3)
+    assert np.all(mixed > n / 29) and mixed.sum() < 1
+    assert np.isfinite(scoring.mix_words(np.array([0]), np.array([-5_000.0]), 0, 0)).all()
