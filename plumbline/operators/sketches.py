@@ -20,14 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
+from plumbline.session import checkpoint_dir
+
 # Functions of this module run inside Python workers; ship them by value so the
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """The counters of one partition, and under a null value its number of rows."""
     counts: pd.Series = pd.Series(dtype="int64")
+    total = 0
     for batch in batches:
+        total += len(batch)
         counts = counts.add(batch["value"].dropna().value_counts(), fill_value=0)
         if len(counts) > 4 * k:
             # Decrement every counter by the (k+1)-th largest and drop the non-positive ones.
@@ -36,8 +41,8 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
     if len(counts) > k:
         cut = counts.nlargest(k + 1).iloc[-1]
         counts = counts[counts > cut] - cut
-    yield pd.DataFrame({"value": counts.index.to_numpy().astype("int64"),
-                        "count": counts.to_numpy().astype("int64")})
+    yield pd.DataFrame({"value": pd.array([*counts.index.astype("int64"), None], dtype="Int64"),
+                        "count": [*counts.astype("int64"), total]})
 
 
 def heavy_hitters(df: DataFrame, col: str, min_share: float, k: int = 200) -> DataFrame:
@@ -50,8 +55,10 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float, k: int = 200) -> Da
     """
     # Without nulls pandas keeps the ids as integers; as doubles, large ones would change.
     df = df.where(F.col(col).isNotNull())
-    total = df.count()
     summaries = df.select(F.col(col).cast("bigint").alias("value")).mapInPandas(
         lambda it: _misra_gries(it, k), "value bigint, count bigint")
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("est_rows"))
-    return merged.where(F.col("est_rows") >= F.lit(min_share * total))
+    # Stored, so that reading the total and the counters costs one pass over ``df``.
+    checkpoint_dir(df.sparkSession)
+    merged = summaries.groupBy("value").agg(F.sum("count").alias("est_rows")).checkpoint()
+    total = merged.where("value IS NULL").first()
+    return merged.where(F.col("value").isNotNull() & (F.col("est_rows") >= min_share * (total.est_rows if total else 0)))

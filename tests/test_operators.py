@@ -128,6 +128,10 @@ def test_heavy_hitters_bounds(spark):
         true = truth.get(key, values.count(key))
         assert true >= 0.01 * n
         assert true - n / 201 <= est <= true
+    large = 2 ** 53 + 1
+    few = spark.createDataFrame([(large,), (large,), (None,)], "p long")
+    assert [tuple(r) for r in heavy_hitters(few, "p", 0.9).collect()] == [(large, 2)]
+    assert heavy_hitters(few.where("p IS NULL"), "p", 0.9).count() == 0
 
 
 def test_latest_per_key_and_grain_checks_treat_nulls_as_equal(spark):
