@@ -1,11 +1,11 @@
 """Score texts with two language models learned from the whole corpus.
 
-The main model is context-tree weighting over the bytes of words.  Each byte is coded as
-eight binary decisions.  A decision has a Krichevsky-Trofimov estimate in the context of
-the last 0 to 6 bytes since the space before the word, and the estimates of all depths
-are mixed by how well each explains the corpus.  Over the bytes stands one more depth, the
-whole word: its count in the corpus is mixed with what the tree expects, which weighs as
-much as there are distinct words.  These counts cover every word and grow with the corpus.
+The main model is context-tree weighting over bytes.  Each byte is coded as eight binary
+decisions.  A decision has a Krichevsky-Trofimov estimate in the context of the last 0 to
+6 bytes, which run over spaces into the words before, and the estimates of all depths are
+mixed by how well each explains the corpus.  No context is too rare to count, so the tree
+grows with the corpus.  It is never in one place: contexts that share their last TOP bytes
+are weighed together in a task, and only shorter ones on the driver.
 The plain model gives every word its add-one share of all words.
 """
 
@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 from plumbline.llm.corpus import fold, read_table, stored
 
 DEPTH = 6
-#: A node of the tree must hold this share of all bytes, so no depth and decision has
-#: more nodes than this; rarer contexts use the estimates of shorter ones.
-NODES = 1 << 18
+#: Contexts shorter than this are weighed on the driver; there are at most 256^2 of the longest of them.
+TOP = 3
 #: Words looked up in memory, at most this many of at most MAX_WORD bytes; the others are joined.
 HEAD_WORDS, MAX_WORD = 100_000, 64
 WORDS_IN_TASK = 400_000
+#: Grams looked up in memory, about this many, in a table of 2^SLOT_BITS places; the others are joined.
+HEAD_GRAMS, SLOT_BITS = 2_000_000, 22
+#: Bytes of text, and rows of grams, that a task works on at once.
+TEXT_BYTES, GRAM_ROWS = 1 << 22, 1 << 17
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -38,28 +41,32 @@ def _tokens(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
-def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word: the bytes before it with itself as one number, and the word's index.
+def _grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every text: the bytes before it with itself as one number; and where each text starts.
 
-    A space closes a word; the empty word, which ends a text, is coded as a line end.
+    One space stands between words, and a line end closes a text.  Before a text stand line ends.
     """
-    coded = [w + b" " if w else b"\n" for w in words]
-    size = np.array([len(w) for w in coded], np.int64)
+    start = b"\n" * DEPTH
+    coded = [start + b" ".join(words) + b"\n" for words in texts]
+    size = np.array([len(c) for c in coded], np.int64)
     b = np.frombuffer(b"".join(coded), np.uint8).astype(np.int64)
-    word = np.repeat(np.arange(len(coded)), size)
-    within = np.arange(len(b)) - np.repeat(np.cumsum(size) - size, size)
     gram = b.copy()
     for back in range(1, DEPTH + 1):
-        before = np.full(len(b), 32)
-        before[back:] = np.where(within[back:] >= back, b[:-back], 32)
-        gram |= before << 8 * back
-    return gram, word
+        gram[back:] |= b[:-back] << 8 * back
+    first = np.cumsum(size) - size
+    inside = np.ones(len(b), bool)
+    inside[(first[:, None] + np.arange(DEPTH)).ravel()] = False
+    return gram[inside], first - DEPTH * np.arange(len(coded))
 
 
-def _node(gram: np.ndarray, depth: int, decision: int) -> np.ndarray:
-    """The tree node that codes one decision (0 to 7) of a gram's byte in a context of ``depth`` bytes."""
-    context = gram >> 8 & (1 << 8 * depth) - 1
-    return depth << 56 | context << 8 | 1 << decision | (gram & 255) >> 8 - decision
+def _pieces(texts: list[list[bytes]]) -> Iterator[slice]:
+    """Runs of texts of about TEXT_BYTES together."""
+    first = size = 0
+    for i, words in enumerate(texts, 1):
+        size += sum(map(len, words)) + len(words)
+        if size >= TEXT_BYTES or i == len(texts):
+            yield slice(first, i)
+            first, size = i, 0
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -73,69 +80,139 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Tree:
-    """Nodes in order, and the mixed probability of a 1 where the node is the deepest that is known."""
+class Level:
+    """What the contexts of one depth say on each of the eight decisions (rows) of each gram (columns)."""
 
-    nodes: np.ndarray
-    p: np.ndarray
+    parent: np.ndarray
+    known: np.ndarray
+    estimate: np.ndarray
+    weight: np.ndarray
 
-    def log_p(self, gram: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each gram's byte after the bytes before it."""
-        total = np.zeros(len(gram))
-        # A node never counts more than the one a decision earlier, so known depths only shrink.
-        deepest = np.full(len(gram), DEPTH if len(self.nodes) else -1)
+
+def _weigh(gram: np.ndarray, n: np.ndarray, deeper: np.ndarray, depth: int, end: int) -> tuple[list[Level], np.ndarray, np.ndarray, np.ndarray]:
+    """Weigh contexts of ``depth`` down to ``end`` bytes against their longer ones, from distinct grams in order.
+
+    ``deeper`` has the log probability of the longer contexts, each at the first gram of its decision.
+    Returns the levels, and the grams one byte shorter than the last with their counts and ``deeper``.
+    """
+    levels = []
+    for d in range(depth, end - 1, -1):
+        known, estimate, weight, mixed = np.zeros((8, len(gram)), bool), *np.zeros((3, 8, len(gram)))
         for decision in range(8):
-            p = np.full(len(gram), 0.5)
-            for depth in range(DEPTH, -1, -1):
-                rows = np.flatnonzero(deepest == depth)
-                node = _node(gram[rows], depth, decision)
-                at = np.minimum(np.searchsorted(self.nodes, node), len(self.nodes) - 1)
-                known = self.nodes[at] == node
-                p[rows[known]] = self.p[at[known]]
-                deepest[rows[~known]] = depth - 1
-            total += np.log10(np.where(gram >> 7 - decision & 1, p, 1 - p))
-        return total
-
-
-def weigh(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> Tree:
-    """Mix the estimates of all depths: each node weighs its own against those of its longer contexts."""
-    order = np.argsort(nodes)
-    nodes, a, b = nodes[order], zeros[order].astype(float), ones[order].astype(float)
-    own = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - math.log(math.pi)
-    depth = nodes >> 56
-    context = nodes >> 8 & (1 << 48) - 1
-    shorter = context & (1 << 8 * np.maximum(depth - 1, 0)) - 1
-    parent = np.searchsorted(nodes, np.maximum(depth - 1, 0) << 56 | shorter << 8 | nodes & 255)
-    deeper, covered = np.zeros(len(nodes)), np.zeros(len(nodes))
-    weight = np.ones(len(nodes))
-    for d in range(DEPTH, -1, -1):
-        at = np.flatnonzero(depth == d)
-        inner = at[covered[at] > 0]
-        mixed = own[at]
-        if len(inner):
-            both = np.logaddexp(own[inner], deeper[inner]) - math.log(2)
-            weight[inner] = np.exp(own[inner] - math.log(2) - both)
-            mixed = own.copy()
-            mixed[inner] = both
-            mixed = mixed[at]
-        if d:
-            np.add.at(deeper, parent[at], mixed)
-            np.add.at(covered, parent[at], 1)
-    estimate = (b + 0.5) / (a + b + 1)
-    so_far, rest = np.zeros(len(nodes)), np.ones(len(nodes))
-    for d in range(DEPTH + 1):
-        at = np.flatnonzero(depth == d)
-        before, share = (so_far[parent[at]], rest[parent[at]]) if d else (0.0, 1.0)
-        so_far[at] = before + share * weight[at] * estimate[at]
-        rest[at] = share * (1 - weight[at])
-    return Tree(nodes, np.clip(so_far + rest * estimate, 1e-9, 1 - 1e-9))
-
-
-def mix_words(n: np.ndarray, expected: np.ndarray, total: int, distinct: int) -> np.ndarray:
-    """log10 of each word's probability, from its count ``n`` and the log10 that the tree expects."""
-    weight = max(distinct, 1)
-    with np.errstate(divide="ignore"):
-        return np.logaddexp(np.log(n), math.log(weight) + expected * math.log(10)) / math.log(10) - math.log10(total + weight)
+            prefix = gram >> 8 - decision
+            first = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
+            size = np.diff(np.append(first, len(gram)))
+            both = np.add.reduceat(n, first).astype(float)
+            ones = np.add.reduceat(n * (gram >> 7 - decision & 1), first).astype(float)
+            own = _log_gamma(both - ones + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(both + 1) - math.log(math.pi)
+            share, total = np.ones(len(first)), own
+            if d < DEPTH:
+                total = np.logaddexp(own, np.add.reduceat(deeper[decision], first)) - math.log(2)
+                share = np.exp(own - math.log(2) - total)
+            mixed[decision, first] = total
+            known[decision] = np.repeat(both > 0, size)
+            estimate[decision] = np.repeat((ones + 0.5) / (both + 1), size)
+            weight[decision] = np.repeat(share, size)
+        gram, parent = np.unique(gram & (1 << 8 * d) - 1, return_inverse=True)
+        n = np.bincount(parent, n, len(gram)).astype(np.int64)
+        deeper = np.stack([np.bincount(parent, m, len(gram)) for m in mixed])
+        levels.append(Level(parent, known, estimate, weight))
+    return levels, gram, n, deeper
+
+
+def _mix(levels: list[Level], state: np.ndarray) -> np.ndarray:
+    """Carry ``state`` from short to long contexts: the probability of a 1, its settled part, and the share left.
+
+    A context that the corpus lacks keeps the probability of the longest one that it has.
+    """
+    for level in reversed(levels):
+        p, settled, left = state[:, :, level.parent]
+        p = np.where(level.known, settled + left * level.estimate, p)
+        state = np.stack([p, settled + left * level.weight * level.estimate, left * (1 - level.weight)])
+    return state
+
+
+def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct grams in order and their counts; those that share their last TOP bytes of context come together."""
+    def ordered(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(rows.gram.to_numpy())
+        return rows.gram.to_numpy()[order], rows.n.to_numpy()[order]
+
+    held, size, full = [], 0, GRAM_ROWS
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= full:
+            rows = pd.concat(held)
+            cut = int(np.searchsorted(rows.context.to_numpy(), rows.context.iloc[-1]))
+            if cut:
+                yield ordered(rows[:cut])
+            held, size = [rows[cut:]], len(rows) - cut
+            full = max(GRAM_ROWS, 2 * size)
+    if size:
+        yield ordered(pd.concat(held))
+
+
+def code_grams(grams: DataFrame) -> DataFrame:
+    """Add to distinct ``grams`` (gram, n) the log10 probability of their last byte after the others."""
+    def bottom(gram: np.ndarray, n: np.ndarray):
+        return _weigh(gram, n, np.zeros((8, len(gram))), DEPTH, TOP)
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for gram, n in _whole_contexts(batches):
+            _, gram, n, deeper = bottom(gram, n)
+            yield pd.DataFrame({"gram": gram, "n": n} | {f"d{i}": d for i, d in enumerate(deeper)})
+
+    together = (grams.withColumn("context", F.shiftright("gram", 8).bitwiseAND((1 << 8 * TOP) - 1))
+                .repartition("context").sortWithinPartitions("context"))
+    sums = [f"d{i}" for i in range(8)]
+    top = (together.mapInPandas(summarise, "gram long, n long, " + ", ".join(f"{d} double" for d in sums))
+           .groupBy("gram").agg(F.sum("n").alias("n"), *(F.sum(d).alias(d) for d in sums)).toPandas().sort_values("gram"))
+    short, state = top.gram.to_numpy(np.int64), np.zeros((3, 8, 0))
+    if len(short):
+        levels = _weigh(short, top.n.to_numpy(np.int64), top[sums].to_numpy(float).T, TOP - 1, 0)[0]
+        state = _mix(levels, np.array([0.5, 0, 1])[:, None, None] * np.ones((1, 8, 1)))
+    shared = grams.sparkSession.sparkContext.broadcast((short, state))
+
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        short, state = shared.value
+        for gram, n in _whole_contexts(batches):
+            levels, ends, _, _ = bottom(gram, n)
+            p = np.clip(_mix(levels, state[:, :, np.searchsorted(short, ends)])[0], 1e-9, 1 - 1e-9)
+            bits = gram >> np.arange(7, -1, -1)[:, None] & 1
+            yield pd.DataFrame({"gram": gram, "n": n, "score": np.log10(np.where(bits, p, 1 - p)).sum(0)})
+
+    return together.mapInPandas(code, "gram long, n long, score double")
+
+
+def _slot(gram: np.ndarray) -> np.ndarray:
+    return (gram.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _frequent_grams(coded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A table of the most frequent grams and their scores, one in each place; -1 is no gram."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({c: [batch[c].to_numpy(t).tobytes()] for c, t in (("gram", np.int64), ("n", np.int64), ("score", np.float32))})
+
+    size = coded.count()
+    least = coded.agg(F.percentile_approx("n", max(0.0, 1 - HEAD_GRAMS / max(size, 1)), 10_000)).first()[0] if size > HEAD_GRAMS else -1
+    rows = coded.where(F.col("n") > least).mapInPandas(pack, "gram binary, n binary, score binary").collect()
+    gram, n, score = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (("gram", np.int64), ("n", np.int64), ("score", np.float32)))
+    order = np.argsort(n, kind="stable")
+    names, scores = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, np.float32)
+    at = _slot(gram[order])
+    names[at], scores[at] = gram[order], score[order]
+    return names, scores
+
+
+def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for learn, rows in batch.groupby("learn"):
+            texts = list(map(_tokens, rows.text))
+            for piece in _pieces(texts):
+                gram, n = np.unique(_grams(texts[piece])[0], return_counts=True)
+                yield pd.DataFrame({"gram": gram, "n": n * int(learn)})
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -158,81 +235,52 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield table(seen)
 
 
-def _sums(key: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    names, at = np.unique(key, return_inverse=True)
-    return names, *(np.bincount(at, v, len(names)).astype(np.int64) for v in values)
-
-
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        gram, word = _grams(batch.word.to_list())
-        gram, n = _sums(gram, batch.n.to_numpy()[word])
-        yield pd.DataFrame({"gram": gram, "n": n})
-
-
-def _count_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        gram, n = batch.gram.to_numpy(), batch.n.to_numpy()
-        for decision in range(8):
-            one = gram >> 7 - decision & 1
-            for depth in range(DEPTH + 1):
-                node, zeros, ones = _sums(_node(gram, depth, decision), n * (1 - one), n * one)
-                yield pd.DataFrame({"node": node, "zeros": zeros, "ones": ones})
-
-
-def learn_tree(words: DataFrame) -> Tree:
-    """The weighted context tree of ``words`` (word, n)."""
-    grams = words.where("n > 0").mapInPandas(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    size = words.agg(F.coalesce(F.sum(F.col("n") * (F.octet_length("word") + 1)), F.lit(0))).first()[0]
-    nodes = (grams.mapInPandas(_count_nodes, "node long, zeros long, ones long")
-             .groupBy("node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-             .where(F.col("zeros") + F.col("ones") >= max(2, size // NODES)).toPandas())
-    return weigh(nodes.node.to_numpy(np.int64), nodes.zeros.to_numpy(), nodes.ones.to_numpy())
-
-
 def score_texts(docs: DataFrame, learn) -> DataFrame:
     """Learn both models from the rows of ``docs`` (doc_id, text) that ``learn`` selects, and score all rows.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score, the last two
     as log10 probabilities of the text.  A text's end counts as a token; a null text is
-    empty.  Words too rare or too long for the table in memory are joined to their scores.
+    empty.  Words and grams too rare for the tables in memory are joined to their scores.
     """
     spark = docs.sparkSession
-    counted = stored(docs.select("text", learn.alias("learn")).mapInPandas(_count_words, "word binary, n long")
-                     .groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    tree = spark.sparkContext.broadcast(learn_tree(counted))
-
-    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            gram, word = _grams(batch.word.to_list())
-            names, at = np.unique(gram, return_inverse=True)
-            expected = np.bincount(word, tree.value.log_p(names)[at], len(batch))
-            yield batch.assign(score=mix_words(batch.n.to_numpy(), expected, total, distinct))
-
-    words = stored(counted.mapInPandas(code, "word binary, n long, score double"))
+    marked = docs.select("text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    words = stored(marked.mapInPandas(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     head = words.where(F.octet_length("word") <= MAX_WORD).orderBy(F.desc("n"), "word").limit(HEAD_WORDS)
-    table = spark.sparkContext.broadcast({bytes(r.word): (r.n > 0, math.log10(r.n + 1), r.score) for r in head.collect()})
+    word_table = spark.sparkContext.broadcast({bytes(r.word): (r.n > 0, math.log10(r.n + 1)) for r in head.collect()})
+    grams = stored(marked.mapInPandas(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+    coded = stored(code_grams(grams))
+    gram_table = spark.sparkContext.broadcast(_frequent_grams(coded))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find, row = table.value.get, TaskContext.get().partitionId() << 40
+        find, row = word_table.value.get, TaskContext.get().partitionId() << 40
+        names, scores = gram_table.value
         for batch in batches:
-            out = []
-            for doc, text in zip(batch.doc_id, batch.text, strict=True):
-                tokens = _tokens(text)
-                tokens.append(b"")
-                found = list(map(find, tokens))
-                rest = [t for t, f in zip(tokens, found, strict=True) if f is None]
-                known, base, score = map(sum, zip(*(f for f in found if f), strict=True)) if len(rest) < len(tokens) else (0, 0.0, 0.0)
-                out.append((row, doc, len(tokens), known, base, score, rest))
-                row += 1
-            yield pd.DataFrame(out, columns=["row", "doc_id", "n_tokens", "known", "base", "score", "rest"])
+            texts, ids = list(map(_tokens, batch.text)), batch.doc_id.to_list()
+            for piece in _pieces(texts):
+                gram, first = _grams(texts[piece])
+                at = _slot(gram)
+                hit = names[at] == gram
+                sums = np.add.reduceat(np.where(hit, scores[at], 0.0), first)
+                missed = np.flatnonzero(~hit)
+                others = np.split(gram[missed], np.searchsorted(missed, first[1:]))
+                out = []
+                for doc, tokens, score, rest_grams in zip(ids[piece], texts[piece], sums.tolist(), others, strict=True):
+                    tokens.append(b"")
+                    found = list(map(find, tokens))
+                    rest = [t for t, f in zip(tokens, found, strict=True) if f is None]
+                    known, base = map(sum, zip(*(f for f in found if f), strict=True)) if len(rest) < len(tokens) else (0, 0.0)
+                    out.append((row, doc, len(tokens), known, base, score, rest, rest_grams))
+                    row += 1
+                yield pd.DataFrame(out, columns=["row", "doc_id", "n_tokens", "known", "base", "score", "words", "grams"])
 
     looked_up = stored(docs.select("doc_id", "text").mapInPandas(
-        look_up, "row long, doc_id long, n_tokens long, known long, base double, score double, rest array<binary>"))
-    rest = (looked_up.select("row", F.explode("rest").alias("word")).join(words, "word").groupBy("row")
-            .agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base"), F.sum("score").alias("more_score")))
-    joined = looked_up.drop("rest").join(rest, "row", "left")
+        look_up, "row long, doc_id long, n_tokens long, known long, base double, score double, words array<binary>, grams array<long>"))
+    more_words = (looked_up.select("row", F.explode("words").alias("word")).join(words, "word").groupBy("row")
+                  .agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base")))
+    more_grams = (looked_up.select("row", F.explode("grams").alias("gram")).join(coded.select("gram", F.col("score").alias("more")), "gram")
+                  .groupBy("row").agg(F.sum("more").alias("more_score")))
+    joined = looked_up.drop("words", "grams").join(more_words, "row", "left").join(more_grams, "row", "left")
 
     def both(name: str):
         return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))

@@ -170,11 +170,28 @@ def test_word_shares_and_byte_probabilities(spark, odd):
             want = sum(np.log10((learned.count(t) + 1) / (total + distinct + 1)) for t in tokens)
             assert got[row.doc_id].base_score == pytest.approx(want)
         assert got[row.doc_id].n_tokens == len(tokens) and got[row.doc_id].score < 0
-    tree = scoring.learn_tree(spark.createDataFrame([(bytearray(b"abra"), 9), (bytearray(b"abba"), 4)], "word binary, n long"))
-    every = (ord(" ") << 8 | ord("a")) << 8 | np.arange(256)
-    assert np.sum(10 ** tree.log_p(every)) == pytest.approx(1)
-    words, n = [b"abra", b"abba", b"new", b""], np.array([9, 4, 0, 13])
-    gram, word = scoring._grams(words)
-    mixed = 10 ** scoring.mix_words(n, np.bincount(word, tree.log_p(gram)), 26, 3)
-    assert np.all(mixed > n / 29) and mixed.sum() < 1
-    assert np.isfinite(scoring.mix_words(np.array([0]), np.array([-5_000.0]), 0, 0)).all()
+
+
+def test_byte_contexts_of_all_depths(spark):
+    def code(counts: dict[bytes, int]) -> dict[bytes, float]:
+        rows = [(int.from_bytes(g, "big"), n) for g, n in counts.items()]
+        return {r.gram.to_bytes(7, "big"): 10 ** r.score for r in scoring.code_grams(spark.createDataFrame(rows, "gram long, n long")).collect()}
+
+    seen = {b"the cat": 9, b"the car": 4, b"his cat": 2, b"one dog": 1}
+    for context in (b"the ca", b"not ca", b"zzzzzz"):
+        every = {context + bytes([b]): 0 for b in range(256)}
+        p = code(every | seen)
+        assert sum(p[g] for g in every) == pytest.approx(1)
+    assert code(seen)[b"the cat"] > 0.5
+
+
+def test_scores_depend_on_the_words_before(spark):
+    pairs = [("salt", "pepper"), ("bread", "butter"), ("cup", "saucer"), ("lock", "key")]
+    rng = random.Random(5)
+    texts = [" ".join(w for _ in range(30) for w in rng.choice(pairs)) for _ in range(40)]
+    shuffled = texts[0].split()
+    rng.shuffle(shuffled)
+    docs = spark.createDataFrame([*enumerate(texts), (100, " ".join(shuffled))], "doc_id long, text string")
+    got = {r.doc_id: r for r in scoring.score_texts(docs, F.col("doc_id").between(1, 99)).collect()}
+    assert got[100].base_score == pytest.approx(got[0].base_score)
+    assert got[100].score < got[0].score - 10
