@@ -144,7 +144,8 @@ def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarra
         size += len(batch)
         if size >= full:
             rows = pd.concat(held)
-            cut = int(np.searchsorted(rows.context.to_numpy(), rows.context.iloc[-1]))
+            context = rows.gram.to_numpy() >> 8 & (1 << 8 * TOP) - 1
+            cut = int(np.searchsorted(context, context[-1]))
             if cut:
                 yield ordered(rows[:cut])
             held, size = [rows[cut:]], len(rows) - cut
@@ -153,18 +154,35 @@ def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarra
         yield ordered(pd.concat(held))
 
 
+def _pack(**columns: np.ndarray) -> pd.DataFrame:
+    """One row that holds whole columns as bytes, half as large as a row for each value."""
+    return pd.DataFrame({name: [values.tobytes()] for name, values in columns.items()})
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+    types = {"gram": np.int64, "n": np.int64, "score": np.float32}
+    for batch in batches:
+        for row in batch.to_dict("records"):
+            yield tuple(np.frombuffer(values, types[name]) for name, values in row.items())
+
+
 def code_grams(grams: DataFrame) -> DataFrame:
-    """Add to distinct ``grams`` (gram, n) the log10 probability of their last byte after the others."""
+    """Blocks of the distinct ``grams`` (gram, n) with the log10 probability of their last byte after the others."""
     def bottom(gram: np.ndarray, n: np.ndarray):
         return _weigh(gram, n, np.zeros((8, len(gram))), DEPTH, TOP)
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for gram, n in _whole_contexts(batches):
+            yield _pack(gram=gram, n=n)
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for gram, n in _blocks(batches):
             _, gram, n, deeper = bottom(gram, n)
             yield pd.DataFrame({"gram": gram, "n": n} | {f"d{i}": d for i, d in enumerate(deeper)})
 
-    together = (grams.withColumn("context", F.shiftright("gram", 8).bitwiseAND((1 << 8 * TOP) - 1))
-                .repartition("context").sortWithinPartitions("context"))
+    context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * TOP) - 1)
+    together = stored(grams.select("gram", "n").repartition(context).sortWithinPartitions(context)
+                      .mapInPandas(gather, "gram binary, n binary"))
     sums = [f"d{i}" for i in range(8)]
     top = (together.mapInPandas(summarise, "gram long, n long, " + ", ".join(f"{d} double" for d in sums))
            .groupBy("gram").agg(F.sum("n").alias("n"), *(F.sum(d).alias(d) for d in sums)).toPandas().sort_values("gram"))
@@ -176,13 +194,13 @@ def code_grams(grams: DataFrame) -> DataFrame:
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         short, state = shared.value
-        for gram, n in _whole_contexts(batches):
+        for gram, n in _blocks(batches):
             levels, ends, _, _ = bottom(gram, n)
             p = np.clip(_mix(levels, state[:, :, np.searchsorted(short, ends)])[0], 1e-9, 1 - 1e-9)
             bits = gram >> np.arange(7, -1, -1)[:, None] & 1
-            yield pd.DataFrame({"gram": gram, "n": n, "score": np.log10(np.where(bits, p, 1 - p)).sum(0)})
+            yield _pack(gram=gram, n=n, score=np.log10(np.where(bits, p, 1 - p)).sum(0).astype(np.float32))
 
-    return together.mapInPandas(code, "gram long, n long, score double")
+    return together.mapInPandas(code, "gram binary, n binary, score binary")
 
 
 def _slot(gram: np.ndarray) -> np.ndarray:
@@ -190,19 +208,32 @@ def _slot(gram: np.ndarray) -> np.ndarray:
 
 
 def _frequent_grams(coded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A table of the most frequent grams and their scores, one in each place; -1 is no gram."""
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({c: [batch[c].to_numpy(t).tobytes()] for c, t in (("gram", np.int64), ("n", np.int64), ("score", np.float32))})
+    """The most frequent grams and their scores, rising in frequency."""
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (n,) in _blocks(batches):
+            yield pd.DataFrame({"n": n})
+
+    size, least = coded.agg(F.coalesce(F.sum(F.octet_length("gram")), F.lit(0))).first()[0] // 8, -1
+    if size > HEAD_GRAMS:
+        least = coded.select("n").mapInPandas(counts, "n long").agg(F.percentile_approx("n", 1 - HEAD_GRAMS / size, 10_000)).first()[0]
+
+    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for gram, n, score in _blocks(batches):
+            yield _pack(gram=gram[n > least], n=n[n > least], score=score[n > least])
 
-    size = coded.count()
-    least = coded.agg(F.percentile_approx("n", max(0.0, 1 - HEAD_GRAMS / max(size, 1)), 10_000)).first()[0] if size > HEAD_GRAMS else -1
-    rows = coded.where(F.col("n") > least).mapInPandas(pack, "gram binary, n binary, score binary").collect()
+    rows = coded.mapInPandas(frequent, "gram binary, n binary, score binary").collect()
     gram, n, score = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (("gram", np.int64), ("n", np.int64), ("score", np.float32)))
     order = np.argsort(n, kind="stable")
-    names, scores = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, np.float32)
-    at = _slot(gram[order])
-    names[at], scores[at] = gram[order], score[order]
+    return gram[order], score[order]
+
+
+def _gram_table(gram: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Grams and scores by slot; the last of those that share one stays, and -1 is no gram."""
+    names, scores, at = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, np.float32), _slot(gram)
+    # Assignment with repeated places has no promised order, so the last of each is named.
+    last = np.zeros(1 << SLOT_BITS, np.int32)
+    np.maximum.at(last, at, np.arange(len(gram), dtype=np.int32))
+    names[at], scores[at] = gram[last[at]], score[last[at]]
     return names, scores
 
 
@@ -250,11 +281,17 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
     word_table = spark.sparkContext.broadcast({bytes(r.word): (r.n > 0, math.log10(r.n + 1)) for r in head.collect()})
     grams = stored(marked.mapInPandas(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
     coded = stored(code_grams(grams))
-    gram_table = spark.sparkContext.broadcast(_frequent_grams(coded))
+    frequent = spark.sparkContext.broadcast(_frequent_grams(coded))
+
+    def others_coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = _gram_table(*frequent.value)[0]
+        for gram, _, score in _blocks(batches):
+            other = names[_slot(gram)] != gram
+            yield pd.DataFrame({"gram": gram[other], "more": score[other]})
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         find, row = word_table.value.get, TaskContext.get().partitionId() << 40
-        names, scores = gram_table.value
+        names, scores = _gram_table(*frequent.value)
         for batch in batches:
             texts, ids = list(map(_tokens, batch.text)), batch.doc_id.to_list()
             for piece in _pieces(texts):
@@ -278,7 +315,7 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
         look_up, "row long, doc_id long, n_tokens long, known long, base double, score double, words array<binary>, grams array<long>"))
     more_words = (looked_up.select("row", F.explode("words").alias("word")).join(words, "word").groupBy("row")
                   .agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_base")))
-    more_grams = (looked_up.select("row", F.explode("grams").alias("gram")).join(coded.select("gram", F.col("score").alias("more")), "gram")
+    more_grams = (looked_up.select("row", F.explode("grams").alias("gram")).join(coded.mapInPandas(others_coded, "gram long, more double"), "gram")
                   .groupBy("row").agg(F.sum("more").alias("more_score")))
     joined = looked_up.drop("words", "grams").join(more_words, "row", "left").join(more_grams, "row", "left")
 

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -175,7 +176,8 @@ def test_word_shares_and_byte_probabilities(spark, odd):
 def test_byte_contexts_of_all_depths(spark):
     def code(counts: dict[bytes, int]) -> dict[bytes, float]:
         rows = [(int.from_bytes(g, "big"), n) for g, n in counts.items()]
-        return {r.gram.to_bytes(7, "big"): 10 ** r.score for r in scoring.code_grams(spark.createDataFrame(rows, "gram long, n long")).collect()}
+        coded = scoring.code_grams(spark.createDataFrame(rows, "gram long, n long")).toPandas()
+        return {int(g).to_bytes(7, "big"): 10 ** float(s) for gram, _, score in scoring._blocks([coded]) for g, s in zip(gram, score, strict=True)}
 
     seen = {b"the cat": 9, b"the car": 4, b"his cat": 2, b"one dog": 1}
     for context in (b"the ca", b"not ca", b"zzzzzz"):
@@ -183,6 +185,17 @@ def test_byte_contexts_of_all_depths(spark):
         p = code(every | seen)
         assert sum(p[g] for g in every) == pytest.approx(1)
     assert code(seen)[b"the cat"] > 0.5
+    rare = code(seen | {b"aaaaaaa": 10 ** 9, b"old owl": 5})
+    assert rare[b"old owl"] > 0.3
+
+
+def test_grams_of_one_context_stay_together(monkeypatch):
+    monkeypatch.setattr(scoring, "GRAM_ROWS", 10)
+    context = np.sort(np.random.default_rng(1).integers(0, 9, 200))
+    rows = pd.DataFrame({"gram": context << 8 | np.arange(200) % 256, "n": 1})
+    pieces = [gram for gram, _ in scoring._whole_contexts(rows[i:i + 7] for i in range(0, 200, 7))]
+    assert sorted(np.concatenate(pieces)) == sorted(rows.gram) and len(pieces) > 2
+    assert sum(len(set(gram >> 8)) for gram in pieces) == len(set(context))
 
 
 def test_scores_depend_on_the_words_before(spark):
