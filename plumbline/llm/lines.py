@@ -13,34 +13,38 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.corpus import read_table
 
-#: Shorter lines ("The end.") repeat by chance and are left alone.
+#: Single words shorter than this ("Yes.") also repeat by chance, so they must stand on WORD_SITES times as many sites.
 MIN_CHARS = 20
+WORD_SITES = 3
 
 
-def _lines(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
+def _lines(docs: DataFrame, site: str, min_sites: int, min_chars: int) -> DataFrame:
+    """Every line that is not blank, with the number of sites (``_least``) that makes it boilerplate."""
     text = F.trim(F.lower("_line"))
+    word = (F.length(text) < min_chars) & ~text.rlike(r"\S\s+\S")
     return (docs.select("doc_id", F.xxhash64("text").alias("_text"), F.coalesce(site, F.lit("")).alias("_site"),
                         F.posexplode(F.split("text", "\n")).alias("_pos", "_line"))
-            .where(F.length(F.trim("_line")) >= min_chars)
-            .select("doc_id", "_text", "_site", "_pos", F.xxhash64(text).alias("_hash")))
+            .where(F.col("_line").rlike(r"(?U)\S"))
+            .select("doc_id", "_text", "_site", "_pos", F.xxhash64(text).alias("_hash"),
+                    F.when(word, WORD_SITES * min_sites).otherwise(min_sites).alias("_least")))
 
 
-def boilerplate(lines: DataFrame, min_sites: int, lg_k: int = 10, margin: float = 0.5) -> DataFrame:
-    """The hashes of lines on at least ``min_sites`` sites, with the place where each occurs first.
+def boilerplate(lines: DataFrame, lg_k: int = 10, margin: float = 0.5) -> DataFrame:
+    """The hashes of lines on at least ``_least`` sites, with the place where each occurs first.
 
     Estimates within ``margin`` of the threshold, as a share of it, are replaced by exact counts.
     """
     spread = (lines.groupBy("_hash")
               .agg(F.hll_sketch_agg("_site", F.lit(lg_k)).alias("_sketch"),
-                   F.min(F.struct("doc_id", "_pos")).alias("_first"))
-              .select("_hash", "_first", F.hll_sketch_estimate("_sketch").alias("_sites"))
-              .where(F.col("_sites") >= min_sites * (1 - margin)))
-    near = spread.where(F.col("_sites") <= min_sites * (1 + margin))
+                   F.min(F.struct("doc_id", "_pos")).alias("_first"), F.min("_least").alias("_least"))
+              .select("_hash", "_first", "_least", F.hll_sketch_estimate("_sketch").alias("_sites"))
+              .where(F.col("_sites") >= F.col("_least") * (1 - margin)))
+    near = spread.where(F.col("_sites") <= F.col("_least") * (1 + margin))
     exact = (lines.join(near.select("_hash"), "_hash", "left_semi")
              .groupBy("_hash", "_site").agg(F.lit(1).alias("_one"))
              .groupBy("_hash").agg(F.count("*").alias("_exact")))
     return (spread.join(exact, "_hash", "left")
-            .where(F.coalesce("_exact", "_sites") >= min_sites)
+            .where(F.coalesce("_exact", "_sites") >= F.col("_least"))
             .select("_hash", "_first"))
 
 
@@ -48,12 +52,13 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 3, site: str = "source",
                      min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without repeats of lines that stand on ``min_sites`` or more sites.
 
+    A single word of under ``min_chars`` characters must stand on WORD_SITES times as many.
     Lines are compared without case and outer spaces.  A null site counts as one site.
     Adds ``removed_lines``; other columns pass through.  Null and empty texts stay as they are.
     A document whose every line goes has an empty text.  Rows repeated whole are treated alike.
     """
-    lines = _lines(docs, site, min_chars)
-    gone = (lines.join(boilerplate(lines, min_sites), "_hash")
+    lines = _lines(docs, site, min_sites, min_chars)
+    gone = (lines.join(boilerplate(lines), "_hash")
             .where(F.struct("doc_id", "_pos") != F.col("_first"))
             .groupBy("doc_id", "_text").agg(F.collect_set("_pos").alias("_gone"))
             .withColumnRenamed("doc_id", "_doc"))

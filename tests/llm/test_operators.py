@@ -55,6 +55,14 @@ def test_lines_on_many_sites_stay_once(spark):
     assert (got[8], got[9], got[10]) == (None, "", "")
 
 
+def test_short_lines_on_many_sites_stay_once(spark):
+    docs = spark.createDataFrame([(i, f"Read more\nMenu\n\r\nown {i}" + "\nYes." * (i < 5), f"site{i}") for i in range(12)],
+                                 "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in lines.drop_boilerplate(docs).collect()}
+    assert got[0] == "Read more\nMenu\n\r\nown 0\nYes."
+    assert all(got[i] == f"\r\nown {i}" + "\nYes." * (i < 5) for i in range(1, 12))
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="ab@.+-_ ()0123456789\né", max_size=60))
 def test_personal_data_equals_plain_search(text):
