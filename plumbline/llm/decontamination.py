@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.corpus import read_table, stored
 
-#: Longer benchmark texts are cut into passages of this many words.
-PASSAGE = 64
+#: Longer benchmark texts are cut into passages of this many words, one every STEP words,
+#: so that a copy of PASSAGE words covers most of one wherever it starts.
+PASSAGE, STEP = 64, 16
 #: Passages held in memory at once; a larger benchmark is searched in several rounds.
 ROUND = 4_096
 DIMENSIONS = 128
@@ -37,6 +38,12 @@ def words(text: str | None) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(MARKS).split() if text else []
 
 
+def passages_of(text: list[bytes]) -> list[list[bytes]]:
+    """Overlapping passages of a text's words; the last one ends where the text ends."""
+    last = max(len(text) - PASSAGE, 0)
+    return [text[i:i + PASSAGE] for i in (*range(0, last, STEP), last)] if text else []
+
+
 @dataclass(frozen=True)
 class Passage:
     item: int
@@ -128,7 +135,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.4, m
     """
     spark = docs.sparkSession
     items = benchmark.where(F.length("text") > 0).select("item_id", "text")
-    rounds = -(-items.count() // ROUND)
+    longer = F.greatest(F.size(F.split("text", r"(?U)\W+")) - PASSAGE, F.lit(0))
+    rounds = -(-(items.agg(F.sum(1 + F.ceil(longer / STEP))).first()[0] or 0) // ROUND)
     found = spark.createDataFrame([], "doc_id long, item_id long, share double")
     for i in range(rounds):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == i)
@@ -138,8 +146,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.4, m
 
 def _find_leaks(docs: DataFrame, items: DataFrame, min_cosine: float, min_common: float) -> DataFrame:
     spark = docs.sparkSession
-    texts = [(r.item_id, w[i:i + PASSAGE]) for r in items.collect() for w in [words(r.text)] for i in range(0, len(w), PASSAGE)
-             if len(w) - i >= PASSAGE // 4 or not i]
+    texts = [(r.item_id, passage) for r in items.collect() for passage in passages_of(words(r.text))]
     known = {w: i for i, w in enumerate(sorted({w for _, ws in texts for w in ws}), 1)}
 
     def shared_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

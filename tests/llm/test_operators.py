@@ -149,6 +149,15 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 7), (2, 3)}
 
 
+def test_leaks_from_any_part_of_a_long_item_are_found(spark):
+    item = prose(50, 200).split()
+    copies = [item[i:i + 64] for i in (0, 32, 39, 101, 136)]
+    docs = [(i, " ".join([prose(60 + i, 150), *copy, prose(70 + i, 150)])) for i, copy in enumerate(copies)] + [(9, prose(80, 400))]
+    items = [(1, " ".join(item)), *((i, prose(100 + i, 30)) for i in range(2, 20))]
+    got = decontamination.find_leaks(spark.createDataFrame(docs, TEXT), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, 1) for i in range(len(copies))}
+
+
 def test_language_mixture():
     model = language.Model(["x", "y"], np.log(np.stack([np.bincount(language._slots(t), minlength=language.SLOTS) + 0.5 for t in (
         "abba baab abab " * 200, "cddc dccd cdcd " * 200)], 1) / 3_000))
