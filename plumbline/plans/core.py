@@ -85,6 +85,19 @@ def daily_rates(ex: Extracts, end: dt.date = SPAN_END) -> DataFrame:
     ).withColumn("carried", F.col("source_date") != F.col("day_date"))
 
 
+def rates_on(days: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rate that holds on each (currency, day): that of the latest rate_date up to then.
+
+    One row for each distinct pair in ``days`` that has a rate.  Days are looked up, not counted
+    through, so a wrongly dated row costs no more than any other.
+    """
+    rows = days.distinct().withColumn("units_per_eur", F.lit(None).cast("decimal(18,6)")).unionByName(
+        rates.select("currency", F.col("rate_date").alias("day"), "units_per_eur"))
+    up_to = Window.partitionBy("currency").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
+    return rows.select("currency", "day", F.last("units_per_eur", ignorenulls=True).over(up_to).alias("units_per_eur")
+                       ).where(F.col("units_per_eur").isNotNull()).distinct()
+
+
 SALES_FACT_COLUMNS = [
     "invoice_id", "line_no", "invoice_date", "invoice_month", "store_id", "account_id", "product_id",
     "store_known", "account_known", "product_known", "status", "quantity", "line_amount", "currency",
@@ -92,7 +105,8 @@ SALES_FACT_COLUMNS = [
 ]
 
 
-def sales_lines(ex: Extracts, status: str | None = None) -> tuple[DataFrame, DataFrame]:
+def sales_lines(ex: Extracts, status: str | None = None,
+                line_columns: tuple[str, ...] = FACT_LINE_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Latest lines joined to their invoice header; and the lines with no header.
 
     With ``status`` only headers of that status are joined (the quarantine
@@ -100,9 +114,9 @@ def sales_lines(ex: Extracts, status: str | None = None) -> tuple[DataFrame, Dat
     """
     inv = distinct_invoices(ex, status).select(
         "invoice_id", "store_id", "account_id", "invoice_ts", "status", "currency", "freight_amount",
-        "total_amount",
+        "total_amount", "channel", "payment_type",
     )
-    lines = latest_lines(ex, FACT_LINE_COLUMNS)
+    lines = latest_lines(ex, line_columns)
     loaded = lines.join(inv, "invoice_id", "inner")
     quarantined = lines.join(inv.select("invoice_id"), "invoice_id", "left_anti")
     return loaded, quarantined
@@ -123,23 +137,23 @@ def sales_fact(ex: Extracts, extra: tuple[str, ...] = (),
 
     Known flags tell whether store, account and product ids exist in their
     masters; ``line_amount_eur`` divides by the day's carried rate and rounds
-    half away from zero to cents (null when the currency has no rate yet);
-    rates are carried to the latest invoice date.
+    half away from zero to cents (null when the currency has no rate yet).
     ``extra`` keeps further line or header columns (or ``fx_rate``, the
     units per EUR applied) for jobs that need them; ``status`` keeps only lines
     of invoices with that status, filtered at the scan.
     """
-    loaded, _ = sales_lines(ex, status)
+    lines = [c for c in extra if c in ex.invoice_lines.columns and c not in FACT_LINE_COLUMNS]
+    loaded, _ = sales_lines(ex, status, (*FACT_LINE_COLUMNS, *lines))
     df = loaded.withColumn("invoice_date", utc_date("invoice_ts")).withColumn(
         "invoice_month", month_start("invoice_date")
     )
     df = known_flag(df, "store_id", ex.stores, "store_id", "store_known")
     df = known_flag(df, "account_id", ex.accounts, "account_id", "account_known")
     df = known_flag(df, "product_id", ex.products, "product_id", "product_known")
-    latest = ex.invoices.agg(F.max(utc_date("invoice_ts"))).first()[0]
-    rates = daily_rates(ex, max(latest or SPAN_END, SPAN_END)).select(
-        "currency", F.col("day_date").alias("invoice_date"), F.col("units_per_eur").alias("_rate")
-    )
+    sold = ex.invoices.select("currency", utc_date("invoice_ts").alias("day"))
+    rates = rates_on(sold, latest_rates(ex)).select("currency", F.col("day").alias("invoice_date"),
+                                                    F.col("units_per_eur").alias("_rate"))
+    # One row at most for each currency and day with a sale or a rate, whatever the sales volume.
     df = df.join(F.broadcast(rates), ["currency", "invoice_date"], "left")
     rate = F.when(F.col("currency") == BASE_CURRENCY, F.lit(1).cast("decimal(18,6)")).otherwise(F.col("_rate"))
     df = df.withColumn("fx_rate", rate).withColumn("line_amount_eur", in_euros(F.col("line_amount"), rate))

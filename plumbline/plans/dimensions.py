@@ -77,13 +77,12 @@ def build_store_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return _write_and_read(store_dimension(Extracts(spark, folder)), path).select(*STORE_DIM_COLUMNS)
 
 
-def junk_dimension_sale_flags(spark: SparkSession, folder: str) -> DataFrame:
+def sale_flags(ex: Extracts) -> DataFrame:
     """One keyed row per observed combination of the low-cardinality sale flags.
 
     Flags are reduced to distinct values per invoice on each side before the
     join, so the join never sees the line-level row count.
     """
-    ex = Extracts(spark, folder)
     heads = ex.invoices.select("invoice_id", F.lower(trim_ws("channel")).alias("channel"),
                                F.lower(trim_ws("payment_type")).alias("payment_type"), "status").distinct()
     lines = ex.invoice_lines.select("invoice_id", "is_promo", "price_override").distinct()
@@ -94,6 +93,11 @@ def junk_dimension_sale_flags(spark: SparkSession, folder: str) -> DataFrame:
         "channel", "payment_type", "status", "is_promo", "price_override")
 
 
+def junk_dimension_sale_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """The junk dimension of sale flags."""
+    return sale_flags(Extracts(spark, folder))
+
+
 def account_keys(ex: Extracts) -> DataFrame:
     """Distinct (account_id, account_no) over every extract with its collision-free key."""
     return ex.accounts.select("account_id", "account_no").distinct().select(
