@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import decontamination, lines, packing, simhash, toxicity
@@ -25,23 +25,47 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that many sites repeat; those that held nothing else are gone."""
-    cleaned = lines.drop_boilerplate(docs)
-    changed = F.col("removed_lines") > 0
+    removed = "removed_lines"
+    while removed in docs.columns:
+        removed = f"_{removed}"
+    cleaned = lines.drop_boilerplate(docs, removed=removed)
+    changed = F.col(removed) > 0
     return (cleaned.where(~changed | (F.trim("text") != ""))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 
 
+def _row_key() -> Column:
+    """What tells rows apart that share an id or have none: the id, if any, then the text."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                    F.xxhash64("text").alias("hash"), F.coalesce(F.octet_length("text"), F.lit(-1)).alias("size"))
+
+
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` read back from shared storage, so that Spark knows its size and sends a short list to the texts, not the texts to it."""
+    path = f"{checkpoint_dir(df.sparkSession)}/list-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates."""
-    first = simhash.near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of every group of near-duplicates; one without an id only if none has one."""
+    keyed = docs.withColumn("_key", _row_key())
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    # Rows to look at again: all but the first of each group, and a first one that stands there more than once.
+    listed = _written(groups.groupBy(F.col("doc_id").alias("_key")).agg(
+        F.first(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("copies")).where("NOT stays OR copies > 1"))
+    once = keyed.join(listed.select("_key"), "_key", "left_anti")
+    again = keyed.join(listed.where("stays").select("_key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(again).select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that repeat no benchmark passage."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that repeat no benchmark passage.  What leaks is the text, so texts are named by their hash."""
+    text = F.xxhash64("text")
+    leaks = decontamination.find_leaks(docs.select(text.alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
+    listed = _written(leaks.select(F.col("doc_id").alias("_text")).distinct())
+    return docs.join(listed, text == F.col("_text"), "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

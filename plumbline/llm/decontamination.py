@@ -160,7 +160,8 @@ def _find_leaks(docs: DataFrame, items: DataFrame, min_cosine: float, min_common
     coded = stored(docs.where(F.length("text") > 0).select("doc_id", "text").mapInPandas(shared_terms, "doc_id long, terms binary")
                    .where(F.octet_length("terms") > 0))
     n = _frequencies(coded, len(known) + 1)
-    weight = np.log((coded.count() + 1) / (n + 1))
+    # Terms that stand in every text still count a little, so that a corpus of leaks alone has directions too.
+    weight = np.log((coded.count() + 1) / (n + 1)) + 0.01
     weight[0] = 0
     rows = [(item, np.array([known[w] for w in ws], np.uint32)) for item, ws in texts]
     passages_df = spark.createDataFrame([(bytearray(t.tobytes()),) for _, t in rows] or [(bytearray(),)], "terms binary")

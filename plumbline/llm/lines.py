@@ -49,12 +49,12 @@ def boilerplate(lines: DataFrame, lg_k: int = 10, margin: float = 0.5) -> DataFr
 
 
 def drop_boilerplate(docs: DataFrame, min_sites: int = 3, site: str = "source",
-                     min_chars: int = MIN_CHARS) -> DataFrame:
+                     min_chars: int = MIN_CHARS, removed: str = "removed_lines") -> DataFrame:
     """``docs`` without repeats of lines that stand on ``min_sites`` or more sites.
 
     A single word of under ``min_chars`` characters must stand on WORD_SITES times as many.
     Lines are compared without case and outer spaces.  A null site counts as one site.
-    Adds ``removed_lines``; other columns pass through.  Null and empty texts stay as they are.
+    Adds their number as column ``removed``; other columns pass through.  Null and empty texts stay as they are.
     A document whose every line goes has an empty text.  Rows repeated whole are treated alike.
     """
     lines = _lines(docs, site, min_sites, min_chars)
@@ -65,7 +65,7 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 3, site: str = "source",
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
     return (docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")), "left")
             .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0)))
+            .withColumn(removed, F.coalesce(F.size("_gone"), F.lit(0)))
             .drop("_doc", "_text", "_gone"))
 
 
