@@ -32,8 +32,8 @@ HEAD_WORDS, MAX_WORD = 100_000, 64
 WORDS_IN_TASK = 400_000
 #: Grams looked up in memory, about this many, in a table of 2^SLOT_BITS places; the others are joined.
 HEAD_GRAMS, SLOT_BITS = 2_000_000, 22
-#: Bytes of text, and rows of grams, that a task works on at once.
-TEXT_BYTES, GRAM_ROWS = 1 << 22, 1 << 17
+#: Characters of text that a task counts and looks up at once, and rows of grams that it weighs.
+COUNTED, LOOKED_UP, GRAM_ROWS = 1 << 22, 1 << 19, 1 << 17
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -59,14 +59,14 @@ def _grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return gram[inside], first - DEPTH * np.arange(len(coded))
 
 
-def _pieces(texts: list[list[bytes]]) -> Iterator[slice]:
-    """Runs of texts of about TEXT_BYTES together."""
-    first = size = 0
-    for i, words in enumerate(texts, 1):
-        size += sum(map(len, words)) + len(words)
-        if size >= TEXT_BYTES or i == len(texts):
-            yield slice(first, i)
-            first, size = i, 0
+def _pieces(texts: pd.Series, size: int) -> Iterator[tuple[slice, list[list[bytes]]]]:
+    """Runs of texts of about ``size`` characters together, and their words.  Only one run is in memory at a time."""
+    first = held = 0
+    for i, length in enumerate(texts.str.len().fillna(0).tolist(), 1):
+        held += length
+        if held >= size or i == len(texts):
+            yield slice(first, i), list(map(_tokens, texts.iloc[first:i]))
+            first, held = i, 0
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -240,9 +240,8 @@ def _gram_table(gram: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.nda
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for learn, rows in batch.groupby("learn"):
-            texts = list(map(_tokens, rows.text))
-            for piece in _pieces(texts):
-                gram, n = np.unique(_grams(texts[piece])[0], return_counts=True)
+            for _, texts in _pieces(rows.text, COUNTED):
+                gram, n = np.unique(_grams(texts)[0], return_counts=True)
                 yield pd.DataFrame({"gram": gram, "n": n * int(learn)})
 
 
@@ -293,16 +292,16 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
         find, row = word_table.value.get, TaskContext.get().partitionId() << 40
         names, scores = _gram_table(*frequent.value)
         for batch in batches:
-            texts, ids = list(map(_tokens, batch.text)), batch.doc_id.to_list()
-            for piece in _pieces(texts):
-                gram, first = _grams(texts[piece])
+            ids = batch.doc_id.to_list()
+            for piece, texts in _pieces(batch.text, LOOKED_UP):
+                gram, first = _grams(texts)
                 at = _slot(gram)
                 hit = names[at] == gram
                 sums = np.add.reduceat(np.where(hit, scores[at], 0.0), first)
                 missed = np.flatnonzero(~hit)
                 others = np.split(gram[missed], np.searchsorted(missed, first[1:]))
                 out = []
-                for doc, tokens, score, rest_grams in zip(ids[piece], texts[piece], sums.tolist(), others, strict=True):
+                for doc, tokens, score, rest_grams in zip(ids[piece], texts, sums.tolist(), others, strict=True):
                     tokens.append(b"")
                     found = list(map(find, tokens))
                     rest = [t for t, f in zip(tokens, found, strict=True) if f is None]
