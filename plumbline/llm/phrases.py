@@ -3,9 +3,9 @@
 Frequent phrases are found length by length.  A phrase can only be frequent if both the
 phrase without its last word and the one without its first word are, so each round sends
 the frequent phrases of one length to all tasks as a double-array trie, and looks for
-places where two of them overlap.  In the end one trie of all candidates counts them:
-every word of the texts is the start of a walk, all walks take one byte at a time
-together, and the accepting states that they reach are added up.
+places where two of them overlap.  Every word of the texts is the start of a walk through the
+trie; all walks take one byte at a time together, and the accepting states that they reach
+are counted in each task and added up.
 """
 
 from __future__ import annotations
@@ -53,6 +53,7 @@ def build_trie(phrases: list[tuple[int, bytes]], languages: int) -> Trie:
     state = np.array([language for language, _ in phrases], np.int64)
     base, parent, phrase = (np.full(2 * len(text) + languages + 1024, fill, np.int32) for fill in (0, -1, -1))
     parent[:languages] = -2
+    tries = np.arange(257)
     live, depth, end = np.arange(len(phrases)), 0, languages
     while len(live):
         code, of = text[start[live] + depth].astype(np.int64), state[live]
@@ -64,9 +65,8 @@ def build_trie(phrases: list[tuple[int, bytes]], languages: int) -> Trie:
         slot = np.empty(len(owner), np.int64)
         for i, n in zip(first[children > 1].tolist(), children[children > 1].tolist(), strict=True):
             own = child[i:i + n]
-            at = max(end - 256, 0) - int(own[0])
-            while (parent[at + own] != -1).any():
-                at += 1
+            near = max(end - 256, 0) - int(own[0]) + tries
+            at = int(near[(parent[near[:, None] + own] == -1).all(1).argmax()])
             slot[i:i + n] = at + own
             parent[at + own], base[owner[i]] = owner[i], at
             end = max(end, at + int(own[-1]) + 1)
@@ -150,8 +150,12 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _longer(docs: DataFrame, phrases: list[tuple[int, bytes]], languages: dict[str, int], min_count: int) -> list[tuple[int, bytes]]:
-    """The phrases one word longer than ``phrases`` that may be frequent: two of these overlap in them often enough."""
+def _longer(docs: DataFrame, phrases: list[tuple[int, bytes]], languages: dict[str, int],
+            min_count: int) -> dict[tuple[int, bytes], int]:
+    """How often the phrases occur that are frequent and one word longer than ``phrases``.
+
+    Such a phrase stands where two of ``phrases`` overlap, so pairs of accepting states are counted.
+    """
     trie = docs.sparkSession.sparkContext.broadcast(build_trie(phrases, len(languages)))
 
     def overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,25 +170,8 @@ def _longer(docs: DataFrame, phrases: list[tuple[int, bytes]], languages: dict[s
     often = docs.mapInPandas(overlaps, "left long, right long, n long").groupBy("left", "right").agg(
         F.sum("n").alias("n")).where(F.col("n") >= min_count).toPandas()
     trie.destroy()
-    return sorted((phrases[a][0], phrases[a][1] + b" " + phrases[b][1].rpartition(b" ")[2])
-                  for a, b in zip(often.left.tolist(), often.right.tolist(), strict=True))
-
-
-def _counted(docs: DataFrame, phrases: list[tuple[int, bytes]], languages: dict[str, int]) -> np.ndarray:
-    """How often each phrase occurs."""
-    trie = docs.sparkSession.sparkContext.broadcast(build_trie(phrases, len(languages)))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = np.zeros(len(phrases), np.int64)
-        for text, start, language in _chunks(batches, languages):
-            n += np.bincount(walk(trie.value, text, start, language)[1], minlength=len(n))
-        yield pd.DataFrame({"phrase": np.flatnonzero(n), "n": n[n > 0]})
-
-    rows = docs.mapInPandas(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).toPandas()
-    trie.destroy()
-    total = np.zeros(len(phrases), np.int64)
-    total[rows.phrase] = rows.n
-    return total
+    return {(phrases[a][0], phrases[a][1] + b" " + phrases[b][1].rpartition(b" ")[2]): n
+            for a, b, n in zip(often.left.tolist(), often.right.tolist(), often.n.tolist(), strict=True)}
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = LONGEST) -> DataFrame:
@@ -201,17 +188,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = LONGE
     whole = words.phrase.map(len) == 0
     languages = {lang: i for i, lang in enumerate(sorted(words.lang[whole]))}
     total = {languages[lang]: n for lang, n in zip(words.lang[whole], words.n[whole], strict=True)}
-    newest = sorted((languages[lang], bytes(w)) for lang, w in zip(words.lang[~whole], words.phrase[~whole], strict=True))
-    found = []
-    for length in range(1, longest + 1):
-        if length > 1 and newest:
-            newest = _longer(docs, newest, languages, min_count)
-        found += newest
-    found.sort()
-    n = _counted(docs, found, languages) if found else []
+    newest = {(languages[lang], bytes(w)): n for lang, w, n in zip(words.lang[~whole], words.phrase[~whole], words.n[~whole], strict=True)}
+    found = dict(newest)
+    for _ in range(1, longest):
+        if newest:
+            newest = _longer(docs, sorted(newest), languages, min_count)
+            found |= newest
     names = list(languages)
-    rows = pd.DataFrame({"lang": [names[i] for i, _ in found], "phrase": [p.decode("utf-8", "replace") for _, p in found],
-                         "words": [p.count(b" ") + 1 for _, p in found], "f": n, "n": [total[i] for i, _ in found]})
+    rows = pd.DataFrame([(names[i], p.decode("utf-8", "replace"), p.count(b" ") + 1, f, total[i]) for (i, p), f in found.items()],
+                        columns=["lang", "phrase", "words", "f", "n"])
     schema = "lang string, phrase string, words int, f long, n long"
     return spark.createDataFrame(rows, schema) if found else spark.createDataFrame([], schema)
 
