@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbline.operators.bitemporal import FOREVER, adjacent_over_time
-from plumbline.operators.history import prefix_before
-from plumbline.plans.accounts import ACCOUNT_HISTORY_CTES, TRACKED, distinct_changes
+from plumbline.operators.history import as_of_join, prefix_before
+from plumbline.plans.accounts import TRACKED, account_history, distinct_changes
 from plumbline.plans.core import distinct_invoices
 from plumbline.session import new_run_dir
 from plumbline.sources import Extracts
@@ -78,6 +78,33 @@ def account_history_as_known(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def changed_after_loading(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The invoices that some change up to their sale reached too late: only these can have another version today."""
+    moments = changes.groupBy("account_id", "changed_at").agg(F.max("ingested_at").alias("arrived"))
+    moments = prefix_before(moments, "account_id", ["changed_at"], "arrived", "max", "earlier", "changed_at")
+    latest = moments.select("account_id", F.col("changed_at").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
+                            F.greatest("arrived", "earlier").alias("arrived"))
+    return as_of_join(invoices, latest, "account_id", "invoice_ts", ["arrived"], prefix="last_").where(
+        F.col("last_arrived") > F.col("loaded_at")).select(invoices.columns)
+
+
+def sales_keyed_to_wrong_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose account version was another one when they were loaded than it is by all changes known today."""
+    ex = Extracts(spark, folder)
+    changes = distinct_changes(ex, ("seq", "op", *TRACKED))
+    sold = distinct_invoices(ex).where(F.col("account_id").isNotNull()).select("invoice_id", "account_id", "invoice_ts", "loaded_at")
+    now = as_of_join(changed_after_loading(sold, changes), account_history(changes), "account_id", "invoice_ts", list(TRACKED), prefix="correct_")
+    then = history_as_known(changes).select(F.col("account_id").alias("_account"), *[F.col(c).alias(f"loaded_{c}") for c in AS_KNOWN_COLUMNS[1:]])
+    held = ((F.col("loaded_valid_from") <= F.col("invoice_ts"))
+            & (F.col("loaded_valid_to").isNull() | (F.col("loaded_valid_to") > F.col("invoice_ts")))
+            & (F.col("loaded_known_from") <= F.col("loaded_at"))
+            & (F.col("loaded_known_to").isNull() | (F.col("loaded_known_to") > F.col("loaded_at"))))
+    both = now.join(then, (F.col("account_id") == F.col("_account")) & held, "left")
+    loaded, correct = (F.struct(*[F.col(f"{side}_{c}").alias(c) for c in ("valid_from", *TRACKED)]) for side in ("loaded", "correct"))
+    return both.where(~loaded.eqNullSafe(correct)).select(
+        "invoice_id", "account_id", "loaded_valid_from", "loaded_segment", "correct_valid_from", "correct_segment")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)
 
 #: The history is rebuilt for every moment at which something of the account arrived; runs of equal versions are joined.
@@ -102,3 +129,16 @@ known AS (SELECT account_id, changed_at AS valid_from, vt AS valid_to, MIN(k) AS
 """
 
 HISTORY_AS_KNOWN_SQL = f"WITH {HISTORY_AS_KNOWN_CTES} SELECT * FROM known"
+
+WRONG_VERSION_SQL = f"""
+WITH {HISTORY_AS_KNOWN_CTES},
+i AS (SELECT DISTINCT ON (invoice_id) * FROM invoices WHERE account_id IS NOT NULL),
+v AS (SELECT invoice_id, i.account_id, a.valid_from AS lf, a.segment AS ls, b.valid_from AS cf, b.segment AS cs,
+             {{a: a.city, b: a.email, c: a.credit_limit}} AS lv, {{a: b.city, b: b.email, c: b.credit_limit}} AS cv
+      FROM i LEFT JOIN known a ON a.account_id = i.account_id AND a.valid_from <= invoice_ts AND (a.valid_to IS NULL OR a.valid_to > invoice_ts)
+                              AND a.known_from <= loaded_at AND (a.known_to IS NULL OR a.known_to > loaded_at)
+      LEFT JOIN known b ON b.account_id = i.account_id AND b.valid_from <= invoice_ts AND (b.valid_to IS NULL OR b.valid_to > invoice_ts)
+                       AND b.known_to IS NULL)
+SELECT invoice_id, account_id, lf, ls, cf, cs FROM v
+WHERE lf IS DISTINCT FROM cf OR ls IS DISTINCT FROM cs OR lv IS DISTINCT FROM cv
+"""
