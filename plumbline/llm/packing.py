@@ -44,9 +44,9 @@ class LevelArray:
     def add(self, piece: tuple, size: int) -> list | None:
         """Append ``piece`` to the best open or new sequence; return the sequence if that fills it."""
         top = self.length - size
-        change = self.counts[size:] - self.counts[:top + 1]  # half of what the sum of squares grows by, less one
-        change[0] = self.counts[size]  # a new sequence
-        change[-1] = -self.counts[top] - (0 if top else 1)  # a full sequence is no longer counted
+        change = 2 * (self.counts[size:] - self.counts[:top + 1])  # what the sum of squares grows by, less two
+        change[0] = 2 * self.counts[size] - 1  # a new sequence
+        change[-1] = -2 * self.counts[top] - 1  # a full sequence is no longer counted
         change[1:][self.counts[1:top + 1] == 0] = self.length * self.counts.sum() + 1
         level = int(change.argmin())
         sequence = []
