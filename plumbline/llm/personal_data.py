@@ -29,9 +29,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 URL = re.compile(r"[^\s<>\"'|]+")
 #: What may stand between a cue and the value that it announces.
 ACCOUNT = re.compile(r"[\"']?\s*[:=]\s*[\"']?([A-Za-z0-9_./+=-]{8,})")
+IBAN = re.compile(r"[\"']?\s*(?:[:=]\s*)?[\"']?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 KEY_ID = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 SCHEMES = ("http://", "https://", "ftp://")
-CUES = ("token", "password", "secret", "api_key", "apikey", "iban", "account", "login", "user_id")
+CUES = ("token", "password", "secret", "api_key", "apikey", "account", "login", "user_id")
 KEY_PREFIXES = ("AKIA", "ASIA")
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType()), T.StructField("value", T.StringType())]))
@@ -40,7 +41,7 @@ SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Struc
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for kind, words in (("email", "@"), ("phone", "+"), ("number", "0123456789"), ("url", SCHEMES), ("key", KEY_PREFIXES),
-                        ("account", {c for cue in CUES for c in (cue, cue.upper(), cue.capitalize())})):
+                        ("iban", ("iban", "IBAN", "Iban")), ("account", {c for cue in CUES for c in (cue, cue.upper(), cue.capitalize())})):
         for word in words:
             found.add_word(word, (kind, len(word)))
     found.make_automaton()
@@ -56,6 +57,16 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the bank account number from ``start`` ends: the last word before ``end`` that leaves valid check digits."""
+    while end > start:
+        number = text[start:end].replace(" ", "")
+        if len(number) >= 15 and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+            return end
+        end = text.rfind(" ", start, end)
+    return None
+
+
 def _only_digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -97,6 +108,9 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
             if last >= done["account"] and (m := KEY_ID.match(text, last + 1)):
                 spans.append(("account", last + 1 - length, m.end()))
                 done["account"] = m.end()
+        elif anchor == "iban" and last >= done["account"] and (m := IBAN.match(text, last + 1)) and (end := iban_end(text, *m.span(1))):
+            spans.append(("account", m.start(1), end))
+            done["account"] = end
         elif last >= done["account"] and (m := ACCOUNT.match(text, last + 1)) and _only_digits(m[1]):
             spans.append(("account", *m.span(1)))
             done["account"] = m.end()
