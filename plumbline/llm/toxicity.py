@@ -26,11 +26,12 @@ from plumbline.llm.corpus import fold, read_table
 TAIL = bytes(range(128, 148))
 #: Words in each dictionary.
 TOXIC_WORDS, ORDINARY_WORDS = 1_000, 2_000
-SETTINGS = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 5, "window_log": 17, "hash_log": 12, "chain_log": 12}
+#: The tables have room for every position of a dictionary; in smaller ones later words displace earlier ones.
+SETTINGS = {"strategy": zstandard.STRATEGY_DFAST, "min_match": 5, "window_log": 17, "hash_log": 17, "chain_log": 17}
 #: Shorter words are too common in either kind of text to tell them apart.
 MIN_LETTERS = 4
 EDGES = ".,;:!?\"'()[]"
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 @dataclass(frozen=True)

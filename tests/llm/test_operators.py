@@ -80,6 +80,31 @@ def test_personal_data_equals_plain_search(text):
     assert {k: [s[1:] for s in got if s[0] == k] for k in want} == want
 
 
+@pytest.mark.parametrize(("text", "found"), [
+    # Published sample numbers, not real accounts; the last but one has a wrong check digit.
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC", "DE89 3704 0044 0532 0130 00"), ("iban GB29 NWBK 6016 1331 9268 19.", "GB29 NWBK 6016 1331 9268 19"),
+    ("IBAN=AT611904300234573201 PAID", "AT611904300234573201"), ("Iban: AT61 1904 3002 3457 3201 PAID", "AT61 1904 3002 3457 3201"),
+    ("IBAN: DE88 3704 0044 0532 0130 00", None), ("iban" + " " * 200_000, None)])
+def test_bank_account_numbers_may_hold_spaces(text, found):
+    assert [text[a:b] for kind, a, b in personal_data.find_spans(text, personal_data._automaton()) if kind == "account"] == [found] * bool(found)
+
+
+def test_each_piece_leaves_the_smallest_sum_of_squares():
+    rng, length = random.Random(3), 12
+    levels = packing.LevelArray(length)
+    for i in range(3_000):
+        size, before = rng.randint(1, length - 1), levels.counts.copy()
+        options = []
+        for level in range(length - size + 1):
+            if level == 0 or before[level]:
+                after = before.copy()
+                after[level] -= level > 0
+                after[level + size] += level + size < length
+                options.append((after ** 2).sum())
+        levels.add((i,), size)
+        assert (levels.counts ** 2).sum() == min(options)
+
+
 def test_pieces_hold_every_token_once(spark, odd):
     from tokenizers import Tokenizer
 
@@ -178,6 +203,13 @@ def test_toxic_words_are_learned(spark):
     assert scores[999] < 0.7 and scores[1000] < 0.7
 
 
+def test_every_dictionary_word_is_found():
+    words = sorted({w for w in prose(8, 9_000).split() if len(w) == 8})[:1_000]
+    toxic, ordinary = words[:300], words[300:]
+    gain = toxicity._Gain(toxicity.Model(toxic, ordinary))
+    assert min(gain[w] for w in toxic) > 0 > max(gain[w] for w in ordinary)
+
+
 def test_word_shares_and_byte_probabilities(spark, odd):
     got = {r.doc_id: r for r in scoring.score_texts(odd, F.col("doc_id") != 6).collect()}
     learned = [w for r in odd.collect() if r.doc_id != 6 for w in [*(r.text or "").lower().split(), ""]]
