@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions import utc_date
-from plumbline.plans.accounts import HISTORY_COLUMNS, account_history, distinct_changes
+from plumbline.operators.history import versions_from_changes
+from plumbline.plans.accounts import HISTORY_COLUMNS, TRACKED, account_history, distinct_changes
 from plumbline.plans.core import SALES_FACT_COLUMNS, sales_fact
 from plumbline.plans.quality import expected_line_amount
 from plumbline.plans.sales import SALES_FACT_CTES, read_sales_fact, write_sales_fact
@@ -122,24 +122,32 @@ def apply_arrival_day(log: DataFrame, day: dt.date, table: str) -> None:
     write_epoch(account_history(so_far), (day - EPOCH).days, table)
 
 
+def apply_arrivals(log: DataFrame, table: str) -> None:
+    """Apply the batches of all arrival days in the log, with what ``apply_arrival_day`` writes for each.
+
+    A batch reads the log and not what other batches wrote, so the whole backlog is one job:
+    an account's changes meet only the days on which that account had arrivals.
+    """
+    touched = log.select("account_id", F.col("arrived").alias("_day")).distinct()
+    so_far = log.join(touched, "account_id").where(F.col("arrived") <= F.col("_day")).withColumn(
+        "_batch", F.struct("account_id", F.unix_date("_day").alias("epoch")))
+    versions = versions_from_changes(so_far, "_batch", "changed_at", "seq", TRACKED, op="op")
+    versions.select("_batch.*", *[c for c in HISTORY_COLUMNS if c != "account_id"]).select(*HISTORY_COLUMNS, "epoch").hint(
+        "rebalance", "epoch").write.mode("overwrite").partitionBy("epoch").parquet(table)
+
+
 def history_after(log: DataFrame, day: dt.date, table: str) -> DataFrame:
     """The account history as it stood after the batch of ``day``."""
     last = log.where(F.col("arrived") <= F.lit(day)).groupBy("account_id").agg(F.unix_date(F.max("arrived")).alias("epoch"))
     return log.sparkSession.read.parquet(table).join(last, ["account_id", "epoch"]).select(*HISTORY_COLUMNS)
 
 
-def incremental_history_rebuild(spark: SparkSession, folder: str, at_once: int = 12) -> DataFrame:
-    """Keep the account history current by one batch for every UTC day of arrivals; return the final table.
-
-    A batch reads the log and not what other batches wrote, so ``at_once`` days of a
-    backlog are submitted together; the number of days is bounded by the calendar.
-    """
+def incremental_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the account history current by one batch for every UTC day of arrivals; return the final table."""
     root = new_run_dir(spark, "incremental_history_rebuild")
     log, table = arrival_log(Extracts(spark, folder), f"{root}/log"), f"{root}/versions"
-    days = [r.arrived for r in log.select("arrived").distinct().orderBy("arrived").collect()]
-    with ThreadPoolExecutor(at_once) as pool:
-        list(pool.map(lambda day: apply_arrival_day(log, day, table), days))
-    return history_after(log, days[-1], table)
+    apply_arrivals(log, table)
+    return history_after(log, log.agg(F.max("arrived")).first()[0], table)
 
 
 # ---------------------------------------------------------------- incremental sales load
