@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,9 @@ from plumbline.streaming.epochs import write_epoch
 
 EPOCH = dt.date(1970, 1, 1)
 
+#: Months of a backlog of sales that are rewritten side by side.
+MONTHS_AT_ONCE = 8
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
@@ -160,24 +165,34 @@ def incremental_sales_load_to(ex: Extracts, fact_path: str) -> DataFrame:
     their lines), by dynamic partition overwrite: months the day does not
     touch stay as they are, a late invoice lands in its own month, and a
     rerun of a batch changes nothing.  A line's fact row depends only on its
-    invoice and the masters, so the fact is derived once (checkpointed) and
-    each batch is a single filtered write.  ``batches`` counts the batches
-    that rewrote each month.
+    invoice and the masters, so the fact is derived once and staged by month, in
+    order of arrival; a batch reads only the months that it rewrites.  Months share
+    no rows, so several are replayed at once, each through its batches in order.
+    ``batches`` counts the batches that rewrote each month.
     """
     spark = ex.spark
     checkpoint_dir(spark)
+    staged = os.path.join(new_run_dir(spark, "staged_sales"), "fact")
     load_day = utc_date("loaded_at")
     arrival = ex.invoices.select("invoice_id", load_day.alias("_arrived")).groupBy("invoice_id").agg(
         F.min("_arrived").alias("_arrived"))
-    fact = sales_fact(ex).join(arrival, "invoice_id").hint("rebalance", "invoice_month").checkpoint()
+    sales_fact(ex).join(arrival, "invoice_id").hint("rebalance", "invoice_month").sortWithinPartitions(
+        "invoice_month", "_arrived").write.partitionBy("invoice_month").parquet(staged)
+    fact = spark.read.parquet(staged)
     # Every invoice arriving on a day touches its month, with or without lines.
     touched = arrival.join(ex.invoices.select("invoice_id", F.trunc(utc_date("invoice_ts"), "month").alias(
         "invoice_month")), "invoice_id").select("_arrived", "invoice_month").distinct().checkpoint()
-    days = [r[0] for r in touched.select("_arrived").distinct().orderBy("_arrived").collect()]
-    for day in days:
-        months = touched.where(F.col("_arrived") == F.lit(day)).select("invoice_month")
-        batch = fact.where(F.col("_arrived") <= F.lit(day)).join(F.broadcast(months), "invoice_month", "left_semi")
-        write_sales_fact(batch.drop("_arrived"), fact_path, cluster=False)
+    days = defaultdict(list)
+    for day, month in touched.where(F.col("invoice_month").isNotNull()).collect():
+        days[month].append(day)
+
+    def replay(month: dt.date) -> None:
+        for day in sorted(days[month]):
+            batch = fact.where((F.col("invoice_month") == F.lit(month)) & (F.col("_arrived") <= F.lit(day)))
+            write_sales_fact(batch.drop("_arrived"), fact_path, cluster=False)
+
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        list(pool.map(replay, sorted(days)))
     rewrites = touched.groupBy("invoice_month").agg(F.count(F.lit(1)).alias("batches"))
     final = read_sales_fact(spark, fact_path).groupBy("invoice_month").agg(
         F.count(F.lit(1)).alias("lines"),
