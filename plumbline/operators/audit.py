@@ -104,9 +104,12 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
 
 def unused_parents(parent: DataFrame, parent_col: str, child: DataFrame, child_col: str,
                    check_name: str) -> DataFrame:
-    """Distinct parent keys no child row refers to."""
+    """Distinct parent keys no child row refers to.
+
+    Child keys are made distinct before they are dealt out, so a key with many rows fills no task.
+    """
     keys = parent.select(F.col(parent_col).alias("parent_id")).where(F.col("parent_id").isNotNull()).distinct()
-    used = child.select(F.col(child_col).alias("parent_id")).where(F.col("parent_id").isNotNull())
+    used = child.select(F.col(child_col).alias("parent_id")).where(F.col("parent_id").isNotNull()).distinct()
     return keys.join(used, "parent_id", "left_anti").select(F.lit(check_name).alias("check_name"), "parent_id")
 
 
