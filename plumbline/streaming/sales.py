@@ -1,100 +1,54 @@
 """Join invoice headers and invoice lines that both arrive as streams, in any order.
 
-A line waits in the state of its invoice, for as long as it takes, and leaves it when the
-header comes; of an invoice that has come only the header is kept.  Every line that arrives
-is written with what is known of its invoice.  Readers take the latest row of each line, so
-corrections replace what they correct, while redeliveries and replayed batches change nothing.
+Every line that arrives is written with what is known of its invoice.  A line without one
+waits in the table, for as long as it takes, and is written again when the header comes.
+Readers take the latest row of each line, so corrections replace what they correct, while
+redeliveries and replayed batches change nothing.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from plumbline.operators.rows import latest_per_key
-from plumbline.sources import extract_schema
-from plumbline.streaming.epochs import write_epoch
+from plumbline.streaming.epochs import append_unseen, write_epoch
 from plumbline.streaming.jobs import apply_batches, read_landing
 
-# Functions of this module run inside Python workers; ship them by value so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 HEADER = ("store_id", "account_id", "invoice_ts", "currency", "status")
 LINE = ("product_id", "quantity", "line_amount")
 KEY = ("invoice_id", "line_no")
 
 
-def _packed(columns: tuple[str, ...]):
-    """The columns as one text that Python only hands through, so that ids and amounts stay exact."""
-    return F.to_json(F.struct(*[F.unix_micros(c).alias(c) if c.endswith("_ts") else F.col(c) for c in columns]))
+def arrivals(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Both streams as one: an invoice row has no ``line_no``."""
+    return invoices.select("invoice_id", *HEADER, "loaded_at").unionByName(
+        lines.select(*KEY, *LINE, "loaded_at"), allowMissingColumns=True)
 
 
-def arrivals(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Both streams as one: an invoice row has ``header``, a line row has ``line``."""
-    heads = invoices.select("invoice_id", F.lit(None).cast("int").alias("line_no"), F.lit(0).cast("bigint").alias("loaded"),
-                            F.lit(None).cast("string").alias("line"), _packed(HEADER).alias("header"))
-    return heads.unionByName(lines.select(
-        "invoice_id", "line_no", F.unix_micros("loaded_at").alias("loaded"), _packed(LINE).alias("line"),
-        F.lit(None).cast("string").alias("header")))
-
-
-def meet(key: tuple[Any, ...], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Give the lines of one invoice their header, or keep them until it comes."""
-    header, waiting = state.get if state.exists else (None, [])
-    known = header is not None
-    lines = []
-    for frame in frames:
-        for head, line_no, loaded, line in zip(frame["header"].tolist(), frame["line_no"].tolist(),
-                                               frame["loaded"].tolist(), frame["line"].tolist(), strict=True):
-            if isinstance(head, str):
-                header = header or head
-            else:
-                lines.append((int(line_no), int(loaded), line))
-    if header is None:
-        latest = {}
-        for line in sorted([*map(tuple, waiting), *lines]):
-            latest[line[0]] = line
-        state.update((None, list(latest.values())))
-    elif not known:
-        lines += map(tuple, waiting)
-        state.update((header, []))
-    if lines:
-        yield pd.DataFrame({"invoice_id": key[0], "line_no": [n for n, _, _ in lines], "loaded": [t for _, t, _ in lines],
-                            "line": [text for _, _, text in lines], "header": header})
-
-
-def _unpacked(rows: DataFrame) -> DataFrame:
-    def ddl(extract: str, columns: tuple[str, ...]) -> str:
-        types = extract_schema(extract)
-        return ", ".join(f"{c} {'bigint' if c.endswith('_ts') else types[c].dataType.simpleString()}" for c in columns)
-
-    head, line = F.from_json("header", ddl("invoices", HEADER)), F.from_json("line", ddl("invoice_lines", LINE))
-    return rows.withColumn("h", head).withColumn("l", line).select(
-        *KEY, *[F.timestamp_micros(f"h.{c}").alias(c) if c.endswith("_ts") else F.col(f"h.{c}") for c in HEADER],
-        *[f"l.{c}" for c in LINE], F.timestamp_micros("loaded").alias("loaded_at"), F.col("header").isNotNull().alias("has_invoice"))
+def apply_sales_batch(batch: DataFrame, epoch_id: int, table: str) -> None:
+    """Write the lines of one batch, and those that waited for an invoice in it.
+
+    The invoices that have come are kept beside the table, in ``<table>_invoices``.
+    """
+    spark = batch.sparkSession
+    append_unseen(batch.where("line_no IS NULL").select("invoice_id", *HEADER, "loaded_at"), epoch_id, f"{table}_invoices",
+                  "invoice_id", "loaded_at")
+    heads = spark.read.parquet(f"{table}_invoices").where(F.col("epoch") <= epoch_id).withColumn("has_invoice", F.lit(True))
+    lines = batch.where("line_no IS NOT NULL").select(*KEY, *LINE, "loaded_at")
+    out = lines.join(heads.drop("loaded_at", "epoch"), "invoice_id", "left").withColumn("has_invoice", F.col("has_invoice").isNotNull())
+    if epoch_id:
+        waiting = spark.read.parquet(table).where((F.col("epoch") < epoch_id) & ~F.col("has_invoice")).select(*KEY, *LINE, "loaded_at")
+        out = out.unionByName(waiting.join(heads.where(F.col("epoch") == epoch_id).drop("loaded_at", "epoch"), "invoice_id"))
+    write_epoch(out, epoch_id, table)
 
 
 def stream_sales_lines(spark: SparkSession, invoice_landing: str, line_landing: str, table: str, checkpoint: str,
                        files_per_batch: int | None = None) -> None:
-    """Load the lines that have arrived, with their invoice where it has arrived too.
-
-    Lines of an invoice share one state, so an invoice is expected to have a moderate number of lines.
-    """
+    """Load the lines that have arrived, with their invoice where it has arrived too."""
     rows = arrivals(read_landing(spark, invoice_landing, "invoices", files_per_batch),
                     read_landing(spark, line_landing, "invoice_lines", files_per_batch))
-    met = rows.groupBy("invoice_id").applyInPandasWithState(
-        meet, "invoice_id bigint, line_no int, loaded bigint, line string, header string",
-        "header string, waiting array<struct<line_no: int, loaded: bigint, line: string>>", "append",
-        GroupStateTimeout.NoTimeout)
-    apply_batches(met, lambda batch, epoch_id: write_epoch(_unpacked(batch), epoch_id, table), checkpoint)
+    apply_batches(rows, lambda batch, epoch_id: apply_sales_batch(batch, epoch_id, table), checkpoint)
 
 
 def _latest(spark: SparkSession, table: str) -> DataFrame:

@@ -35,6 +35,7 @@ def _run(spark, headers: list[list[tuple]], lines: list[list[tuple]], stops: tup
         land(spark, two, lines[done:stop], "invoice_lines", done)
         done = stop
         stream_sales_lines(spark, one, two, os.path.join(root, "table"), os.path.join(root, "checkpoint"), files)
+    assert not os.path.exists(os.path.join(root, "checkpoint", "state"))  # lines wait in the table, not in a state of each invoice
     waiting = write_waiting_lines(spark, os.path.join(root, "table"), os.path.join(root, "waiting"))
     return sorted(map(tuple, sales_lines_table(spark, os.path.join(root, "table")).collect())), waiting.collect()
 
