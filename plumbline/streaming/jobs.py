@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.functions import whole_seconds_between
+from plumbline.operators.rows import latest_per_key
 from plumbline.plans.accounts import HISTORY_COLUMNS, TRACKED, account_history
 from plumbline.sources import extract_schema
-from plumbline.streaming.epochs import append_unseen, read_latest, write_epoch
+from plumbline.streaming.epochs import append_unseen, write_epoch
 from plumbline.streaming.hourly import STORE_MOVES, STORE_SALES, apply_hourly_batch
 
 
@@ -114,26 +115,21 @@ def stream_running_stock(spark: SparkSession, landing: str, table: str, checkpoi
 
 
 def latest_account_changes(changes: DataFrame) -> DataFrame:
-    """Per account, the change with the greatest (changed_at, seq) seen so far.
-
-    ``max_by`` is idempotent, so redeliveries and changes older than the stored
-    one leave the row as it is, and no deduplication state is needed.
-    """
-    latest = F.max_by(F.struct("op", *TRACKED, "changed_at"), F.struct("changed_at", "seq"))
-    return changes.groupBy("account_id").agg(latest.alias("_c")).select(
-        "account_id", "_c.op", *[f"_c.{c}" for c in TRACKED], F.col("_c.changed_at").alias("last_changed_at"))
+    """Per account, the change with the greatest (changed_at, seq); redeliveries change nothing."""
+    return latest_per_key(changes.select("account_id", "op", *TRACKED, "changed_at", "seq"), ["account_id"], ["changed_at", "seq"])
 
 
 def stream_current_accounts(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             files_per_batch: int | None = None) -> None:
-    run_available(upsert_stream(latest_account_changes(read_landing(spark, landing, "account_changes",
-                                                                    files_per_batch)), table, checkpoint))
+    """Upsert the latest change of each account in every batch; ``current_accounts`` merges them."""
+    apply_batches(read_landing(spark, landing, "account_changes", files_per_batch),
+                  lambda batch, epoch_id: write_epoch(latest_account_changes(batch), epoch_id, table), checkpoint)
 
 
 def current_accounts(spark: SparkSession, table: str) -> DataFrame:
     """The type 1 account table: latest change per account, deleted accounts left out."""
-    return read_latest(spark, table, ["account_id"]).where(F.col("op") != "D").select(
-        "account_id", *TRACKED, "last_changed_at")
+    return latest_account_changes(spark.read.parquet(table)).where(F.col("op") != "D").select(
+        "account_id", *TRACKED, F.col("changed_at").alias("last_changed_at"))
 
 
 # ---------------------------------------------------------------- history repaired per micro-batch

@@ -109,6 +109,7 @@ def test_current_accounts_ignore_older_changes_and_apply_deletes(spark):
     land(spark, landing, batches, "account_changes")
     table, ckpt = os.path.join(root, "cur"), os.path.join(root, "ck")
     jobs.stream_current_accounts(spark, landing, table, ckpt, 1)
+    assert not os.path.exists(os.path.join(ckpt, "state"))  # the table holds what is known of an account, no state store does
     got = {r.account_id: (r.segment, r.last_changed_at) for r in jobs.current_accounts(spark, table).collect()}
     assert got == {1: ("trade", dt.datetime(2025, 3, 1, 5))}
 
