@@ -12,8 +12,9 @@ The plain model gives every word its add-one share of all words.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +35,8 @@ WORDS_IN_TASK = 400_000
 HEAD_GRAMS, SLOT_BITS = 2_000_000, 22
 #: Characters of text that a task counts and looks up at once, and rows of grams that it weighs.
 COUNTED, LOOKED_UP, GRAM_ROWS = 1 << 22, 1 << 19, 1 << 17
+#: Contexts are dealt over 2^BLOCK_BITS blocks, and a task adds up this many counts before it hands them on.
+BLOCK_BITS, SUMMED = 12, 1 << 21
 
 
 def _tokens(text: str | None) -> list[bytes]:
@@ -132,6 +135,69 @@ def _mix(levels: list[Level], state: np.ndarray) -> np.ndarray:
     return state
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes, the first byte of each before the second of any: alike bytes compress well."""
+    return values.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _add_up(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order with their whole counts."""
+    order = np.argsort(gram)
+    gram = gram[order]
+    first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+    return gram[first], np.add.reduceat(n[order], first)
+
+
+def _context(gram: np.ndarray) -> np.ndarray:
+    """The last TOP bytes before the last one."""
+    return gram >> 8 & (1 << 8 * TOP) - 1
+
+
+def _deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counted grams in blocks; those that share a context are in blocks of one number."""
+    def blocks(held: list[pd.DataFrame]) -> pd.DataFrame:
+        gram, n = _add_up(*(np.concatenate([b[c].to_numpy(np.int64) for b in held]) for c in ("gram", "n")))
+        block = _slot(_context(gram)) >> SLOT_BITS - BLOCK_BITS
+        order = np.argsort(block, kind="stable")
+        numbers, first = np.unique(block[order], return_index=True)
+        parts = [[_planes(part) for part in np.split(values[order], first[1:])] for values in (gram, n)]
+        return pd.DataFrame({"block": numbers, "gram": parts[0], "n": parts[1]})
+
+    held, size = [], 0
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+            size += len(batch)
+        if size >= SUMMED:
+            yield blocks(held)
+            held, size = [], 0
+    if size:
+        yield blocks(held)
+
+
+def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct grams of each block with their whole counts, context by context; equal block numbers come together."""
+    def whole(held: list[tuple[bytes, bytes]]) -> pd.DataFrame:
+        gram, n = _add_up(*(np.concatenate([_numbers(planes) for planes in column]) for column in zip(*held, strict=True)))
+        order = np.argsort(_context(gram), kind="stable")
+        return pd.DataFrame({"gram": gram[order], "n": n[order]})
+
+    held, number = [], None
+    for batch in batches:
+        for block, gram, n in zip(batch.block, batch.gram, batch.n, strict=True):
+            if held and block != number:
+                yield whole(held)
+                held = []
+            held.append((gram, n))
+            number = block
+    if held:
+        yield whole(held)
+
+
 def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct grams in order and their counts; those that share their last TOP bytes of context come together."""
     def ordered(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -144,8 +210,8 @@ def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarra
         size += len(batch)
         if size >= full:
             rows = pd.concat(held)
-            context = rows.gram.to_numpy() >> 8 & (1 << 8 * TOP) - 1
-            cut = int(np.searchsorted(context, context[-1]))
+            context = _context(rows.gram.to_numpy())
+            cut = int(np.flatnonzero(np.append(True, context != context[-1]))[-1])
             if cut:
                 yield ordered(rows[:cut])
             held, size = [rows[cut:]], len(rows) - cut
@@ -155,24 +221,36 @@ def _whole_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarra
 
 
 def _pack(**columns: np.ndarray) -> pd.DataFrame:
-    """One row that holds whole columns as bytes, half as large as a row for each value."""
-    return pd.DataFrame({name: [values.tobytes()] for name, values in columns.items()})
+    """One row that holds whole columns as bytes, much smaller than a row for each value.
+
+    Whole numbers are compressed: grams come in order, and nearly all counts are small.
+    """
+    return pd.DataFrame({name: [values.tobytes() if name == "score" else zlib.compress(_planes(values), 1)]
+                         for name, values in columns.items()})
+
+
+def _unpack(name: str, packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.float32) if name == "score" else _numbers(zlib.decompress(packed))
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
-    types = {"gram": np.int64, "n": np.int64, "score": np.float32}
     for batch in batches:
         for row in batch.to_dict("records"):
-            yield tuple(np.frombuffer(values, types[name]) for name, values in row.items())
+            yield tuple(_unpack(name, packed) for name, packed in row.items())
 
 
-def code_grams(grams: DataFrame) -> DataFrame:
-    """Blocks of the distinct ``grams`` (gram, n) with the log10 probability of their last byte after the others."""
+def code_grams(rows: DataFrame, count: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]] = iter) -> DataFrame:
+    """Blocks of distinct grams with their counts and the log10 probability of their last byte after the others.
+
+    ``count`` turns batches of ``rows`` into counted grams (gram, n); by default the rows are such grams.
+    A gram may be counted in several places.  Its counts are added up where its context is weighed,
+    so grams move once.
+    """
     def bottom(gram: np.ndarray, n: np.ndarray):
         return _weigh(gram, n, np.zeros((8, len(gram))), DEPTH, TOP)
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for gram, n in _whole_contexts(batches):
+        for gram, n in _whole_contexts(_whole_blocks(batches)):
             yield _pack(gram=gram, n=n)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,9 +258,8 @@ def code_grams(grams: DataFrame) -> DataFrame:
             _, gram, n, deeper = bottom(gram, n)
             yield pd.DataFrame({"gram": gram, "n": n} | {f"d{i}": d for i, d in enumerate(deeper)})
 
-    context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * TOP) - 1)
-    together = stored(grams.select("gram", "n").repartition(context).sortWithinPartitions(context)
-                      .mapInPandas(gather, "gram binary, n binary"))
+    dealt = rows.mapInPandas(lambda batches: _deal(count(batches)), "block int, gram binary, n binary")
+    together = stored(dealt.repartition("block").sortWithinPartitions("block").mapInPandas(gather, "gram binary, n binary"))
     sums = [f"d{i}" for i in range(8)]
     top = (together.mapInPandas(summarise, "gram long, n long, " + ", ".join(f"{d} double" for d in sums))
            .groupBy("gram").agg(F.sum("n").alias("n"), *(F.sum(d).alias(d) for d in sums)).toPandas().sort_values("gram"))
@@ -190,7 +267,7 @@ def code_grams(grams: DataFrame) -> DataFrame:
     if len(short):
         levels = _weigh(short, top.n.to_numpy(np.int64), top[sums].to_numpy(float).T, TOP - 1, 0)[0]
         state = _mix(levels, np.array([0.5, 0, 1])[:, None, None] * np.ones((1, 8, 1)))
-    shared = grams.sparkSession.sparkContext.broadcast((short, state))
+    shared = rows.sparkSession.sparkContext.broadcast((short, state))
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         short, state = shared.value
@@ -213,7 +290,7 @@ def _frequent_grams(coded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for (n,) in _blocks(batches):
             yield pd.DataFrame({"n": n})
 
-    size, least = coded.agg(F.coalesce(F.sum(F.octet_length("gram")), F.lit(0))).first()[0] // 8, -1
+    size, least = coded.agg(F.coalesce(F.sum(F.octet_length("score")), F.lit(0))).first()[0] // 4, -1
     if size > HEAD_GRAMS:
         least = coded.select("n").mapInPandas(counts, "n long").agg(F.percentile_approx("n", 1 - HEAD_GRAMS / size, 10_000)).first()[0]
 
@@ -222,7 +299,7 @@ def _frequent_grams(coded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             yield _pack(gram=gram[n > least], n=n[n > least], score=score[n > least])
 
     rows = coded.mapInPandas(frequent, "gram binary, n binary, score binary").collect()
-    gram, n, score = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (("gram", np.int64), ("n", np.int64), ("score", np.float32)))
+    gram, n, score = (np.concatenate([np.empty(0, t), *(_unpack(c, r[c]) for r in rows)]) for c, t in (("gram", np.int64), ("n", np.int64), ("score", np.float32)))
     order = np.argsort(n, kind="stable")
     return gram[order], score[order]
 
@@ -278,8 +355,7 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     head = words.where(F.octet_length("word") <= MAX_WORD).orderBy(F.desc("n"), "word").limit(HEAD_WORDS)
     word_table = spark.sparkContext.broadcast({bytes(r.word): (r.n > 0, math.log10(r.n + 1)) for r in head.collect()})
-    grams = stored(marked.mapInPandas(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
-    coded = stored(code_grams(grams))
+    coded = stored(code_grams(marked, _count_grams))
     frequent = spark.sparkContext.broadcast(_frequent_grams(coded))
 
     def others_coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -247,6 +248,21 @@ def test_grams_of_one_context_stay_together(monkeypatch):
     assert sum(len(set(gram >> 8)) for gram in pieces) == len(set(context))
 
 
+def test_counts_of_a_gram_are_added_up_where_it_is_coded(spark):
+    rng = random.Random(3)
+    counted = [(rng.randrange(9) << 40 | rng.randrange(4) << 8 | rng.randrange(5), rng.randrange(1 << 33)) for _ in range(400)]
+    whole = Counter()
+    for gram, n in counted:
+        whole[gram] += n
+
+    def code(rows):
+        blocks = scoring._blocks([scoring.code_grams(spark.createDataFrame(rows, "gram long, n long").repartition(7)).toPandas()])
+        return {(g, n): s for block in blocks for g, n, s in zip(*(column.tolist() for column in block), strict=True)}
+
+    got = code(counted)
+    assert got.keys() == set(whole.items()) and got == pytest.approx(code(list(whole.items())))
+
+
 def test_scores_depend_on_the_words_before(spark):
     pairs = [("salt", "pepper"), ("bread", "butter"), ("cup", "saucer"), ("lock", "key")]
     rng = random.Random(5)
