@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.operators.rows import latest_per_key
-
 
 def write_epoch(batch: DataFrame, epoch_id: int, table: str) -> None:
     """Write one micro-batch as partition ``epoch=<id>``; a replayed batch replaces its own partition."""
@@ -16,8 +14,14 @@ def write_epoch(batch: DataFrame, epoch_id: int, table: str) -> None:
 
 
 def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
-    """Current rows of an epoch table: per key, the row of the latest epoch that wrote it."""
-    return latest_per_key(spark.read.parquet(table), keys, "epoch").drop("epoch")
+    """Current rows of an epoch table: per key, the row of the latest epoch that wrote it.
+
+    An epoch holds a key once, so each column can be taken by itself, which spares Spark a sort.
+    """
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c not in (*keys, "epoch")]
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "epoch").alias(c) for c in values]).select(
+        *[c for c in rows.columns if c != "epoch"])
 
 
 def append_unseen(batch: DataFrame, epoch_id: int, table: str, key: str, arrival: str) -> None:

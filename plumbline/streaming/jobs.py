@@ -90,28 +90,31 @@ def stream_quarantine_late_moves(spark: SparkSession, landing: str, out: str, ch
 
 # ---------------------------------------------------------------- upserts (merge on read)
 
-def upsert_stream(updates: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Upsert the rows a stateful aggregation updates in each micro-batch into an epoch table."""
-    return (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, epoch_id: write_epoch(df, epoch_id, table))
-            .trigger(availableNow=True).start())
+def apply_stock_batch(batch: DataFrame, epoch_id: int, table: str) -> None:
+    """Log the moves of one batch that are new, and write the running totals of the stocks they change.
 
-
-def running_stock(moves: DataFrame) -> DataFrame:
-    """Running on-hand, move count and last move time per store and product over distinct moves.
-
-    Every move_id is remembered, so the state store should be the one on disk that
-    ``build_session`` sets.
+    The log of distinct moves lies beside the table, in ``<table>_moves``, so nothing has to be
+    held in memory between batches.
     """
-    return moves.dropDuplicates(["move_id"]).groupBy("store_id", "product_id").agg(
+    spark, log = batch.sparkSession, f"{table}_moves"
+    moves = batch.select("move_id", "store_id", "product_id", "quantity", "moved_at", F.lit(False).alias("logged"))
+    if epoch_id:
+        known = spark.read.parquet(log).where(F.col("epoch") < epoch_id).select("move_id", F.lit(True).alias("logged"))
+        moves = moves.unionByName(known, allowMissingColumns=True)
+    new = moves.groupBy("move_id").agg(*[F.first(c).alias(c) for c in ("store_id", "product_id", "quantity", "moved_at")],
+                                       F.max("logged").alias("logged")).where("NOT logged")
+    write_epoch(new.drop("logged"), epoch_id, log)
+    totals = spark.read.parquet(log).where(F.col("epoch") <= epoch_id).groupBy("store_id", "product_id").agg(
         F.sum("quantity").cast("bigint").alias("on_hand"), F.count(F.lit(1)).alias("moves"),
-        F.max("moved_at").alias("last_moved_at"))
+        F.max("moved_at").alias("last_moved_at"), F.max("epoch").alias("changed"))
+    write_epoch(totals.where(F.col("changed") == epoch_id).drop("changed"), epoch_id, table)
 
 
 def stream_running_stock(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          files_per_batch: int | None = None) -> None:
-    run_available(upsert_stream(running_stock(read_landing(spark, landing, "stock_moves", files_per_batch)),
-                                table, checkpoint))
+    """Running on-hand, move count and last move time per store and product, each move counted once."""
+    apply_batches(read_landing(spark, landing, "stock_moves", files_per_batch),
+                  lambda batch, epoch_id: apply_stock_batch(batch, epoch_id, table), checkpoint)
 
 
 def latest_account_changes(changes: DataFrame) -> DataFrame:

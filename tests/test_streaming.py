@@ -88,6 +88,7 @@ def test_running_stock_and_quarantine_survive_redelivery_and_restart(spark):
     got = {(r.store_id, r.product_id): (r.on_hand, r.moves) for r in
            read_latest(spark, table, ["store_id", "product_id"]).collect()}
     assert got == {(1, 7): (17, 4), (2, 7): (3, 3)}
+    assert not os.path.exists(os.path.join(ckpt, "state"))  # counted moves lie in a table, not in executors' memory
     late_out = os.path.join(root, "late")
     jobs.stream_quarantine_late_moves(spark, landing, late_out, os.path.join(root, "ck-late"), 1)
     late = sorted((r.move_id, r.lag_seconds) for r in spark.read.parquet(late_out).collect())
