@@ -18,11 +18,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] |
     """
     order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
     order = F.struct(*[F.col(c) for c in order_cols]) if len(order_cols) > 1 else F.col(order_cols[0])
-    rest = [c for c in df.columns]
+    rest = [c for c in df.columns if c not in keys]
     return (
         df.groupBy(*keys)
         .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), order).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in rest])
+        .select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
     )
 
 

@@ -36,19 +36,23 @@ def distinct_invoices(ex: Extracts, status: str | None = None) -> DataFrame:
     return inv.dropDuplicates(["invoice_id"])
 
 
-def latest_lines(ex: Extracts, columns: tuple[str, ...] | None = None) -> DataFrame:
+def latest_lines(ex: Extracts, columns: tuple[str, ...] | None = None, by_invoice: bool = False) -> DataFrame:
     """One row per (invoice_id, line_no): the row with the greatest loaded_at.
 
     ``columns`` narrows the rows carried through the aggregation (the key and
     loaded_at are always kept), so the scan reads only what the caller uses.
+    ``by_invoice`` brings the lines of an invoice together, so that a join with
+    the invoices doesn't move them again.
     """
     lines = ex.invoice_lines
     if columns is not None:
         lines = lines.select(*dict.fromkeys(("invoice_id", "line_no", "loaded_at", *columns)))
+    if by_invoice:
+        lines = lines.repartition("invoice_id")
     return latest_per_key(lines, ["invoice_id", "line_no"], "loaded_at")
 
 
-#: Line columns the sales fact and its reports use.
+#: Line columns that reports on sales lines use.
 FACT_LINE_COLUMNS = ("product_id", "quantity", "unit_price", "line_amount", "price_override")
 
 
@@ -116,7 +120,7 @@ def sales_lines(ex: Extracts, status: str | None = None,
         "invoice_id", "store_id", "account_id", "invoice_ts", "status", "currency", "freight_amount",
         "total_amount", "channel", "payment_type",
     )
-    lines = latest_lines(ex, line_columns)
+    lines = latest_lines(ex, line_columns, by_invoice=True)
     loaded = lines.join(inv, "invoice_id", "inner")
     quarantined = lines.join(inv.select("invoice_id"), "invoice_id", "left_anti")
     return loaded, quarantined
@@ -142,8 +146,8 @@ def sales_fact(ex: Extracts, extra: tuple[str, ...] = (),
     units per EUR applied) for jobs that need them; ``status`` keeps only lines
     of invoices with that status, filtered at the scan.
     """
-    lines = [c for c in extra if c in ex.invoice_lines.columns and c not in FACT_LINE_COLUMNS]
-    loaded, _ = sales_lines(ex, status, (*FACT_LINE_COLUMNS, *lines))
+    lines = [c for c in extra if c in ex.invoice_lines.columns]
+    loaded, _ = sales_lines(ex, status, ("product_id", "quantity", "line_amount", *lines))
     df = loaded.withColumn("invoice_date", utc_date("invoice_ts")).withColumn(
         "invoice_month", month_start("invoice_date")
     )

@@ -80,14 +80,20 @@ def build_store_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def sale_flags(ex: Extracts) -> DataFrame:
     """One keyed row per observed combination of the low-cardinality sale flags.
 
-    Flags are reduced to distinct values per invoice on each side before the
-    join, so the join never sees the line-level row count.
+    The flags of an invoice's lines are folded into one number, a bit for each pair of
+    values, so the join sees one row per invoice and never the line-level row count.
     """
+    values = [F.lit(v).cast("boolean") for v in (None, False, True)]
+    pairs = [(promo, override) for promo in values for override in values]
+    bits = [F.when(F.col("is_promo").eqNullSafe(promo) & F.col("price_override").eqNullSafe(override), 1 << i).otherwise(0)
+            for i, (promo, override) in enumerate(pairs)]
+    lines = ex.invoice_lines.groupBy("invoice_id").agg(F.bit_or(sum(bits[1:], bits[0])).alias("pairs"))
     heads = ex.invoices.select("invoice_id", F.lower(trim_ws("channel")).alias("channel"),
-                               F.lower(trim_ws("payment_type")).alias("payment_type"), "status").distinct()
-    lines = ex.invoice_lines.select("invoice_id", "is_promo", "price_override").distinct()
-    combos = heads.join(lines, "invoice_id").select(
-        "channel", "payment_type", "status", "is_promo", "price_override").distinct()
+                               F.lower(trim_ws("payment_type")).alias("payment_type"), "status")
+    seen = heads.join(lines, "invoice_id").select("channel", "payment_type", "status", "pairs").distinct()
+    found = F.filter(F.array(*[F.struct(F.lit(1 << i).alias("bit"), promo.alias("is_promo"), override.alias("price_override"))
+                               for i, (promo, override) in enumerate(pairs)]), lambda p: F.col("pairs").bitwiseAND(p["bit"]) != 0)
+    combos = seen.select("channel", "payment_type", "status", F.inline(found)).drop("bit").distinct()
     return combos.select(
         surrogate_key("channel", "payment_type", "status", "is_promo", "price_override").alias("flags_sk"),
         "channel", "payment_type", "status", "is_promo", "price_override")

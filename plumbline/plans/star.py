@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from plumbline.functions import surrogate_key
 from plumbline.functions.text import trim_ws
 from plumbline.operators.history import as_of_join
-from plumbline.operators.rows import with_unknown_member
+from plumbline.operators.rows import latest_per_key, with_unknown_member
 from plumbline.plans.accounts import ACCOUNT_HISTORY_CTES, TRACKED, account_history, distinct_changes
-from plumbline.plans.core import distinct_invoices, latest_lines, sales_fact
+from plumbline.plans.core import distinct_invoices, sales_fact
 from plumbline.plans.dimensions import product_dimension, sale_flags, store_dimension
 from plumbline.plans.sales import SALES_FACT_CTES
 from plumbline.session import new_run_dir
@@ -45,19 +45,24 @@ def star_fact(ex: Extracts, accounts: DataFrame) -> DataFrame:
     """The rows of the sales fact with one surrogate key for each dimension.
 
     ``accounts`` is the account dimension.  The version is looked up once for each invoice.
+    Rows are brought together by month before they get their keys, which are far longer than the ids.
     """
     versions = accounts.where(F.col("account_sk") != UNKNOWN)
     bought = distinct_invoices(ex).where(F.col("account_id").isNotNull()).select("invoice_id", "account_id", "invoice_ts")
-    buyer = as_of_join(bought, versions, "account_id", "invoice_ts", ["account_sk"], prefix="at_").where(
-        F.col("at_account_sk").isNotNull()).select("invoice_id", F.col("at_account_sk").alias("account_sk"))
+    buyer = as_of_join(bought, versions, "account_id", "invoice_ts", [], prefix="at_").where(
+        F.col("at_valid_from").isNotNull()).select("invoice_id", F.col("account_id").alias("buyer_id"), "at_valid_from")
     fact = sales_fact(ex, extra=("channel", "payment_type", "is_promo", "price_override"))
+    rows = fact.join(buyer, "invoice_id", "left").select(
+        "invoice_id", "line_no", "invoice_date", "invoice_month", F.when(F.col("product_known"), F.col("product_id")).alias("product_id"),
+        F.when(F.col("store_known"), F.col("store_id")).alias("store_id"), "buyer_id", "at_valid_from", *FLAGS, "quantity",
+        "line_amount_eur").hint("rebalance", "invoice_month")
     flags = [F.lower(trim_ws(c)) if c in ("channel", "payment_type") else F.col(c) for c in FLAGS]
-    return fact.join(buyer, "invoice_id", "left").select(
+    return rows.select(
         "invoice_id", "line_no", "invoice_date", "invoice_month",
-        _key_if(F.col("product_known"), surrogate_key("product_id")).alias("product_sk"),
-        _key_if(F.col("store_known"), surrogate_key("store_id")).alias("store_sk"),
-        F.coalesce("account_sk", F.lit(UNKNOWN)).alias("account_sk"), surrogate_key(*flags).alias("flags_sk"),
-        "quantity", "line_amount_eur")
+        _key_if(F.col("product_id").isNotNull(), surrogate_key("product_id")).alias("product_sk"),
+        _key_if(F.col("store_id").isNotNull(), surrogate_key("store_id")).alias("store_sk"),
+        _key_if(F.col("buyer_id").isNotNull(), surrogate_key("buyer_id", F.unix_micros("at_valid_from"))).alias("account_sk"),
+        surrogate_key(*flags).alias("flags_sk"), "quantity", "line_amount_eur")
 
 
 def check_keys(fact: DataFrame, dimensions: dict[str, DataFrame]) -> None:
@@ -76,25 +81,36 @@ def publish(ex: Extracts, path: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     The keys are hashes of business keys, so a rerun gives the same ones.
     """
     def written(df: DataFrame, name: str, *partitions: str) -> DataFrame:
-        df.write.partitionBy(*partitions).parquet(os.path.join(path, name))
+        df.write.partitionBy(*partitions).option("compression", "zstd").parquet(os.path.join(path, name))
         return ex.spark.read.parquet(os.path.join(path, name))
 
     dimensions = {"product": written(product_dimension(ex), "product"), "store": written(store_dimension(ex), "store"),
                   "account": written(account_dimension(ex), "account"),
                   "sale_flags": written(with_unknown_member(sale_flags(ex), "flags_sk", UNKNOWN), "sale_flags")}
-    fact = written(star_fact(ex, dimensions["account"]).hint("rebalance", "invoice_month"), "sales", "invoice_month")
+    fact = written(star_fact(ex, dimensions["account"]), "sales", "invoice_month")
     check_keys(fact, dimensions)
-    written(latest_lines(ex).join(ex.invoices.select("invoice_id").distinct(), "invoice_id", "left_anti"), "lines_without_invoice")
+    # The few ids without an invoice are found first, so that the other lines need not be moved.
+    missing = written(ex.invoice_lines.select("invoice_id").distinct().join(ex.invoices, "invoice_id", "left_anti"), "missing_invoices")
+    lines = ex.invoice_lines.join(missing, "invoice_id", "left_semi")
+    written(latest_per_key(lines, ["invoice_id", "line_no"], "loaded_at"), "lines_without_invoice")
     return fact, dimensions
 
 
+def _key_bytes(key: str) -> Column:
+    """A surrogate key as bytes, half as long as its text; none for the unknown member."""
+    return F.coalesce(F.unhex(key), F.lit(b"")).alias(key)
+
+
 def publish_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the star schema, and read the sales back through its surrogate keys."""
     fact, dimensions = publish(Extracts(spark, folder), os.path.join(new_run_dir(spark, "star_schema"), "star"))
-    attributes = {"product": ("sku", "brand"), "store": ("store_code", "area_name"), "account": ("account_id", "segment"),
-                  "sale_flags": ("channel", "payment_type", "status", "is_promo")}
+    # Small dimensions first: their keys are gone when the fact is moved for the large ones.
+    attributes = {"store": ("store_code", "area_name"), "sale_flags": ("channel", "payment_type", "status", "is_promo"),
+                  "account": ("account_id", "segment"), "product": ("sku", "brand")}
+    keys = DIMENSIONS.values()
+    fact = fact.select(*[_key_bytes(c) if c in keys else c for c in fact.columns])
     for name, columns in attributes.items():
-        fact = fact.join(dimensions[name].select(DIMENSIONS[name], *columns), DIMENSIONS[name])
+        fact = fact.join(dimensions[name].select(_key_bytes(DIMENSIONS[name]), *columns), DIMENSIONS[name])
     return fact.select(*PUBLISHED_COLUMNS)
 
 
