@@ -11,7 +11,7 @@ from plumbline.operators.rows import latest_per_key
 
 
 def neighbour(df: DataFrame, key: str, order: str, cols: Sequence[str], alias: str, forward: bool = False,
-              bucket_of: str | None = None) -> DataFrame:
+              bucket_of: str | None = None, bucket: str | None = None) -> DataFrame:
     """Add ``alias``: a struct of ``cols`` from the previous (or next) row of the same key in ``order``.
 
     ``order`` must be unique within a key.  Rows are windowed per key and time
@@ -19,18 +19,19 @@ def neighbour(df: DataFrame, key: str, order: str, cols: Sequence[str], alias: s
     many tasks; the first (last) row of a bucket takes its neighbour from the
     key's previous (next) non-empty bucket, found on a table with one row per
     key and bucket.  ``bucket_of`` names the timestamp leading ``order`` when
-    ``order`` is not itself a timestamp.
+    ``order`` is not itself a timestamp; ``bucket`` names a column that holds the bucket already.
     """
     vals = F.struct(*[F.col(c) for c in cols])
-    d = df.withColumn("_nb", _day(F.col(bucket_of or order)))
-    w = Window.partitionBy(key, "_nb").orderBy(order)
+    nb = bucket or "_nb"
+    d = df if bucket else df.withColumn(nb, _day(F.col(bucket_of or order)))
+    w = Window.partitionBy(key, nb).orderBy(order)
     d = d.withColumn("_in", (F.lead(vals) if forward else F.lag(vals)).over(w))
     edge = (F.min_by(vals, F.col(order)) if forward else F.max_by(vals, F.col(order)))
-    ends = d.groupBy(key, "_nb").agg(edge.alias("_edge"))
-    wb = Window.partitionBy(key).orderBy("_nb")
-    ends = ends.select(key, "_nb", (F.lead("_edge") if forward else F.lag("_edge")).over(wb).alias("_across"))
-    out = d.join(ends, [key, "_nb"], "left")
-    return out.withColumn(alias, F.coalesce("_in", "_across")).drop("_nb", "_in", "_across")
+    ends = d.groupBy(key, nb).agg(edge.alias("_edge"))
+    wb = Window.partitionBy(key).orderBy(nb)
+    ends = ends.select(key, nb, (F.lead("_edge") if forward else F.lag("_edge")).over(wb).alias("_across"))
+    out = d.join(ends, [key, nb], "left").withColumn(alias, F.coalesce("_in", "_across")).drop("_in", "_across")
+    return out if bucket else out.drop(nb)
 
 
 def prefix_before(df: DataFrame, key: str, order: Sequence[str], value: str, how: str, alias: str,
@@ -74,15 +75,17 @@ def versions_from_changes(changes: DataFrame, key: str, ts: str, tiebreak: str,
     versions and a rerun gives the same table.
     """
     cols = list(dict.fromkeys([key, ts, tiebreak, *tracked] + ([op] if op else [])))
-    c = latest_per_key(changes.select(*cols), [key, ts], tiebreak)
+    # Brought together once, by key and day; every later step finds its rows there.
+    c = changes.select(*cols, _day(F.col(ts)).alias("_on")).repartition(key, "_on")
+    c = latest_per_key(c, [key, "_on", ts], tiebreak)
     c = c.withColumn("_op", F.col(op) if op else F.lit("U")).withColumn("_vals", F.struct(*[F.col(t) for t in tracked]))
-    c = neighbour(c, key, ts, ["_op", "_vals"], "_prev")
+    c = neighbour(c, key, ts, ["_op", "_vals"], "_prev", bucket="_on")
     prev_open = F.col("_prev").isNotNull() & (F.col("_prev._op") != F.lit(delete_op))
     is_delete = F.col("_op") == F.lit(delete_op)
     starts = ~is_delete & (~prev_open | ~F.col("_vals").eqNullSafe(F.col("_prev._vals")))
     closes = is_delete & prev_open
     b = c.where(starts | closes).withColumn("_start", starts)
-    b = neighbour(b, key, ts, [ts], "_next", forward=True)
+    b = neighbour(b, key, ts, [ts], "_next", forward=True, bucket="_on")
     return b.where("_start").select(
         key, F.col(ts).alias("valid_from"), F.col(f"_next.{ts}").alias("valid_to"),
         F.col("_next").isNull().alias("is_current"), *tracked)

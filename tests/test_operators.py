@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ def test_versions_take_highest_seq_per_instant_and_collapse_repeats(spark):
     got = versions_from_changes(ch, "k", "ts", "seq", ["tier"]).orderBy("valid_from").collect()
     assert [(r.valid_from, r.valid_to, r.tier, r.is_current) for r in got] == [
         (d(1), d(3), "A", False), (d(3), d(5), None, False), (d(5), None, "A", True)]
+    plan = versions_from_changes(ch, "k", "ts", "seq", ["tier"])._jdf.queryExecution().executedPlan().toString()
+    moved_by = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert moved_by and not any(re.search(r"\bts#", keys) for keys in moved_by)  # changes meet by key and day at once
 
 
 def test_delete_closes_the_open_version(spark):
