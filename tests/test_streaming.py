@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from plumbline.sources import extract_schema
 from plumbline.streaming import jobs
-from plumbline.streaming.epochs import read_latest
+from plumbline.streaming.epochs import read_latest, write_epoch
 from plumbline.streaming.hourly import STORE_MOVES, STORE_SALES, hourly_totals
 
 UTC = dt.timezone.utc
@@ -178,3 +178,12 @@ def test_hourly_sales_count_by_load_time(spark):
            for r in hourly_totals(spark, out, STORE_SALES).collect()}
     nine = dt.datetime(2025, 3, 1, 9)
     assert got == {(nine, 1, "EUR"): (2, Decimal("15.50")), (nine, None, "EUR"): (1, Decimal("1.00"))}
+
+
+def test_latest_rows_are_read_without_a_sort(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="plumbline-stream-test-"), "table")
+    for epoch, rows in enumerate([[(1, 5, 1), (2, 6, 1)], [(1, None, 2)]]):
+        write_epoch(spark.createDataFrame(rows, "store_id bigint, on_hand bigint, moves bigint"), epoch, table)
+    latest = read_latest(spark, table, ["store_id"])
+    assert "Sort" not in latest._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, latest.collect())) == [(1, None, 2), (2, 6, 1)]
